@@ -14,9 +14,11 @@ from catalog_enrich.functions import replies as reply_fn
 from catalog_enrich.operators import cache as cache_ops
 from catalog_enrich.operators import cleaning, extraction, prompts, quality, reports, rules, taxonomy
 from catalog_enrich.operators.taxonomy import Vocabulary
+from catalog_enrich.plans import ingest as ingest_plan
 from catalog_enrich.plans import run as run_plan
 from catalog_enrich.session import new_run_dir
 from catalog_enrich.sinks import writers
+from catalog_enrich.sources import feeds
 from catalog_enrich.sources.tables import read_table
 
 DEFAULT_CATEGORY = "Beef Chuck"
@@ -417,3 +419,63 @@ def build_prompts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def build_fewshot_prompts(spark: SparkSession, base_dir: str) -> DataFrame:
     return prompts.build_fewshot_prompts(read_table(spark, base_dir, "taxonomy_rows"))
+
+
+# ---- landing files ---------------------------------------------------------------
+def _landing(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return (read_table(spark, base_dir, "feed_files"), read_table(spark, base_dir, "feed_lines"),
+            read_table(spark, base_dir, "sheet_rows"))
+
+
+def file_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feeds.file_manifest(read_table(spark, base_dir, "feed_files"))
+
+
+def newest_file(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feeds.newest_file(read_table(spark, base_dir, "feed_files"), "*.csv")
+
+
+def scan_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    files, lines, _ = _landing(spark, base_dir)
+    return feeds.scan_text(files, lines, "csv")
+
+
+def scan_tsv(spark: SparkSession, base_dir: str) -> DataFrame:
+    files, lines, _ = _landing(spark, base_dir)
+    return feeds.scan_text(files, lines, "tsv")
+
+
+def scan_encoding_fallback(spark: SparkSession, base_dir: str) -> DataFrame:
+    files, lines, _ = _landing(spark, base_dir)
+    return feeds.scan_encoding_fallback(files, lines)
+
+
+def scan_bad_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    files, lines, _ = _landing(spark, base_dir)
+    return feeds.scan_bad_lines(files, lines)
+
+
+def scan_xlsx(spark: SparkSession, base_dir: str) -> DataFrame:
+    files, _, sheets = _landing(spark, base_dir)
+    return feeds.scan_xlsx(files, sheets)
+
+
+def normalize_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feeds.normalize_columns(*_landing(spark, base_dir))
+
+
+def ensure_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feeds.ensure_columns(*_landing(spark, base_dir))
+
+
+def add_lineage(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feeds.add_lineage(*_landing(spark, base_dir))
+
+
+def ingest_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feeds.ingest_rejects(*_landing(spark, base_dir))
+
+
+def ingest_directory(spark: SparkSession, base_dir: str) -> DataFrame:
+    res = ingest_plan.ingest_directory(*_landing(spark, base_dir), new_run_dir(spark, "ingest"))
+    return res.staged.select(*feeds.STAGED_COLUMNS)
