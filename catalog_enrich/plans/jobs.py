@@ -479,3 +479,25 @@ def ingest_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 def ingest_directory(spark: SparkSession, base_dir: str) -> DataFrame:
     res = ingest_plan.ingest_directory(*_landing(spark, base_dir), new_run_dir(spark, "ingest"))
     return res.staged.select(*feeds.STAGED_COLUMNS)
+
+
+# ---- model inference ------------------------------------------------------------
+def model_infer(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Send the uncached requests of a beef chuck run, replaying logged replies as the model.
+
+    Requests are the category's distinct descriptions without a usable cached
+    reply; each is answered by :class:`LoggedReplyClient` from the same
+    request's logged attempts, under the retry loop and request budget.
+    """
+    from catalog_enrich.inference import model_calls
+    inv, replies = _inv(spark, base_dir), _replies(spark, base_dir)
+    cache = cache_ops.cache_merge(replies)
+    misses = cache_ops.cache_lookup(inv, cache, DEFAULT_CATEGORY).where(~F.col("hit"))
+    prompts_df = prompts.build_prompts(inv, _vocab(spark, base_dir), DEFAULT_CATEGORY, "Chuck")
+    requests = (misses.join(prompts_df, "description")
+                .select(F.lit(DEFAULT_CATEGORY).alias("context"), "description", "prompt",
+                        reply_fn.request_key(F.lit(DEFAULT_CATEGORY), F.col("description"))
+                        .alias("request_key")))
+    requests = model_calls.attach_logged_attempts(requests, replies, extraction.HYBRID_MODEL)
+    return model_calls.model_infer(requests, model_calls.LoggedReplyClient, requests_per_minute=60000,
+                                   accept=model_calls.usable_reply_check, backoff=())
