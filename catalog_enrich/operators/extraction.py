@@ -57,8 +57,9 @@ def hybrid_scored(rows: DataFrame, replies: DataFrame, vocab, model: str = HYBRI
     desc = F.col("product_description")
     primal = vocab.route_expr(F.col("context"))
     status = F.col("status")
-    failure = desc.isNull() | status.isin("no_json", "invalid_json", "not_object")
-    from_reply = ~failure & (status == F.lit("ok"))
+    failure = desc.isNull() | F.coalesce(status.isin("no_json", "invalid_json", "not_object"),
+                                         F.lit(False))
+    from_reply = ~failure & F.coalesce(status == F.lit("ok"), F.lit(False))
     rule_size, rule_uom = size_rule_exprs(desc)
     df = df.withColumns({
         "_primal": primal,
