@@ -60,6 +60,32 @@ def whole_word_regex(terms: Iterable[str], ignore_case: bool = True,
     return flags + NOT_AFTER_WORD + literal_alternation(terms, flexible_space) + NOT_BEFORE_WORD
 
 
+def whole_word_match(col: Column, terms: list[str], ignore_case: bool = True,
+                     flexible_space: bool = False) -> Column:
+    """True when any term occurs in ``col`` as a whole word (null for null input).
+
+    A plain substring test on the lower-cased text runs first and the regex only
+    when some term can occur at all; most rows fail the cheap test, which keeps
+    long rule chains fast.
+    """
+    low = F.lower(col) if ignore_case else col
+    checks = []
+    for term in terms:
+        t = term.lower() if ignore_case else term
+        pieces = [p for p in t.split(" ") if p] if flexible_space else [t]
+        if not pieces:
+            pieces = [t]
+        cond = None
+        for p in pieces:
+            c = F.contains(low, F.lit(p))
+            cond = c if cond is None else cond & c
+        checks.append(cond)
+    maybe = checks[0]
+    for c in checks[1:]:
+        maybe = maybe | c
+    return maybe & col.rlike(whole_word_regex(terms, ignore_case, flexible_space))
+
+
 def contains_ci(col: Column, needle: Column | str) -> Column:
     """Literal, case-insensitive containment (no regex semantics); null-safe false."""
     n = F.lit(needle) if isinstance(needle, str) else needle

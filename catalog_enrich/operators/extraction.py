@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catalog_enrich.functions.text import whole_word_regex
+from catalog_enrich.functions.text import whole_word_match
 from catalog_enrich.operators.cache import latest_replies
 from catalog_enrich.operators.rules import (
     SIZE_PATTERN_LOWER, bone_in_expr, brand_rule_expr, grade_rule_expr, size_rule_exprs,
@@ -55,7 +55,15 @@ def hybrid_scored(rows: DataFrame, replies: DataFrame, vocab, model: str = HYBRI
     """
     df = _attach_replies(rows, replies, model, contexts)
     desc = F.col("product_description")
-    primal = vocab.route_expr(F.col("context"))
+    if contexts is not None and len(contexts) == 1:
+        # One known context: its primal is a constant, so cut rules and
+        # canonical lookups compile to a single static chain.
+        known = vocab.route_value(contexts[0])
+        primal = F.lit(known).cast("string")
+        primal_arg = known if known is not None else F.lit(None).cast("string")
+    else:
+        primal = vocab.route_expr(F.col("context"))
+        primal_arg = None
     status = F.col("status")
     failure = desc.isNull() | F.coalesce(status.isin("no_json", "invalid_json", "not_object"),
                                          F.lit(False))
@@ -69,13 +77,15 @@ def hybrid_scored(rows: DataFrame, replies: DataFrame, vocab, model: str = HYBRI
     fr, fail = F.col("_from_reply"), F.col("failure")
     df = df.withColumns({
         "_sub": F.when(fail, None).when(fr, F.col("subprimal"))
-                 .otherwise(vocab.subprimal_rule_expr(desc, F.col("_primal"))),
+                 .otherwise(vocab.subprimal_rule_expr(
+                     desc, primal_arg if primal_arg is not None else F.col("_primal"))),
         "_grade": F.when(fail, None).when(fr, F.col("grade")).otherwise(grade_rule_expr(desc)),
         "_size": F.when(fail, None).when(fr, F.col("size")).otherwise(rule_size),
         "_uom": F.when(fail, None).when(fr, F.col("size_uom")).otherwise(rule_uom),
         "_brand": F.when(fail, None).when(fr, F.col("brand")).otherwise(brand_rule_expr(desc)),
     })
-    scored = score_columns(vocab, F.col("_primal"), F.col("_sub").cast("string"),
+    scored = score_columns(vocab, primal_arg if isinstance(primal_arg, str) else F.col("_primal"),
+                           F.col("_sub").cast("string"),
                            F.col("_grade").cast("string"), F.col("_size").cast("double"),
                            F.col("_uom").cast("string"))
     out = {
@@ -110,7 +120,7 @@ def _backfill(desc: Column, raw_grade: Column, grade: Column, raw_size: Column,
     low = F.lower(desc)
     grade_fill = None
     for word, value in BACKFILL_GRADES:
-        cond = low.rlike(whole_word_regex([word], ignore_case=False, flexible_space=True))
+        cond = whole_word_match(low, [word], ignore_case=False, flexible_space=True)
         grade_fill = F.when(cond, F.lit(value)) if grade_fill is None else grade_fill.when(cond, F.lit(value))
     grade_empty = raw_grade.isNull() | raw_grade.isin("", "null")
     fill_size, fill_uom = size_rule_exprs(desc, SIZE_PATTERN_LOWER)

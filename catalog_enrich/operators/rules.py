@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catalog_enrich.functions.text import NOT_AFTER_WORD, NOT_BEFORE_WORD, WORD_CHAR, whole_word_regex
+from catalog_enrich.functions.text import NOT_AFTER_WORD, NOT_BEFORE_WORD, WORD_CHAR, whole_word_match
 
 # Category keyword rules, numbered 1..6: (category, keywords).  A space inside a
 # keyword matches one or more white-space characters.  With the default
@@ -54,8 +54,7 @@ def category_expr(description: Column, priority: str = "last") -> Column:
     ordered = list(reversed(CATEGORY_RULES)) if priority == "last" else CATEGORY_RULES
     expr = None
     for category, keywords in ordered:
-        cond = F.coalesce(description.rlike(whole_word_regex(keywords, flexible_space=True)),
-                          F.lit(False))
+        cond = F.coalesce(whole_word_match(description, keywords, flexible_space=True), F.lit(False))
         expr = F.when(cond, F.lit(category)) if expr is None else expr.when(cond, F.lit(category))
     return expr.otherwise(F.lit(UNCATEGORIZED))
 
@@ -72,7 +71,7 @@ def grade_rule_expr(description: Column) -> Column:
     """First grade word (fixed order) occurring as a whole word, in title case."""
     expr = None
     for word, value in GRADE_WORDS:
-        cond = description.rlike(whole_word_regex([word]))
+        cond = whole_word_match(description, [word])
         expr = F.when(cond, F.lit(value)) if expr is None else expr.when(cond, F.lit(value))
     return expr
 

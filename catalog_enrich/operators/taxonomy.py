@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catalog_enrich.functions.text import trim_ws, whole_word_regex
+from catalog_enrich.functions.text import trim_ws, whole_word_match
 
 #: Upper bound on vocabulary terms compiled into expressions.  The workbook is a
 #: hand-maintained sheet; anything this large is a wrong input, not a vocabulary.
@@ -131,6 +131,20 @@ class Vocabulary:
             expr = F.when(cond, F.lit(p)) if expr is None else expr.when(cond, F.lit(p))
         return F.lit(None).cast("string") if expr is None else expr
 
+    def route_value(self, category: str | None) -> str | None:
+        """:meth:`route_expr` for a known category text, evaluated on the driver."""
+        if category is None:
+            return None
+        for p in self.primals:
+            if category == "Beef " + p:
+                return p
+        low = category.lower()
+        if "beef" in low or "steak" in low:
+            for p in self.primals:
+                if p.lower() in low:
+                    return p
+        return None
+
     def infer_primal_expr(self, description: Column) -> Column:
         """First primal, in taxonomy order, whose name is a substring of the text; else ``Generic``."""
         low = F.lower(description)
@@ -146,7 +160,7 @@ class Vocabulary:
         def chain(p: str) -> Column:
             expr = None
             for cut in self.cuts.get(p, []):
-                cond = description.rlike(whole_word_regex(cut.terms))
+                cond = whole_word_match(description, cut.terms)
                 val = F.lit(cut.name.lower())
                 expr = F.when(cond, val) if expr is None else expr.when(cond, val)
             return F.lit(None).cast("string") if expr is None else expr
