@@ -103,3 +103,12 @@ def is_usable(status: Column, response: Column) -> Column:
 def request_key(context: Column, description: Column) -> Column:
     """Lower-case hex SHA-256 of ``context:description`` (UTF-8)."""
     return F.sha2(F.concat(context, F.lit(":"), description), 256)
+
+
+# Reference SQL (DuckDB dialect) for the request keys of the staged inventory.
+REQUEST_KEYS_SQL = """
+SELECT DISTINCT category_description, product_description,
+       sha256(category_description || ':' || product_description) AS request_key
+FROM inventory
+WHERE category_description IS NOT NULL AND product_description IS NOT NULL
+"""

@@ -185,3 +185,45 @@ def dedupe_records(df: DataFrame, key: list[str] = STANDARD_COLUMNS) -> DataFram
     first = F.min(F.struct("source_filename", "row_number"))
     return (df.groupBy(*key).agg(first.alias("_first"))
             .select(*key, "_first.source_filename", "_first.row_number"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what some of the cleaning jobs return; the test suite compares the jobs with it.
+FILTER_CATEGORY_EXACT_SQL = """
+SELECT source_filename, row_number, product_code, product_description, category_description
+FROM inventory WHERE lower(category_description) = 'beef chuck'
+"""
+
+FILTER_CATEGORY_CONTAINS_SQL = """
+SELECT source_filename, row_number, product_code, product_description, category_description
+FROM inventory WHERE contains(lower(category_description), 'beef chuck')
+"""
+
+UNION_CATEGORIES_SQL = """
+SELECT r.requested, i.source_filename, i.row_number, i.category_description
+FROM inventory i
+JOIN (VALUES ('Beef Chuck'), ('Chuck'), ('Beef Loin')) AS r(requested)
+  ON contains(lower(i.category_description), lower(r.requested))
+"""
+
+DEDUPE_RECORDS_SQL = """
+SELECT product_code, product_description, category_description,
+       first(source_filename ORDER BY source_filename, row_number) AS source_filename,
+       first(row_number ORDER BY source_filename, row_number) AS row_number
+FROM inventory
+GROUP BY product_code, product_description, category_description
+"""
+
+PROJECT_OUTPUT_SQL = """
+SELECT source_filename, row_number, product_code, product_description, category_description,
+       CAST(NULL AS VARCHAR) AS subprimal, CAST(NULL AS VARCHAR) AS grade, CAST(NULL AS DOUBLE) AS size,
+       CAST(NULL AS VARCHAR) AS size_uom, CAST(NULL AS VARCHAR) AS brand, false AS bone_in,
+       CAST(NULL AS DOUBLE) AS confidence
+FROM inventory
+"""
+
+RENAME_COLUMNS_SQL = """
+SELECT itemnumber AS product_code, productdescription, productdescription2,
+       branddescription AS brand, productcategory AS category_description, uom
+FROM product_export
+"""

@@ -214,3 +214,40 @@ def extract_categories(inventory: DataFrame, replies: DataFrame, vocab,
         F.when(ok, F.col("brand")).alias("brand"),
         F.when(ok, scored["confidence"]).otherwise(F.lit(0.0)).alias("confidence"),
         F.when(ok, scored["needs_review"]).otherwise(F.lit(True)).alias("needs_review"))
+
+
+def reply_rule_agreement(replies: DataFrame, vocab, model: str = HYBRID_MODEL) -> DataFrame:
+    """How often usable cached replies agree with the text rules, per context and attribute.
+
+    For each ``(context, description)`` whose chosen reply parsed to an object
+    with keys, the reply's cut, grade, size and unit are compared with the rule
+    values on the same description, after mapping cuts and grades to their
+    canonical names.  Only pairs where both sides have a value are compared.
+    """
+    chosen = latest_replies(replies, model).where(F.col("status") == "ok")
+    d = F.col("description")
+    primal = vocab.route_expr(F.col("context"))
+    size, uom = size_rule_exprs(d)
+    df = chosen.withColumn("_primal", primal)
+
+    def canon_cut(c: Column) -> Column:
+        return F.coalesce(vocab.canonical_cut_expr(c, F.col("_primal")), F.lower(c))
+
+    def canon_grade(c: Column) -> Column:
+        return F.coalesce(vocab.canonical_grade_expr(c), F.lower(c))
+
+    pairs = {
+        "subprimal": (canon_cut(F.col("subprimal")),
+                      canon_cut(vocab.subprimal_rule_expr(d, F.col("_primal")))),
+        "grade": (canon_grade(F.col("grade")), canon_grade(grade_rule_expr(d))),
+        "size": (F.col("size").cast("string"), size.cast("string")),
+        "size_uom": (F.lower(F.col("size_uom")), uom),
+    }
+    long = df.select("context", F.explode(F.array(*[
+        F.struct(F.lit(k).alias("attribute"), a.alias("reply_value"), b.alias("rule_value"))
+        for k, (a, b) in pairs.items()])).alias("_p")).select("context", "_p.*")
+    both = long.where(F.col("reply_value").isNotNull() & F.col("rule_value").isNotNull())
+    return both.groupBy("context", "attribute").agg(
+        F.count(F.lit(1)).alias("compared"),
+        F.count_if(F.col("reply_value") == F.col("rule_value")).cast("long").alias("agree")
+    ).withColumn("agree_rate", (F.col("agree") / F.col("compared")).cast("double"))

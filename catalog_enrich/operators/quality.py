@@ -156,3 +156,48 @@ def data_quality_report(df: DataFrame) -> DataFrame:
         F.lit("rule").alias("check"), F.col("rule").alias("subject"), *LINEAGE,
         F.lit(None).cast("string").alias("detail"))
     return schema.unionByName(outliers).unionByName(rare).unionByName(rules)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what the quality checks return; the test suite compares the jobs with it.
+ZSCORE_OUTLIERS_SQL = """
+WITH v AS (
+  SELECT source_filename, row_number, 'on_hand' AS column_name,
+         CASE WHEN isnan(on_hand) THEN NULL ELSE on_hand END AS value FROM inventory
+  UNION ALL
+  SELECT source_filename, row_number, 'unit_cost',
+         CASE WHEN isnan(unit_cost) THEN NULL ELSE unit_cost END FROM inventory),
+s AS (SELECT column_name, avg(value) AS m, stddev_samp(value) AS sd FROM v GROUP BY column_name)
+SELECT v.source_filename, v.row_number, v.column_name, v.value, (v.value - s.m) / s.sd AS zscore
+FROM v JOIN s ON v.column_name = s.column_name
+WHERE v.value IS NOT NULL AND s.sd > 0 AND abs(v.value - s.m) / s.sd > 3.0
+"""
+
+RARE_VALUES_SQL = """
+WITH v AS (
+  SELECT source_filename, row_number, 'category_description' AS column_name,
+         category_description AS value FROM inventory
+  UNION ALL
+  SELECT source_filename, row_number, 'location', location FROM inventory),
+c AS (SELECT column_name, value, count(*) AS n FROM v WHERE value IS NOT NULL GROUP BY ALL),
+t AS (SELECT column_name, sum(n) AS total FROM c GROUP BY column_name)
+SELECT v.source_filename, v.row_number, v.column_name, v.value
+FROM v JOIN c ON v.column_name = c.column_name AND v.value = c.value
+JOIN t ON c.column_name = t.column_name
+WHERE c.n < 0.01 * t.total
+"""
+
+RULE_VIOLATIONS_SQL = """
+SELECT 'description_present' AS rule, source_filename, row_number FROM inventory
+WHERE NOT coalesce(product_description IS NOT NULL
+      AND regexp_replace(product_description, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g') <> '', false)
+UNION ALL
+SELECT 'code_digits', source_filename, row_number FROM inventory
+WHERE NOT coalesce(regexp_full_match(product_code, '[0-9]{8}'), false)
+UNION ALL
+SELECT 'on_hand_nonneg', source_filename, row_number FROM inventory
+WHERE NOT coalesce(on_hand >= 0, false)
+UNION ALL
+SELECT 'cost_positive', source_filename, row_number FROM inventory
+WHERE NOT coalesce(unit_cost > 0 AND NOT isnan(unit_cost), false)
+"""

@@ -216,3 +216,68 @@ def heavy_hitter_descriptions(inventory: DataFrame, share: float = 0.01) -> Data
     return (counts.withColumn("_k", F.lit(0)).join(F.broadcast(total), "_k")
             .filter(F.col("n") >= F.lit(share) * F.col("total"))
             .select("product_description", F.col("n").cast("double").alias("est_count")))
+
+
+def code_description_conflicts(inventory: DataFrame) -> DataFrame:
+    """Product codes carrying more than one distinct (trimmed) description.
+
+    Counting distinct descriptions per code is planned as a two-level
+    aggregation keyed first by (code, description), so a code holding a large
+    share of all rows is pre-aggregated on every map task.
+    """
+    from catalog_enrich.functions.text import trim_ws
+    code, desc = trim_ws(F.col("product_code")), trim_ws(F.col("product_description"))
+    rows = inventory.select(code.alias("product_code"), desc.alias("description"), "source_filename")
+    rows = rows.where(F.col("product_code").isNotNull() & (F.col("product_code") != "")
+                      & F.col("description").isNotNull() & (F.col("description") != ""))
+    per = rows.groupBy("product_code").agg(
+        F.count_distinct("description").alias("descriptions"),
+        F.count_distinct("source_filename").alias("files"),
+        F.count(F.lit(1)).alias("rows"))
+    return per.where(F.col("descriptions") > 1)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what some of the reports return; the test suite compares the jobs with it.
+CATEGORY_COUNTS_SQL = """
+SELECT category_description, count(*) AS rows
+FROM inventory WHERE category_description IS NOT NULL
+GROUP BY category_description
+"""
+
+EXACT_MATCH_FLAG_SQL = """
+SELECT i.source_filename, i.row_number, i.product_description,
+       coalesce(c.n > 1, false) AS exact_match
+FROM inventory i
+LEFT JOIN (SELECT product_description, count(*) AS n FROM inventory
+           WHERE product_description IS NOT NULL GROUP BY product_description) c
+  ON i.product_description = c.product_description
+"""
+
+FIRST_N_PER_CATEGORY_SQL = """
+SELECT category_description, CAST(rk AS INTEGER) AS rank, source_filename, row_number,
+       product_description
+FROM (SELECT *, row_number() OVER (
+        PARTITION BY category_description
+        ORDER BY source_filename NULLS FIRST, row_number NULLS FIRST, staged_at NULLS FIRST,
+                 product_code NULLS FIRST, product_description NULLS FIRST) AS rk
+      FROM inventory WHERE category_description IS NOT NULL)
+WHERE rk <= 10
+"""
+
+ESTIMATE_COST_SQL = """
+SELECT count(*) AS rows, count(*) * 100 AS tokens, count(*) * 100 / 1000.0 * 0.03 AS cost
+FROM inventory WHERE contains(lower(category_description), 'beef chuck')
+"""
+
+CODE_DESCRIPTION_CONFLICTS_SQL = """
+SELECT product_code, count(DISTINCT description) AS descriptions,
+       count(DISTINCT source_filename) AS files, count(*) AS rows
+FROM (SELECT regexp_replace(product_code, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g') AS product_code,
+             regexp_replace(product_description, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g') AS description,
+             source_filename
+      FROM inventory)
+WHERE product_code IS NOT NULL AND product_code <> '' AND description IS NOT NULL AND description <> ''
+GROUP BY product_code
+HAVING count(DISTINCT description) > 1
+"""

@@ -501,3 +501,12 @@ def model_infer(spark: SparkSession, base_dir: str) -> DataFrame:
     requests = model_calls.attach_logged_attempts(requests, replies, extraction.HYBRID_MODEL)
     return model_calls.model_infer(requests, model_calls.LoggedReplyClient, requests_per_minute=60000,
                                    accept=model_calls.usable_reply_check, backoff=())
+
+
+# ---- monitoring -------------------------------------------------------------------
+def reply_rule_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    return extraction.reply_rule_agreement(_replies(spark, base_dir), _vocab(spark, base_dir))
+
+
+def code_description_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.code_description_conflicts(_inv(spark, base_dir))

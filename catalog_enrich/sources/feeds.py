@@ -311,3 +311,16 @@ def add_lineage(feed_files: DataFrame, feed_lines: DataFrame, sheet_rows: DataFr
     sheets = xlsx_rows(feed_files, sheet_rows).select(
         "file_id", "line_no", F.col("file_name").alias("source_filename"), "row_number")
     return text.unionByName(sheets)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names).
+FILE_MANIFEST_SQL = """
+SELECT file_id, file_name, extension, size_bytes, modified_at, md5
+FROM feed_files WHERE extension IN ('xlsx', 'xls', 'csv', 'tsv')
+"""
+
+NEWEST_FILE_SQL = """
+SELECT file_id, file_name, modified_at FROM feed_files
+WHERE file_name GLOB '*.csv'
+ORDER BY modified_at DESC, path ASC LIMIT 1
+"""
