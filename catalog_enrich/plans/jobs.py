@@ -293,12 +293,29 @@ def run_category_extraction(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def resume_extraction_run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run twice into the same folder; the second run must reproduce the first exactly."""
+    """Run twice into the same folder, calling the model for uncached requests.
+
+    The model is replayed from the logged attempts of the same request key
+    (:class:`LoggedReplyClient`).  The first run persists its attempts; the
+    rerun reads them back, sends nothing for keys that now have a usable reply,
+    and overwrites the run's outputs with identical rows.
+    """
+    from catalog_enrich.inference import model_calls
     out = new_run_dir(spark, "category-run")
-    args = (_inv(spark, base_dir), _replies(spark, base_dir), read_table(spark, base_dir, "taxonomy_rows"),
-            out, [DEFAULT_CATEGORY])
-    run_plan.run_category_extraction(*args, cache_dir=f"{out}/cache")
-    res = run_plan.run_category_extraction(*args, cache_dir=f"{out}/cache")
+    replies = _replies(spark, base_dir)
+    v1 = replies.filter(F.col("prompt_version") == "v1")
+
+    def with_log(requests: DataFrame) -> DataFrame:
+        return model_calls.attach_logged_attempts(requests, v1, extraction.HYBRID_MODEL)
+
+    def once():
+        return run_plan.run_category_extraction(
+            _inv(spark, base_dir), replies, read_table(spark, base_dir, "taxonomy_rows"), out,
+            [DEFAULT_CATEGORY], cache_dir=f"{out}/cache", client_factory=model_calls.LoggedReplyClient,
+            prompt_version="v1", prepare_requests=with_log, requests_per_minute=60000, backoff=())
+
+    once()
+    res = once()
     return res.rows.select("category", "source_filename", "row_number", "subprimal", "grade", "size",
                            "size_uom", "brand", "bone_in", "confidence", "status")
 

@@ -9,12 +9,14 @@ run overwrites exactly the categories it covers.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalog_enrich.functions.text import slug
+from catalog_enrich.operators.cache import CACHE_COLUMNS as CACHE_LOG_COLUMNS
 from catalog_enrich.operators.cache import cache_merge
 from catalog_enrich.operators.cleaning import OUTPUT_COLUMNS, quality_status, union_categories
 from catalog_enrich.operators.extraction import HYBRID_MODEL, hybrid_scored
@@ -67,19 +69,108 @@ class RunResult:
     audit: DataFrame
     log: DataFrame
     cache: DataFrame | None
+    sent: DataFrame | None = None  # model attempts made by this run (one row per attempt)
+
+
+OUTCOME_REPLY_COLUMNS = ["reply_id", "context", "description", "model", "prompt_version", "attempt",
+                         "requested_at", "response", "error", "latency_ms"]
+
+
+def _outcomes_as_replies(outcomes: DataFrame, model: str, prompt_version: str) -> DataFrame:
+    """Model attempts shaped like reply-log rows (a stable id from key, attempt and time)."""
+    rid = F.abs(F.xxhash64("request_key", "attempt", "requested_at"))
+    return outcomes.select(rid.alias("reply_id"), "context", "description",
+                           F.lit(model).alias("model"), F.lit(prompt_version).alias("prompt_version"),
+                           "attempt", "requested_at", "response", "error", "latency_ms")
+
+
+def _read_outcomes(spark, path: str) -> DataFrame | None:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+        return None
+    from catalog_enrich.inference.model_calls import OUTCOME_DDL
+    return spark.read.schema(OUTCOME_DDL).parquet(path)
+
+
+def send_uncached_requests(rows: DataFrame, replies: DataFrame, vocab: Vocabulary, out_dir: str,
+                           client_factory, model: str, prompt_version: str,
+                           prepare_requests=None, requests_per_minute: float = 100.0,
+                           max_attempts: int = 3, backoff: tuple[float, ...] | None = None
+                           ) -> tuple[DataFrame, DataFrame]:
+    """Send requests with no usable reply for their exact key; persist every attempt first.
+
+    Returns ``(usable replies to add, attempts sent by this call)``.  Attempts
+    already persisted under ``out_dir/model_outcomes`` by an earlier (possibly
+    stopped) run count as known replies, so their usable keys are not sent again.
+    """
+    from catalog_enrich.functions.replies import request_key
+    from catalog_enrich.inference import model_calls
+    from catalog_enrich.operators.prompts import prompt_frame
+
+    spark = rows.sparkSession
+    outcomes_dir = f"{out_dir}/model_outcomes"
+    earlier = _read_outcomes(spark, outcomes_dir)
+    known = replies.select(*CACHE_LOG_COLUMNS)
+    if earlier is not None:
+        known = known.unionByName(_outcomes_as_replies(earlier, model, prompt_version).select(*CACHE_LOG_COLUMNS))
+    cached = (cache_merge(known).filter((F.col("model") == model) & (F.col("prompt_version") == prompt_version))
+              .select("context", "description"))
+    requests = (rows.where(F.col("product_description").isNotNull())
+                .select("context", F.col("product_description").alias("description")).distinct()
+                .join(cached, ["context", "description"], "left_anti"))
+    contexts = [r.context for r in rows.select("context").distinct().collect()]
+    before = None
+    after = "\n"
+    for c in contexts:
+        b, after = prompt_frame(c, vocab.cut_names(vocab.route_value(c) or ""), [g.name for g in vocab.grades])
+        before = F.when(F.col("context") == c, F.lit(b)) if before is None else before.when(
+            F.col("context") == c, F.lit(b))
+    prompt = F.concat(before if before is not None else F.lit(""), F.col("description"), F.lit(after))
+    requests = requests.select("context", "description", prompt.alias("prompt"),
+                               request_key(F.col("context"), F.col("description")).alias("request_key"))
+    if prepare_requests is not None:
+        requests = prepare_requests(requests)
+    attempts = model_calls.model_infer(
+        requests, client_factory, requests_per_minute, max_attempts,
+        accept=model_calls.usable_reply_check,
+        backoff=model_calls.BACKOFF_SECONDS if backoff is None else backoff)
+    part = f"{outcomes_dir}/part={uuid.uuid4().hex}"
+    attempts.write.parquet(part)  # persisted before anything reads the replies
+    sent = spark.read.parquet(part)
+    all_outcomes = _read_outcomes(spark, outcomes_dir)
+    as_replies = _outcomes_as_replies(all_outcomes, model, prompt_version)
+    from catalog_enrich.functions.replies import is_usable, with_parsed_reply
+    usable = (with_parsed_reply(as_replies).filter(is_usable(F.col("status"), F.col("response")))
+              .select(*OUTCOME_REPLY_COLUMNS))
+    return usable, sent
 
 
 def run_category_extraction(inventory: DataFrame, replies: DataFrame, taxonomy_rows: DataFrame,
                             out_dir: str, categories: list[str] | None = None,
-                            model: str = HYBRID_MODEL, cache_dir: str | None = None) -> RunResult:
+                            model: str = HYBRID_MODEL, cache_dir: str | None = None,
+                            client_factory=None, prompt_version: str = "v1", prepare_requests=None,
+                            requests_per_minute: float = 100.0,
+                            backoff: tuple[float, ...] | None = None) -> RunResult:
     """Full run for the requested categories, writing every output under ``out_dir``.
 
     Outputs: ``scored/`` typed Parquet per category, ``review/`` clean and
     flagged CSVs per category, ``run_log/`` JSON and, with ``cache_dir``, a new
-    snapshot of the reply cache holding every usable reply seen.
+    snapshot of the reply cache holding every usable reply seen.  With a
+    ``client_factory``, requests without a usable reply are sent to the model
+    first (``model_outcomes/``, written before extraction reads them); usable
+    replies join the extraction, failed attempts stay in the outcomes table.
     """
     spark = inventory.sparkSession
     vocab = Vocabulary.from_taxonomy(taxonomy_rows)
+    sent = None
+    if client_factory is not None:
+        base = inventory.select("product_description", "category_description")
+        selected = union_categories(base, categories or ["Beef Chuck"]).withColumnRenamed("requested", "context")
+        new_usable, sent = send_uncached_requests(
+            selected, replies, vocab, out_dir, client_factory, model, prompt_version,
+            prepare_requests, requests_per_minute, backoff=backoff)
+        replies = replies.select(*OUTCOME_REPLY_COLUMNS).unionByName(new_usable)
     rows = category_run_rows(inventory, replies, vocab, categories, model)
     scored_path, review_path, log_path = f"{out_dir}/scored", f"{out_dir}/review", f"{out_dir}/run_log"
     category_files = writers.write_category_parquet(rows, scored_path)
@@ -100,4 +191,4 @@ def run_category_extraction(inventory: DataFrame, replies: DataFrame, taxonomy_r
     if cache_dir is not None:
         from catalog_enrich.operators.cache_store import write_cache_snapshot
         cache = write_cache_snapshot(cache_merge(replies), cache_dir)
-    return RunResult(written, review_files, category_files, audit, log, cache)
+    return RunResult(written, review_files, category_files, audit, log, cache, sent)

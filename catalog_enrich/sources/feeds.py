@@ -79,16 +79,17 @@ def _field_pattern(sep: str) -> str:
     return f'{s}("(?:[^"]|"")*"(?={s}|$)|[^{s}]*)'
 
 
-def split_fields(text: Column, extension: Column) -> Column:
+def split_fields(text: Column, extension: Column, empty_as_null: bool = True) -> Column:
     """Fields of a delimited line with double-quote quoting (``""`` is one quote inside quotes).
 
     Each field is matched together with the separator before it (the line is
     prefixed with one), so empty fields are never lost.  Quotes enclosing a
-    whole field are removed.  An empty field becomes null.
+    whole field are removed.  An empty field becomes null unless
+    ``empty_as_null`` is false (header names are kept as written).
     """
     def split(sep: str) -> Column:
         raw = F.regexp_extract_all(F.concat(F.lit(sep), text), F.lit(_field_pattern(sep)), 1)
-        return F.transform(raw, _unquote)
+        return F.transform(raw, lambda f: _unquote(f, empty_as_null))
 
     expr = None
     for ext, sep in TEXT_SEPARATORS.items():
@@ -97,11 +98,11 @@ def split_fields(text: Column, extension: Column) -> Column:
     return expr
 
 
-def _unquote(field: Column) -> Column:
+def _unquote(field: Column, empty_as_null: bool = True) -> Column:
     quoted = field.rlike(r'(?s)^"(?:[^"]|"")*"$')
     inner = F.regexp_replace(F.substring(field, F.lit(2), F.length(field) - 2), '""', '"')
     value = F.when(quoted, inner).otherwise(field)
-    return F.when(value != F.lit(""), value)
+    return F.when(value != F.lit(""), value) if empty_as_null else value
 
 
 def is_blank(text: Column) -> Column:
@@ -118,7 +119,7 @@ def parsed_lines(feed_files: DataFrame, feed_lines: DataFrame) -> DataFrame:
     lines = decoded_lines(feed_files, feed_lines).withColumn(
         "fields", split_fields(F.col("text"), F.col("extension")))
     headers = (lines.filter(F.col("line_no") == 1)
-               .select("file_id", F.col("fields").alias("header")))
+               .select("file_id", split_fields(F.col("text"), F.col("extension"), False).alias("header")))
     out = (lines.join(headers, "file_id", "left")
            .withColumns({"field_count": F.size("fields").cast("int"),
                          "header_count": F.size("header").cast("int"),
@@ -153,6 +154,19 @@ def kept_text_rows(feed_files: DataFrame, feed_lines: DataFrame) -> DataFrame:
     return dense_positions(kept, "file_id", "line_no")
 
 
+def parsed_rows(feed_files: DataFrame, feed_lines: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+    """Every parsed data row of every supported file, with a dense 0-based ``row_number``.
+
+    Text lines (kept ones) and workbook data rows are numbered together per
+    file by physical position (``line_no``; the sheet row for workbooks).
+    """
+    text = parsed_lines(feed_files, feed_lines).filter(F.col("kept")).select(
+        "file_id", "file_name", "line_no", "fields", "header")
+    sheets = xlsx_rows(feed_files, sheet_rows).select(
+        "file_id", "file_name", "line_no", "fields", "header")
+    return dense_positions(text.unionByName(sheets), "file_id", "line_no")
+
+
 # ---- text scans -------------------------------------------------------------------
 def _long_cells(rows: DataFrame, extra: list[str]) -> DataFrame:
     cells = F.transform(F.col("header"), lambda h, i: F.struct(
@@ -211,7 +225,7 @@ def scan_xlsx(feed_files: DataFrame, sheet_rows: DataFrame) -> DataFrame:
 def file_headers(feed_files: DataFrame, feed_lines: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     """One row per file with a header: ``file_id, header`` (array of header fields as written)."""
     text = (parsed_lines(feed_files, feed_lines).filter(F.col("line_no") == 1)
-            .select("file_id", F.col("fields").alias("header")))
+            .select("file_id", "header"))
     sheets = (first_sheet_rows(feed_files, sheet_rows).filter(F.col("row_index") == 0)
               .select("file_id", F.col("cells").alias("header")))
     return text.unionByName(sheets)
@@ -259,7 +273,7 @@ def _bind(rows: DataFrame) -> DataFrame:
     # Pass-through columns keep their trimmed header (first occurrence wins) and trimmed value.
     aliases = [a for t in STANDARD_COLUMNS for a in HEADER_ALIASES[t]]
     entries = F.transform(F.col("header"), lambda h, i: F.struct(
-        F.coalesce(trim_ws(h), F.concat(F.lit("Unnamed: "), i.cast("string"))).alias("key"),
+        F.coalesce(F.nullif(trim_ws(h), F.lit("")), F.concat(F.lit("Unnamed: "), i.cast("string"))).alias("key"),
         trim_ws(F.try_element_at(F.col("fields"), (i + 1).cast("int"))).alias("value")))
     keys = F.transform(entries, lambda e: e["key"])
 
@@ -277,11 +291,7 @@ STAGED_COLUMNS = ["source_filename", "row_number", "product_code", "product_desc
 
 def staged_rows(feed_files: DataFrame, feed_lines: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     """Cleaned, categorized rows of every supported file with lineage and pass-through extras."""
-    text = kept_text_rows(feed_files, feed_lines).select(
-        "file_id", "file_name", "line_no", "row_number", "fields", "header")
-    sheets = xlsx_rows(feed_files, sheet_rows).select(
-        "file_id", "file_name", "line_no", "row_number", "fields", "header")
-    bound = _bind(text.unionByName(sheets))
+    bound = _bind(parsed_rows(feed_files, feed_lines, sheet_rows))
     staged = bound.select(F.col("file_name").alias("source_filename"), "row_number",
                           *STANDARD_COLUMNS, "extras", "file_id", "line_no")
     return categorize(staged)
@@ -306,11 +316,8 @@ def ingest_rejects(feed_files: DataFrame, feed_lines: DataFrame, sheet_rows: Dat
 
 def add_lineage(feed_files: DataFrame, feed_lines: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     """Parsed rows with their file name and dense 0-based position within the file."""
-    text = kept_text_rows(feed_files, feed_lines).select(
-        "file_id", "line_no", F.col("file_name").alias("source_filename"), "row_number")
-    sheets = xlsx_rows(feed_files, sheet_rows).select(
+    return parsed_rows(feed_files, feed_lines, sheet_rows).select(
         "file_id", "line_no", F.col("file_name").alias("source_filename"), "row_number")
-    return text.unionByName(sheets)
 
 
 # Reference SQL (DuckDB dialect, tables as views under their names).

@@ -57,7 +57,7 @@ def test_scan_csv_and_tsv_match_csv_module(spark, sf001):
             header, kept = _kept(f, texts)
             for pos, (_, fields) in enumerate(kept):
                 for col, val in zip(header, fields):
-                    expected.add((fid, pos, col or None, val if val != "" else None))
+                    expected.add((fid, pos, col, val if val != "" else None))
         got = {(r["file_id"], r["row_number"], r["column"], r["value"]) for r in rows(job(spark, sf001))}
         assert got == expected, ext
 

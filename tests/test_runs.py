@@ -94,3 +94,33 @@ def test_reports_on_run_rows(spark, odd):
     fam = rows(reports.product_family(run_rows.filter(F.col("size") == 10.0)))
     assert all(not r["product_family"].endswith("10.0") for r in fam)
     run_rows.unpersist()
+
+
+def test_rerun_with_model_calls_sends_no_cached_request(spark, odd):
+    from catalog_enrich.inference import model_calls
+    from catalog_enrich.operators.cache import cache_merge
+
+    out = f"{shared_dir(spark)}/test-resume-{uuid.uuid4().hex[:8]}"
+    inv, rep = read_table(spark, odd, "inventory"), read_table(spark, odd, "model_replies")
+    tax = read_table(spark, odd, "taxonomy_rows")
+    v1 = rep.filter(F.col("prompt_version") == "v1")
+
+    def with_log(requests):
+        return model_calls.attach_logged_attempts(requests, v1, "compact-chat-1")
+
+    def once():
+        return run_plan.run_category_extraction(
+            inv, rep, tax, out, ["Beef Chuck"], client_factory=model_calls.LoggedReplyClient,
+            prepare_requests=with_log, requests_per_minute=60000, backoff=())
+
+    first = once()
+    first_rows = Counter(_key(r) for r in rows(first.rows.select(*run_plan.RUN_COLUMNS)))
+    second = once()
+    assert Counter(_key(r) for r in rows(second.rows.select(*run_plan.RUN_COLUMNS))) == first_rows
+    plain = _run(spark, odd, f"{out}-plain")
+    assert Counter(_key(r) for r in rows(plain.rows.select(*run_plan.RUN_COLUMNS))) == first_rows
+    cached = {(r["context"], r["description"]) for r in rows(cache_merge(rep))
+              if r["model"] == "compact-chat-1" and r["prompt_version"] == "v1"}
+    for res in (first, second):
+        sent = {(r["context"], r["description"]) for r in rows(res.sent)}
+        assert not (sent & cached)
