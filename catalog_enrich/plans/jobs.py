@@ -234,9 +234,13 @@ def quality_split(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def process_category_batch(spark: SparkSession, base_dir: str) -> DataFrame:
-    inv = cleaning.filter_category_exact(_inv(spark, base_dir), DEFAULT_CATEGORY)
-    return extraction.extract_hybrid(inv, _replies(spark, base_dir), _vocab(spark, base_dir),
-                                     DEFAULT_CATEGORY)
+    """Score one category's rows; the cache figures and a cache snapshot are written alongside."""
+    out = new_run_dir(spark, "category-batch")
+    res = run_plan.process_category_batch(_inv(spark, base_dir), _replies(spark, base_dir),
+                                          _vocab(spark, base_dir), DEFAULT_CATEGORY,
+                                          cache_dir=f"{out}/cache")
+    res.cache_stats.write.mode("overwrite").json(f"{out}/cache_stats")
+    return res.rows
 
 
 def extract_dynamic(spark: SparkSession, base_dir: str) -> DataFrame:

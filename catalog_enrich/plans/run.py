@@ -192,3 +192,32 @@ def run_category_extraction(inventory: DataFrame, replies: DataFrame, taxonomy_r
         from catalog_enrich.operators.cache_store import write_cache_snapshot
         cache = write_cache_snapshot(cache_merge(replies), cache_dir)
     return RunResult(written, review_files, category_files, audit, log, cache, sent)
+
+
+@dataclass
+class BatchResult:
+    rows: DataFrame         # extract_hybrid columns, one row per selected row
+    cache_stats: DataFrame  # one row of cache figures for the category
+    cache: DataFrame | None  # the new cache snapshot, when a cache folder is given
+
+
+def process_category_batch(inventory: DataFrame, replies: DataFrame, vocab: Vocabulary,
+                           category: str = "Beef Chuck", model: str = HYBRID_MODEL,
+                           prompt_version: str = "v1", cache_dir: str | None = None) -> BatchResult:
+    """One category as a library batch: rows whose category equals it (ignoring case), scored.
+
+    Side outputs: the cache figures of the category and, with ``cache_dir``, a
+    new cache snapshot holding every usable reply.
+    """
+    from catalog_enrich.operators.cache import cache_stats
+    from catalog_enrich.operators.cleaning import filter_category_exact
+    from catalog_enrich.operators.extraction import extract_hybrid
+
+    rows = extract_hybrid(filter_category_exact(inventory, category), replies, vocab, category, model)
+    cache = cache_merge(replies)
+    stats = cache_stats(inventory, cache, category, model, prompt_version)
+    snapshot = None
+    if cache_dir is not None:
+        from catalog_enrich.operators.cache_store import write_cache_snapshot
+        snapshot = write_cache_snapshot(cache, cache_dir)
+    return BatchResult(rows, stats, snapshot)

@@ -118,8 +118,9 @@ def parsed_lines(feed_files: DataFrame, feed_lines: DataFrame) -> DataFrame:
     """
     lines = decoded_lines(feed_files, feed_lines).withColumn(
         "fields", split_fields(F.col("text"), F.col("extension")))
-    headers = (lines.filter(F.col("line_no") == 1)
-               .select("file_id", split_fields(F.col("text"), F.col("extension"), False).alias("header")))
+    headers = with_layout(
+        lines.filter(F.col("line_no") == 1)
+        .select("file_id", split_fields(F.col("text"), F.col("extension"), False).alias("header")))
     out = (lines.join(headers, "file_id", "left")
            .withColumns({"field_count": F.size("fields").cast("int"),
                          "header_count": F.size("header").cast("int"),
@@ -161,9 +162,9 @@ def parsed_rows(feed_files: DataFrame, feed_lines: DataFrame, sheet_rows: DataFr
     file by physical position (``line_no``; the sheet row for workbooks).
     """
     text = parsed_lines(feed_files, feed_lines).filter(F.col("kept")).select(
-        "file_id", "file_name", "line_no", "fields", "header")
+        "file_id", "file_name", "line_no", "fields", "header", *LAYOUT_COLUMNS)
     sheets = xlsx_rows(feed_files, sheet_rows).select(
-        "file_id", "file_name", "line_no", "fields", "header")
+        "file_id", "file_name", "line_no", "fields", "header", *LAYOUT_COLUMNS)
     return dense_positions(text.unionByName(sheets), "file_id", "line_no")
 
 
@@ -208,13 +209,13 @@ def _sheet_header(cells: Column) -> Column:
 def xlsx_rows(feed_files: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     """Data rows of first sheets with ``header`` (null cells named ``Unnamed: k``) and ``fields``."""
     rows = first_sheet_rows(feed_files, sheet_rows)
-    headers = rows.filter(F.col("row_index") == 0).select(
-        "file_id", _sheet_header(F.col("cells")).alias("header"))
+    headers = with_layout(rows.filter(F.col("row_index") == 0).select(
+        "file_id", _sheet_header(F.col("cells")).alias("header")))
     data = rows.filter(F.col("row_index") > 0)
     return (data.join(headers, "file_id")
             .select("file_id", "file_name", "sheet_name", F.col("row_index").cast("long").alias("line_no"),
                     (F.col("row_index") - 1).cast("long").alias("row_number"),
-                    F.col("cells").alias("fields"), "header"))
+                    F.col("cells").alias("fields"), "header", *LAYOUT_COLUMNS))
 
 
 def scan_xlsx(feed_files: DataFrame, sheet_rows: DataFrame) -> DataFrame:
@@ -261,28 +262,43 @@ def ensure_columns(feed_files: DataFrame, feed_lines: DataFrame, sheet_rows: Dat
 
 
 # ---- ingestion -------------------------------------------------------------------------------
-def _bind(rows: DataFrame) -> DataFrame:
-    """Standard columns by header position (first non-null on collisions), trimmed; extras as a map."""
-    pos = _standard_positions(F.col("header"))
+LAYOUT_COLUMNS = ["pos_" + t for t in STANDARD_COLUMNS] + ["extra_columns"]
 
-    def first_value(positions: Column) -> Column:
-        vals = F.transform(positions, lambda i: F.try_element_at(F.col("fields"), i))
-        return F.try_element_at(F.filter(vals, lambda v: v.isNotNull()), F.lit(1))
 
-    cols = {t: trim_ws(first_value(pos[t])) for t in STANDARD_COLUMNS}
-    # Pass-through columns keep their trimmed header (first occurrence wins) and trimmed value.
+def with_layout(headers: DataFrame) -> DataFrame:
+    """Add a file's column layout to its header row (computed once per file, not per data row).
+
+    ``pos_<standard column>``: 1-based positions of the headers mapping to it,
+    left to right.  ``extra_columns``: the other headers as ``(key, pos)``,
+    keyed by the trimmed header (``Unnamed: k`` when empty), first occurrence
+    of a key winning.
+    """
+    pos = _standard_positions(F.col("header"))
     aliases = [a for t in STANDARD_COLUMNS for a in HEADER_ALIASES[t]]
     entries = F.transform(F.col("header"), lambda h, i: F.struct(
         F.coalesce(F.nullif(trim_ws(h), F.lit("")), F.concat(F.lit("Unnamed: "), i.cast("string"))).alias("key"),
-        trim_ws(F.try_element_at(F.col("fields"), (i + 1).cast("int"))).alias("value")))
+        (i + 1).cast("int").alias("pos")))
     keys = F.transform(entries, lambda e: e["key"])
 
     def keep(e: Column, i: Column) -> Column:
         earlier = F.when(i == 0, F.array().cast("array<string>")).otherwise(F.slice(keys, F.lit(1), i))
         return ~F.lower(e["key"]).isin(*aliases) & ~F.array_contains(earlier, e["key"])
 
-    extra = F.filter(entries, keep)
-    return rows.withColumns({**cols, "extras": F.map_from_entries(extra)})
+    cols = {"pos_" + t: pos[t] for t in STANDARD_COLUMNS}
+    cols["extra_columns"] = F.filter(entries, keep)
+    return headers.withColumns(cols)
+
+
+def _bind(rows: DataFrame) -> DataFrame:
+    """Standard columns by the file's layout (first non-null on collisions), trimmed; extras as a map."""
+    def first_value(positions: Column) -> Column:
+        vals = F.transform(positions, lambda i: F.try_element_at(F.col("fields"), i))
+        return F.try_element_at(F.filter(vals, lambda v: v.isNotNull()), F.lit(1))
+
+    cols = {t: trim_ws(first_value(F.col("pos_" + t))) for t in STANDARD_COLUMNS}
+    extras = F.map_from_entries(F.transform(F.col("extra_columns"), lambda e: F.struct(
+        e["key"].alias("key"), trim_ws(F.try_element_at(F.col("fields"), e["pos"])).alias("value"))))
+    return rows.withColumns({**cols, "extras": extras})
 
 
 STAGED_COLUMNS = ["source_filename", "row_number", "product_code", "product_description",
