@@ -114,7 +114,7 @@ def extract_hybrid(inventory: DataFrame, replies: DataFrame, vocab, context: str
     return hybrid_scored(rows, replies, vocab, model, [context]).select(*HYBRID_COLUMNS)
 
 
-def _backfill(desc: Column, raw_grade: Column, grade: Column, raw_size: Column, size: Column,
+def backfill_columns(desc: Column, raw_grade: Column, grade: Column, raw_size: Column, size: Column,
               size_uom: Column) -> dict[str, Column]:
     """Fill an empty grade or size from the description (size match also sets the unit)."""
     low = F.lower(desc)
@@ -148,7 +148,7 @@ def dynamic_envelopes(rows: DataFrame, replies: DataFrame, model: str = DYNAMIC_
              .when(status == "invalid_json", F.lit("JSON parse error: reply holds no valid JSON object"))
              .when(status == "not_object", F.lit("JSON parse error: reply is not a JSON object"))
              .otherwise(F.lit(NO_JSON)))
-    filled = _backfill(F.col("product_description"), F.col("raw_grade"), F.col("grade"),
+    filled = backfill_columns(F.col("product_description"), F.col("raw_grade"), F.col("grade"),
                        F.col("raw_size"), F.col("size"), F.col("size_uom"))
     payload = {
         "species": F.col("species"), "subprimal": F.col("subprimal"), "grade": filled["grade"],
@@ -251,3 +251,20 @@ def reply_rule_agreement(replies: DataFrame, vocab, model: str = HYBRID_MODEL) -
         F.count(F.lit(1)).alias("compared"),
         F.count_if(F.col("reply_value") == F.col("rule_value")).cast("long").alias("agree")
     ).withColumn("agree_rate", (F.col("agree") / F.col("compared")).cast("double"))
+
+
+def rule_scored(rows: DataFrame, vocab, primal: str) -> DataFrame:
+    """Score rows from the text rules alone (no model replies), for one primal's cuts.
+
+    Adds ``subprimal, grade, size, size_uom, brand, bone_in, confidence,
+    needs_review`` computed from ``product_description``.
+    """
+    d = F.col("product_description")
+    size, uom = size_rule_exprs(d)
+    attrs = rows.withColumns({"_sub": vocab.subprimal_rule_expr(d, primal), "_grade": grade_rule_expr(d),
+                              "size": size, "size_uom": uom, "brand": brand_rule_expr(d),
+                              "bone_in": bone_in_expr(d)})
+    s = score_columns(vocab, primal, F.col("_sub"), F.col("_grade"), F.col("size"), F.col("size_uom"))
+    return attrs.withColumns({"subprimal": s["subprimal"], "grade": s["grade"],
+                              "confidence": s["confidence"], "needs_review": s["needs_review"]}) \
+        .drop("_sub", "_grade")

@@ -17,6 +17,16 @@ PRICE_PER_1K_TOKENS = 0.03
 LOW_CONFIDENCE = 0.5
 
 
+def cut_grade_summary(scored: DataFrame) -> DataFrame:
+    """Rows, mean confidence, review and flagged counts per (cut, grade); nulls form their own group."""
+    from catalog_enrich.operators.cleaning import quality_status
+    status = quality_status(F.col("needs_review"), F.col("confidence"))
+    return scored.groupBy("subprimal", "grade").agg(
+        F.count(F.lit(1)).alias("rows"), F.avg("confidence").alias("mean_confidence"),
+        F.count_if(F.col("needs_review")).cast("long").alias("review_rows"),
+        F.count_if(status == "flagged").cast("long").alias("flagged_rows"))
+
+
 def category_counts(inventory: DataFrame) -> DataFrame:
     """Distinct non-null categories, as written, with their row counts."""
     return (inventory.where(F.col("category_description").isNotNull())

@@ -201,7 +201,7 @@ def cache_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 def backfill_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
     replies = _replies(spark, base_dir).dropDuplicates(["reply_id"])
     parsed = reply_fn.with_parsed_reply(replies).where(F.col("status").isin("ok", "empty"))
-    filled = extraction._backfill(F.col("description"), F.col("raw_grade"), F.col("grade"),
+    filled = extraction.backfill_columns(F.col("description"), F.col("raw_grade"), F.col("grade"),
                                   F.col("raw_size"), F.col("size"), F.col("size_uom"))
     return parsed.select("reply_id", filled["grade"].alias("grade"), filled["size"].alias("size"),
                          filled["size_uom"].alias("size_uom"))
@@ -264,22 +264,9 @@ def review_reasons(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def chuck_cut_grade_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cut and grade counts of beef chuck rows, by text rules only (no model replies)."""
-    from catalog_enrich.operators.scoring import score_columns
-    vocab = _vocab(spark, base_dir)
     rows = cleaning.filter_category_contains(rules.categorize(_inv(spark, base_dir)), DEFAULT_CATEGORY)
-    d = F.col("product_description")
-    size, uom = rules.size_rule_exprs(d)
-    attrs = rows.select(vocab.subprimal_rule_expr(d, "Chuck").alias("sub"),
-                        rules.grade_rule_expr(d).alias("gr"), size.alias("size"),
-                        uom.alias("uom"))
-    s = score_columns(vocab, "Chuck", F.col("sub"), F.col("gr"), F.col("size"), F.col("uom"))
-    scored = attrs.select(s["subprimal"].alias("subprimal"), s["grade"].alias("grade"),
-                          s["confidence"].alias("confidence"), s["needs_review"].alias("needs_review"))
-    status = cleaning.quality_status(F.col("needs_review"), F.col("confidence"))
-    return scored.groupBy("subprimal", "grade").agg(
-        F.count(F.lit(1)).alias("rows"), F.avg("confidence").alias("mean_confidence"),
-        F.count_if(F.col("needs_review")).cast("long").alias("review_rows"),
-        F.count_if(status == "flagged").cast("long").alias("flagged_rows"))
+    scored = extraction.rule_scored(rows.select("product_description"), _vocab(spark, base_dir), "Chuck")
+    return reports.cut_grade_summary(scored)
 
 
 # ---- runs and reports -----------------------------------------------------------

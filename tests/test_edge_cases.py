@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from catalog_enrich.functions.replies import parse_responses
 from catalog_enrich.operators import quality, rules
 from catalog_enrich.operators.cleaning import clean_inventory
-from catalog_enrich.operators.extraction import _backfill
+from catalog_enrich.operators.extraction import backfill_columns
 from catalog_enrich.operators.scoring import score_columns
 from catalog_enrich.operators.taxonomy import Vocabulary
 from catalog_enrich.sources import feeds
@@ -70,7 +70,7 @@ def test_backfill_and_two_objects(spark):
                                "reply_id bigint, description string, response string")
     from catalog_enrich.functions.replies import with_parsed_reply
     parsed = with_parsed_reply(df)
-    filled = _backfill(F.col("description"), F.col("raw_grade"), F.col("grade"), F.col("raw_size"),
+    filled = backfill_columns(F.col("description"), F.col("raw_grade"), F.col("grade"), F.col("raw_size"),
                        F.col("size"), F.col("size_uom"))
     got = {r.reply_id: r for r in parsed.select("reply_id", "status", filled["grade"].alias("g"),
                                                 filled["size"].alias("z"), filled["size_uom"].alias("u")).collect()}
