@@ -49,3 +49,54 @@ def start_ingest_stream(file_events: DataFrame, feed_lines: DataFrame, sheet_row
 def read_staged(spark, out_dir: str) -> DataFrame:
     """The staged rows written so far by the ingestion stream."""
     return spark.read.parquet(f"{out_dir}/staged")
+
+
+def start_folder_ingest_stream(spark, folder: str, out_dir: str, checkpoint_dir: str,
+                               available_now: bool = True,
+                               max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Ingest supplier files as they land in ``folder`` (``binaryFile`` streaming source).
+
+    Each micro-batch reads only the files that arrived since the last one, turns
+    them into manifest rows, lines and workbook rows on the executors, and
+    ingests them like :func:`ingest_batch`.  Files are read once, by the batch
+    they arrive in; the source's checkpoint remembers which files were seen.
+    The ``binaryFile`` source does not deliver empty files.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+    from pyspark.sql import functions as F
+
+    from catalog_enrich.sources import landing
+
+    cloudpickle.register_pickle_by_value(sys.modules[landing.__name__])
+
+    reader = spark.readStream.format("binaryFile").schema(
+        "path string, modificationTime timestamp, length bigint, content binary")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    events = reader.load(folder)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            name = F.regexp_extract("path", r"([^/]*)$", 1)
+            ext = F.regexp_extract(name, r"\.([^.]*)$", 1)
+            with_id = batch.select(F.abs(F.xxhash64("path")).alias("file_id"), "path",
+                                   name.alias("file_name"), ext.alias("extension"),
+                                   F.col("length").alias("size_bytes"),
+                                   F.col("modificationTime").alias("modified_at"), "content")
+            files = with_id.select("file_id", "path", "file_name", "extension", "size_bytes",
+                                   "modified_at", F.md5("content").alias("md5"))
+            text = with_id.where(F.col("extension").isin(*landing.TEXT_EXTENSIONS)).select("file_id", "content")
+            books = with_id.where(F.col("extension") == "xlsx").select("file_id", "content")
+            lines = text.mapInPandas(landing.split_lines, landing.LINES_DDL)
+            sheets = books.mapInPandas(landing.parse_workbooks, landing.SHEETS_DDL)
+            ingest_batch(files, lines, sheets, out_dir)
+        finally:
+            batch.unpersist()
+
+    writer = (events.writeStream.foreachBatch(run)
+              .option("checkpointLocation", checkpoint_dir).queryName("landing-folder-ingest"))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()

@@ -85,3 +85,25 @@ def test_landing_folder_round_trip(spark):
     rejects = {r["file_name"]: r["reason"] for r in rows(res.rejects.join(files, "file_id"))}
     assert rejects == {"empty.csv": "empty", "old.xls": "unsupported"}
     assert [(r["line_no"], r["field_count"]) for r in rows(res.quarantine)] == [(5, 5)]
+
+
+def test_folder_stream_ingests_each_file_once(spark):
+    from catalog_enrich.plans.ingest import ingest_directory
+    from catalog_enrich.streaming.ingest_stream import read_staged, start_folder_ingest_stream
+
+    folder = tempfile.mkdtemp(prefix="landing-stream-")
+    with open(os.path.join(folder, "a.csv"), "wb") as f:
+        f.write(b"SKU,Description,Category\n1,Chuck Roll,Beef Chuck\n2,Flat Iron,\n")
+    run = f"{shared_dir(spark)}/folder-stream-{os.path.basename(folder)}"
+    start_folder_ingest_stream(spark, folder, f"{run}/out", f"{run}/ckpt").awaitTermination()
+    _xlsx(os.path.join(folder, "b.xlsx"), {"S": [["code", "item_name", "dept"], ["7", "Top Blade", "Beef Chuck"]]})
+    with open(os.path.join(folder, "c.tsv"), "wb") as f:
+        f.write(b"code\tdescription\n9\tRibeye\n")
+    start_folder_ingest_stream(spark, folder, f"{run}/out", f"{run}/ckpt").awaitTermination()
+    start_folder_ingest_stream(spark, folder, f"{run}/out", f"{run}/ckpt").awaitTermination()
+    cols = ["source_filename", "row_number", "product_code", "product_description", "category_description"]
+    streamed = sorted(tuple(r[c] for c in cols) for r in rows(read_staged(spark, f"{run}/out")))
+    files, lines, sheets = read_landing_folder(spark, folder)
+    batch = ingest_directory(files, lines, sheets, f"{run}/batch").staged
+    assert streamed == sorted(tuple(r[c] for c in cols) for r in rows(batch))
+    assert len(streamed) == 4
