@@ -221,10 +221,9 @@ def heavy_hitter_descriptions(inventory: DataFrame, share: float = 0.01) -> Data
     """
     counts = (inventory.where(F.col("product_description").isNotNull())
               .groupBy("product_description").agg(F.count(F.lit(1)).alias("n")))
-    # The total is a single row; it is broadcast and matched on a constant key.
-    total = inventory.agg(F.count(F.lit(1)).alias("total")).withColumn("_k", F.lit(0))
-    return (counts.withColumn("_k", F.lit(0)).join(F.broadcast(total), "_k")
-            .filter(F.col("n") >= F.lit(share) * F.col("total"))
+    # The row total is a scalar subquery: computed once, no join.
+    total = inventory.agg(F.count(F.lit(1))).scalar()
+    return (counts.filter(F.col("n") >= F.lit(share) * total)
             .select("product_description", F.col("n").cast("double").alias("est_count")))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from catalog_enrich.functions.replies import is_usable, with_parsed_reply
 from catalog_enrich.operators.cache import CACHE_COLUMNS, REQUEST_KEY
 
-CACHE_BUCKETS = 64
+CACHE_BUCKETS = 512
 _BUCKET_DDL = ("context string, description string, model string, prompt_version string, "
                "reply_id bigint, response string, requested_at timestamp, bucket int")
 
