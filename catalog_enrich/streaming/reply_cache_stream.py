@@ -17,7 +17,10 @@ from pyspark.sql.streaming import StreamingQuery
 from catalog_enrich.functions.replies import is_usable, with_parsed_reply
 from catalog_enrich.operators.cache import CACHE_COLUMNS, REQUEST_KEY
 
-CACHE_BUCKETS = 512
+#: Hash buckets of the cache table, fixed when the table is created.  Each
+#: micro-batch rewrites only the buckets its keys fall in; size it so a bucket
+#: holds on the order of a million entries (64 suits caches up to ~10^8 keys).
+CACHE_BUCKETS = 64
 _BUCKET_DDL = ("context string, description string, model string, prompt_version string, "
                "reply_id bigint, response string, requested_at timestamp, bucket int")
 
