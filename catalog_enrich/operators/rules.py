@@ -113,3 +113,56 @@ def rule_attributes(df: DataFrame, vocab, primal: Column | str, description: str
         "rule_brand": brand_rule_expr(d),
         "bone_in": bone_in_expr(d),
     })
+
+
+# Reference SQL (DuckDB dialect; RE2 has no lookaround, so a word boundary is
+# spelled as a start/end-or-non-word-character group).  The test suite compares
+# the rule jobs with it.
+_NW = r"[^\p{L}\p{N}_]"
+_WS = r"[\s\x{0B}\x{85}\p{Z}]"
+
+
+def _sql_whole(terms: list[str], flexible_space: bool = False) -> str:
+    import re as _re
+    alts = []
+    for t in terms:
+        parts = [_re.escape(p) for p in t.split(" ") if p] if flexible_space else [_re.escape(t)]
+        alts.append((_WS + "+").join(parts))
+    return f"(?i)(^|{_NW})(" + "|".join(alts) + f")($|{_NW})"
+
+
+def _sql_literal(pattern: str) -> str:
+    return "'" + pattern.replace("'", "''") + "'"
+
+
+CATEGORIZE_SQL = (
+    "SELECT source_filename, row_number, product_description, CASE WHEN category_description IS NOT NULL "
+    "THEN category_description "
+    + " ".join(f"WHEN regexp_matches(product_description, {_sql_literal(_sql_whole(kws, True))}) THEN '{cat}'"
+               for cat, kws in reversed(CATEGORY_RULES))
+    + " ELSE 'Uncategorized' END AS category_description FROM inventory")
+
+EXTRACT_GRADE_SQL = (
+    "SELECT source_filename, row_number, product_description, CASE "
+    + " ".join(f"WHEN regexp_matches(product_description, {_sql_literal(_sql_whole([w]))}) THEN '{v}'"
+               for w, v in GRADE_WORDS)
+    + " END AS grade FROM inventory")
+
+_SIZE_SQL = r"(?i)([0-9]+(?:\.[0-9]+)?)" + _WS + r"*(?:(#)|(oz|lb|kg|g)(?:$|" + _NW + "))"
+
+EXTRACT_SIZE_SQL = f"""
+SELECT source_filename, row_number, product_description,
+       CASE WHEN regexp_matches(product_description, {_sql_literal(_SIZE_SQL)})
+            THEN CAST(regexp_extract(product_description, {_sql_literal(_SIZE_SQL)}, 1) AS DOUBLE) END AS size,
+       CASE WHEN regexp_matches(product_description, {_sql_literal(_SIZE_SQL)})
+            THEN lower(coalesce(nullif(regexp_extract(product_description, {_sql_literal(_SIZE_SQL)}, 2), ''),
+                                regexp_extract(product_description, {_sql_literal(_SIZE_SQL)}, 3))) END AS size_uom
+FROM inventory
+"""
+
+EXTRACT_BONE_IN_SQL = f"""
+SELECT source_filename, row_number, product_description,
+       coalesce(regexp_matches(lower(product_description), {_sql_literal("(^|" + _NW + r")bone(?s:.)?in($|" + _NW + ")")}),
+                false) AS bone_in
+FROM inventory
+"""

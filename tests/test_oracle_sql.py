@@ -10,11 +10,15 @@ import duckdb
 import pytest
 
 from catalog_enrich.functions import replies
-from catalog_enrich.operators import cleaning, quality, reports
+from catalog_enrich.operators import cleaning, quality, reports, rules
 from catalog_enrich.plans import jobs
 from catalog_enrich.sources import feeds
 
 CASES = {
+    "categorize": rules.CATEGORIZE_SQL,
+    "extract_grade": rules.EXTRACT_GRADE_SQL,
+    "extract_size": rules.EXTRACT_SIZE_SQL,
+    "extract_bone_in": rules.EXTRACT_BONE_IN_SQL,
     "category_counts": reports.CATEGORY_COUNTS_SQL,
     "exact_match_flag": reports.EXACT_MATCH_FLAG_SQL,
     "first_n_per_category": reports.FIRST_N_PER_CATEGORY_SQL,
