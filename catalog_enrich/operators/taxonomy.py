@@ -258,3 +258,66 @@ def canonical_grade(values: DataFrame, vocab: Vocabulary) -> DataFrame:
     return values.select(
         "grade", F.coalesce(canon, F.col("grade")).alias("canonical"),
         canon.isNotNull().alias("valid"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names); the test
+# suite compares the taxonomy jobs with it.
+_SQL_TRIM = r"regexp_replace({x}, '^[\s\x{{0B}}\x{{85}}\p{{Z}}]+|[\s\x{{0B}}\x{{85}}\p{{Z}}]+$', '', 'g')"
+_SQL_SYNONYMS = ("CASE WHEN synonyms IS NULL THEN CAST([] AS VARCHAR[]) ELSE "
+                 "list_transform(string_split(synonyms, ','), lambda s: " + _SQL_TRIM.format(x="s") + ") END")
+
+CUT_TAXONOMY_SQL = f"""
+SELECT primal, CAST(min(sheet_ord) AS INTEGER) AS primal_ord, name AS cut,
+       CAST(min("row") AS INTEGER) AS cut_ord, arg_max(syn, "row") AS synonyms
+FROM (SELECT regexp_replace(sheet, '^Beef ', '') AS primal, sheet_ord, "row", name,
+             {_SQL_SYNONYMS} AS syn
+      FROM taxonomy_rows WHERE starts_with(sheet, 'Beef') AND name IS NOT NULL)
+GROUP BY primal, name
+"""
+
+GRADE_TAXONOMY_SQL = f"""
+SELECT name AS grade, CAST(min("row") AS INTEGER) AS grade_ord, arg_max(syn, "row") AS synonyms
+FROM (SELECT "row", name, {_SQL_SYNONYMS} AS syn FROM taxonomy_rows
+      WHERE sheet = 'Grades' AND name IS NOT NULL)
+GROUP BY name
+"""
+
+VOCABULARY_TERMS_SQL = f"""
+SELECT DISTINCT scope, term FROM (
+  SELECT primal AS scope, unnest(list_prepend(cut, synonyms)) AS term FROM ({CUT_TAXONOMY_SQL})
+  UNION ALL
+  SELECT 'Grades', unnest(list_prepend(grade, synonyms)) FROM ({GRADE_TAXONOMY_SQL}))
+"""
+
+_SQL_PRIMALS = """
+SELECT regexp_replace(sheet, '^Beef ', '') AS primal, min(sheet_ord) AS ord
+FROM taxonomy_rows WHERE starts_with(sheet, 'Beef') AND name IS NOT NULL GROUP BY 1
+"""
+
+ROUTE_CATEGORY_SQL = f"""
+WITH p AS ({_SQL_PRIMALS}),
+c AS (SELECT DISTINCT category_description AS cat FROM inventory WHERE category_description IS NOT NULL)
+SELECT cat AS category_description, coalesce(
+  (SELECT primal FROM p WHERE c.cat = 'Beef ' || p.primal ORDER BY ord, primal LIMIT 1),
+  CASE WHEN contains(lower(c.cat), 'beef') OR contains(lower(c.cat), 'steak') THEN
+    (SELECT primal FROM p WHERE contains(lower(c.cat), lower(p.primal)) ORDER BY ord, primal LIMIT 1) END
+  ) AS primal
+FROM c
+"""
+
+INFER_PRIMAL_SQL = f"""
+WITH p AS ({_SQL_PRIMALS}),
+d AS (SELECT DISTINCT product_description AS txt FROM inventory WHERE product_description IS NOT NULL)
+SELECT txt AS product_description, coalesce(
+  (SELECT primal FROM p WHERE contains(lower(d.txt), lower(p.primal)) ORDER BY ord, primal LIMIT 1),
+  'Generic') AS primal
+FROM d
+"""
+
+TAXONOMY_LOOKUP_SQL = f"""
+WITH r AS ({ROUTE_CATEGORY_SQL}),
+t AS ({CUT_TAXONOMY_SQL}),
+l AS (SELECT primal, list(cut ORDER BY cut_ord, cut) AS cuts FROM t GROUP BY primal)
+SELECT r.category_description, r.primal, coalesce(l.cuts, CAST([] AS VARCHAR[])) AS cuts
+FROM r LEFT JOIN l ON r.primal = l.primal
+"""

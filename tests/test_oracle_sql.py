@@ -10,11 +10,17 @@ import duckdb
 import pytest
 
 from catalog_enrich.functions import replies
-from catalog_enrich.operators import cleaning, quality, reports, rules
+from catalog_enrich.operators import cleaning, quality, reports, rules, taxonomy
 from catalog_enrich.plans import jobs
 from catalog_enrich.sources import feeds
 
 CASES = {
+    "cut_taxonomy": taxonomy.CUT_TAXONOMY_SQL,
+    "grade_taxonomy": taxonomy.GRADE_TAXONOMY_SQL,
+    "vocabulary_terms": taxonomy.VOCABULARY_TERMS_SQL,
+    "route_category": taxonomy.ROUTE_CATEGORY_SQL,
+    "infer_primal": taxonomy.INFER_PRIMAL_SQL,
+    "taxonomy_lookup": taxonomy.TAXONOMY_LOOKUP_SQL,
     "categorize": rules.CATEGORIZE_SQL,
     "extract_grade": rules.EXTRACT_GRADE_SQL,
     "extract_size": rules.EXTRACT_SIZE_SQL,
@@ -70,4 +76,6 @@ def test_job_matches_reference_sql(spark, data_root, name, scale):
     df = getattr(jobs, name)(spark, base)
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols]
     got = [tuple(_norm(v) for v in r) for r in df.collect()]
+    expected = [tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in expected]
+    got = [tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in got]
     assert Counter(got) == Counter(expected)
