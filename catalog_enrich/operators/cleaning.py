@@ -227,3 +227,22 @@ SELECT itemnumber AS product_code, productdescription, productdescription2,
        branddescription AS brand, productcategory AS category_description, uom
 FROM product_export
 """
+
+_TRIM = r"regexp_replace({x}, '^[\s\x{{0B}}\x{{85}}\p{{Z}}]+|[\s\x{{0B}}\x{{85}}\p{{Z}}]+$', '', 'g')"
+
+TRIM_STRINGS_SQL = (
+    "SELECT " + ", ".join(
+        (_TRIM.format(x=c) + f" AS {c}") if c in ("source_filename", "product_code", "product_description",
+                                                 "category_description", "location") else c
+        for c in ["source_filename", "row_number", "product_code", "product_description",
+                  "category_description", "on_hand", "unit_cost", "location", "staged_at"])
+    + " FROM inventory")
+
+MERGE_DESCRIPTIONS_SQL = f"""
+SELECT itemnumber, productdescription, productdescription2,
+  CASE WHEN productdescription IS NULL AND (productdescription2 IS NULL
+            OR {_TRIM.format(x="productdescription2")} = '') THEN NULL
+       ELSE {_TRIM.format(x="concat_ws(' ', productdescription, CASE WHEN " + _TRIM.format(x="productdescription2") + " <> '' THEN productdescription2 END)")}
+  END AS product_description
+FROM product_export
+"""

@@ -321,3 +321,15 @@ l AS (SELECT primal, list(cut ORDER BY cut_ord, cut) AS cuts FROM t GROUP BY pri
 SELECT r.category_description, r.primal, coalesce(l.cuts, CAST([] AS VARCHAR[])) AS cuts
 FROM r LEFT JOIN l ON r.primal = l.primal
 """
+
+EXTRACT_SUBPRIMAL_SQL = f"""
+WITH t AS ({CUT_TAXONOMY_SQL}),
+terms AS (SELECT cut, cut_ord, unnest(list_prepend(cut, list_filter(synonyms, lambda s: s <> ''))) AS term
+          FROM t WHERE primal = 'Chuck')
+SELECT i.source_filename, i.row_number, i.product_description,
+  (SELECT lower(terms.cut) FROM terms
+   WHERE regexp_matches(i.product_description,
+         '(?i)(^|[^\\p{{L}}\\p{{N}}_])' || regexp_escape(terms.term) || '($|[^\\p{{L}}\\p{{N}}_])')
+   ORDER BY terms.cut_ord, terms.cut LIMIT 1) AS subprimal
+FROM inventory i
+"""

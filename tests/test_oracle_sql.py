@@ -15,6 +15,9 @@ from catalog_enrich.plans import jobs
 from catalog_enrich.sources import feeds
 
 CASES = {
+    "extract_subprimal": taxonomy.EXTRACT_SUBPRIMAL_SQL,
+    "trim_strings": cleaning.TRIM_STRINGS_SQL,
+    "merge_descriptions": cleaning.MERGE_DESCRIPTIONS_SQL,
     "cut_taxonomy": taxonomy.CUT_TAXONOMY_SQL,
     "grade_taxonomy": taxonomy.GRADE_TAXONOMY_SQL,
     "vocabulary_terms": taxonomy.VOCABULARY_TERMS_SQL,
@@ -47,7 +50,7 @@ CASES = {
 
 def _norm(v):
     if isinstance(v, float):
-        return round(v, 9)
+        return "NaN" if v != v else round(v, 9)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
