@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from catalog_enrich.sources import feeds
@@ -31,17 +32,23 @@ def ingest_directory(feed_files: DataFrame, feed_lines: DataFrame, sheet_rows: D
     rows to stage, nothing is written for the staged table.
     """
     spark = feed_files.sparkSession
-    staged = feeds.staged_rows(feed_files, feed_lines, sheet_rows)
-    rejects = feeds.ingest_rejects(feed_files, feed_lines, sheet_rows)
-    quarantine = feeds.scan_bad_lines(feed_files, feed_lines)
-    staged_path = f"{out_dir}/staged"
-    staged.write.mode("errorifexists").parquet(staged_path)
-    staged_back = spark.read.parquet(staged_path)
+    # Lines are parsed once: the staged rows and the quarantine both read this
+    # (spilling to disk if needed); rejects come from the written staged table.
+    parsed = feeds.parsed_lines(feed_files, feed_lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        staged = feeds.staged_rows(feed_files, feed_lines, sheet_rows, parsed)
+        staged_path = f"{out_dir}/staged"
+        staged.write.mode("errorifexists").parquet(staged_path)
+        staged_back = spark.read.parquet(staged_path)
+        feeds.scan_bad_lines(feed_files, feed_lines, parsed).write.mode("overwrite").parquet(
+            f"{out_dir}/quarantine")
+    finally:
+        parsed.unpersist()
+    rejects = feeds.rejects_from_staged(feed_files, staged_back, sheet_rows)
+    rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects")
     if staged_back.isEmpty():
-        _remove_own_folder(spark, staged_path)  # created just above by this run
+        _remove_own_folder(spark, staged_path)  # created above by this run
         staged_back = spark.createDataFrame([], staged.schema)
-    rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects")
-    quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     return IngestResult(staged_back, spark.read.parquet(f"{out_dir}/rejects"),
                         spark.read.parquet(f"{out_dir}/quarantine"))
 

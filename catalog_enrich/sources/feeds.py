@@ -155,13 +155,16 @@ def kept_text_rows(feed_files: DataFrame, feed_lines: DataFrame) -> DataFrame:
     return dense_positions(kept, "file_id", "line_no")
 
 
-def parsed_rows(feed_files: DataFrame, feed_lines: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+def parsed_rows(feed_files: DataFrame, feed_lines: DataFrame, sheet_rows: DataFrame,
+                parsed: DataFrame | None = None) -> DataFrame:
     """Every parsed data row of every supported file, with a dense 0-based ``row_number``.
 
     Text lines (kept ones) and workbook data rows are numbered together per
     file by physical position (``line_no``; the sheet row for workbooks).
+    ``parsed`` may pass in :func:`parsed_lines` already computed.
     """
-    text = parsed_lines(feed_files, feed_lines).filter(F.col("kept")).select(
+    parsed = parsed if parsed is not None else parsed_lines(feed_files, feed_lines)
+    text = parsed.filter(F.col("kept")).select(
         "file_id", "file_name", "line_no", "fields", "header", *LAYOUT_COLUMNS)
     sheets = xlsx_rows(feed_files, sheet_rows).select(
         "file_id", "file_name", "line_no", "fields", "header", *LAYOUT_COLUMNS)
@@ -187,9 +190,10 @@ def scan_encoding_fallback(feed_files: DataFrame, feed_lines: DataFrame) -> Data
     return decoded_lines(feed_files, feed_lines).select("file_id", "line_no", "encoding", "text")
 
 
-def scan_bad_lines(feed_files: DataFrame, feed_lines: DataFrame) -> DataFrame:
+def scan_bad_lines(feed_files: DataFrame, feed_lines: DataFrame,
+                   parsed: DataFrame | None = None) -> DataFrame:
     """Non-blank data lines with more fields than their file's header (the quarantine)."""
-    lines = parsed_lines(feed_files, feed_lines)
+    lines = parsed if parsed is not None else parsed_lines(feed_files, feed_lines)
     return (lines.filter((F.col("line_no") > 1) & ~F.col("blank")
                          & (F.col("field_count") > F.col("header_count")))
             .select("file_id", "line_no", "field_count", "header_count"))
@@ -305,9 +309,10 @@ STAGED_COLUMNS = ["source_filename", "row_number", "product_code", "product_desc
                   "category_description"]
 
 
-def staged_rows(feed_files: DataFrame, feed_lines: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+def staged_rows(feed_files: DataFrame, feed_lines: DataFrame, sheet_rows: DataFrame,
+                parsed: DataFrame | None = None) -> DataFrame:
     """Cleaned, categorized rows of every supported file with lineage and pass-through extras."""
-    bound = _bind(parsed_rows(feed_files, feed_lines, sheet_rows))
+    bound = _bind(parsed_rows(feed_files, feed_lines, sheet_rows, parsed))
     staged = bound.select(F.col("file_name").alias("source_filename"), "row_number",
                           *STANDARD_COLUMNS, "extras", "file_id", "line_no")
     return categorize(staged)
@@ -330,6 +335,26 @@ def ingest_rejects(feed_files: DataFrame, feed_lines: DataFrame, sheet_rows: Dat
     return j.select("file_id", "file_name", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+def rejects_from_staged(feed_files: DataFrame, staged: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+    """:func:`ingest_rejects` computed from already staged rows (no second parse of the lines).
+
+    A csv/tsv file is empty exactly when it staged no row; workbooks are told
+    apart by their first sheet's rows.
+    """
+    files = feed_files.filter(F.col("extension").isin(*MANIFEST_EXTENSIONS)).select(
+        "file_id", "file_name", "extension")
+    staged_n = staged.groupBy("file_id").agg(F.count(F.lit(1)).alias("_staged"))
+    sheet = first_sheet_rows(feed_files, sheet_rows).groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("_rows"), F.count_if(F.col("row_index") > 0).alias("_data"))
+    j = files.join(staged_n, "file_id", "left").join(sheet, "file_id", "left")
+    ext = F.col("extension")
+    reason = (F.when(ext == "xls", F.lit("unsupported"))
+              .when(ext.isin("csv", "tsv") & F.col("_staged").isNull(), F.lit("empty"))
+              .when((ext == "xlsx") & (F.coalesce(F.col("_rows"), F.lit(0)) == 0), F.lit("unreadable"))
+              .when((ext == "xlsx") & (F.coalesce(F.col("_data"), F.lit(0)) == 0), F.lit("empty")))
+    return j.select("file_id", "file_name", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
 def add_lineage(feed_files: DataFrame, feed_lines: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     """Parsed rows with their file name and dense 0-based position within the file."""
     return parsed_rows(feed_files, feed_lines, sheet_rows).select(

@@ -112,3 +112,12 @@ def test_manifest_and_newest(spark, sf001):
     best = max(csvs, key=lambda r: (r["modified_at"], [-ord(c) for c in r["path"]]))
     (got,) = rows(jobs.newest_file(spark, sf001))
     assert got["file_id"] == best["file_id"]
+
+
+def test_ingest_outputs_agree_with_direct_scans(spark, sf001):
+    from catalog_enrich.plans.ingest import ingest_directory
+    from catalog_enrich.session import new_run_dir
+    files, lines, sheets = (read_table(spark, sf001, t) for t in ("feed_files", "feed_lines", "sheet_rows"))
+    res = ingest_directory(files, lines, sheets, new_run_dir(spark, "ingest-test"))
+    assert sorted(map(tuple, res.rejects.collect())) == sorted(map(tuple, jobs.ingest_rejects(spark, sf001).collect()))
+    assert sorted(map(tuple, res.quarantine.collect())) == sorted(map(tuple, jobs.scan_bad_lines(spark, sf001).collect()))
