@@ -98,22 +98,31 @@ class Vocabulary:
 
     @classmethod
     def from_taxonomy(cls, taxonomy_rows: DataFrame) -> Vocabulary:
-        cut_rows = cut_taxonomy(taxonomy_rows).collect()
-        grade_rows = grade_taxonomy(taxonomy_rows).collect()
-        n_terms = sum(1 + len(r.synonyms) for r in cut_rows) + sum(
-            1 + len(r.synonyms) for r in grade_rows)
+        """Collect both vocabularies in one small job (the workbook has a fixed, small size)."""
+        cuts_df = cut_taxonomy(taxonomy_rows).select(
+            F.lit("cut").alias("kind"), "primal", "primal_ord", F.col("cut").alias("name"),
+            F.col("cut_ord").alias("ord"), "synonyms")
+        grades_df = grade_taxonomy(taxonomy_rows).select(
+            F.lit("grade").alias("kind"), F.lit(None).cast("string").alias("primal"),
+            F.lit(None).cast("int").alias("primal_ord"), F.col("grade").alias("name"),
+            F.col("grade_ord").alias("ord"), "synonyms")
+        collected = cuts_df.unionByName(grades_df).collect()
+        n_terms = sum(1 + len(r.synonyms) for r in collected)
         if n_terms > MAX_VOCABULARY_TERMS:
             raise ValueError(f"taxonomy has {n_terms} terms; limit is {MAX_VOCABULARY_TERMS}")
         primal_ord: dict[str, int] = {}
         cuts: dict[str, list[Cut]] = {}
-        for r in cut_rows:
+        grades: list[Grade] = []
+        for r in collected:
+            if r.kind == "grade":
+                grades.append(Grade(r.name, r.ord, tuple(r.synonyms)))
+                continue
             primal_ord[r.primal] = min(primal_ord.get(r.primal, r.primal_ord), r.primal_ord)
-            cuts.setdefault(r.primal, []).append(Cut(r.cut, r.cut_ord, tuple(r.synonyms)))
+            cuts.setdefault(r.primal, []).append(Cut(r.name, r.ord, tuple(r.synonyms)))
         for lst in cuts.values():
             lst.sort(key=lambda c: (c.ord, c.name))
         primals = sorted(primal_ord, key=lambda p: (primal_ord[p], p))
-        grades = sorted((Grade(r.grade, r.grade_ord, tuple(r.synonyms)) for r in grade_rows),
-                        key=lambda g: (g.ord, g.name))
+        grades.sort(key=lambda g: (g.ord, g.name))
         return cls(primals=primals, cuts=cuts, grades=grades)
 
     # ---- routing -----------------------------------------------------------
