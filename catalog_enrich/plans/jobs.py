@@ -45,59 +45,71 @@ def _lineage_desc(df: DataFrame) -> DataFrame:
 
 # ---- cleaning ----------------------------------------------------------------
 def trim_strings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged inventory with outer white space stripped from every text column."""
     return cleaning.trim_strings(_inv(spark, base_dir).select(*INVENTORY_COLUMNS))
 
 
 def categorize(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged rows with null categories filled from the description's keyword rules."""
     df = _inv(spark, base_dir).select("source_filename", "row_number", "product_description",
                                       "category_description")
     return rules.categorize(df)
 
 
 def clean_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged inventory trimmed, then with null categories filled from keywords."""
     return cleaning.clean_inventory(_inv(spark, base_dir).select(*INVENTORY_COLUMNS))
 
 
 def rename_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Product export with its columns renamed to the standard names (absent ones ignored)."""
     mapping = {"itemnumber": "product_code", "branddescription": "brand",
                "productcategory": "category_description", "listprice": "price"}
     return cleaning.rename_columns(read_table(spark, base_dir, "product_export"), mapping)
 
 
 def merge_descriptions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Product export with its two description halves merged into one text."""
     df = cleaning.merge_descriptions(read_table(spark, base_dir, "product_export"))
     return df.select("itemnumber", "productdescription", "productdescription2", "product_description")
 
 
 def transform_product_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Product export shaped like inventory rows (code, description, category, brand)."""
     return cleaning.transform_product_export(read_table(spark, base_dir, "product_export"))
 
 
 def filter_category_exact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged rows of the beef chuck category, compared ignoring case."""
     return cleaning.filter_category_exact(_inv(spark, base_dir), DEFAULT_CATEGORY).select(
         *INVENTORY_COLUMNS[:5])
 
 
 def filter_category_contains(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged rows whose category contains 'beef chuck', ignoring case."""
     return cleaning.filter_category_contains(_inv(spark, base_dir), DEFAULT_CATEGORY).select(
         *INVENTORY_COLUMNS[:5])
 
 
 def project_output(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged rows in the fixed 12-column output layout."""
     return cleaning.project_output(_inv(spark, base_dir))
 
 
 def union_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged rows of several requested categories, once per matching request."""
     df = _inv(spark, base_dir).select("source_filename", "row_number", "category_description")
     return cleaning.union_categories(df, ["Beef Chuck", "Chuck", "Beef Loin"])
 
 
 def dedupe_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per (code, description, category), keeping the lowest row key."""
     return cleaning.dedupe_records(_inv(spark, base_dir))
 
 
 # ---- rules ------------------------------------------------------------------
 def extract_subprimal(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The chuck cut named in each staged description (workbook vocabulary, whole words)."""
     vocab = _vocab(spark, base_dir)
     d = F.col("product_description")
     return _lineage_desc(_inv(spark, base_dir)).withColumn(
@@ -105,47 +117,57 @@ def extract_subprimal(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def extract_grade(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The grade word found in each staged description."""
     return _lineage_desc(_inv(spark, base_dir)).withColumn(
         "grade", rules.grade_rule_expr(F.col("product_description")))
 
 
 def extract_size(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The pack size and unit found in each staged description."""
     size, uom = rules.size_rule_exprs(F.col("product_description"))
     return _lineage_desc(_inv(spark, base_dir)).withColumns({"size": size, "size_uom": uom})
 
 
 def extract_bone_in(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each staged description says bone-in."""
     return _lineage_desc(_inv(spark, base_dir)).withColumn(
         "bone_in", rules.bone_in_expr(F.col("product_description")))
 
 
 def extract_brand(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The brand phrase found in each staged description."""
     return _lineage_desc(_inv(spark, base_dir)).withColumn(
         "brand", rules.brand_rule_expr(F.col("product_description")))
 
 
 # ---- taxonomy ---------------------------------------------------------------
 def cut_taxonomy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ordered cut vocabulary of every beef primal in the workbook."""
     return taxonomy.cut_taxonomy(read_table(spark, base_dir, "taxonomy_rows"))
 
 
 def grade_taxonomy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ordered grade vocabulary of the workbook."""
     return taxonomy.grade_taxonomy(read_table(spark, base_dir, "taxonomy_rows"))
 
 
 def vocabulary_terms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct names and synonyms per primal and for grades."""
     return taxonomy.vocabulary_terms(read_table(spark, base_dir, "taxonomy_rows"))
 
 
 def route_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The primal each distinct category text routes to."""
     return taxonomy.route_category(_inv(spark, base_dir), _vocab(spark, base_dir))
 
 
 def infer_primal(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The primal guessed from each distinct description."""
     return taxonomy.infer_primal(_inv(spark, base_dir), _vocab(spark, base_dir))
 
 
 def taxonomy_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each category with its routed primal and that primal's ordered cuts."""
     return taxonomy.taxonomy_lookup(_inv(spark, base_dir), _vocab(spark, base_dir))
 
 
@@ -155,24 +177,29 @@ def _ok_reply_values(spark: SparkSession, base_dir: str, column: str) -> DataFra
 
 
 def canonical_subprimal(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cut names found in parsed replies, checked against the chuck cuts."""
     return taxonomy.canonical_subprimal(_ok_reply_values(spark, base_dir, "subprimal"),
                                         _vocab(spark, base_dir), "Chuck")
 
 
 def canonical_grade(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Grades found in parsed replies, mapped to canonical grade names."""
     return taxonomy.canonical_grade(_ok_reply_values(spark, base_dir, "grade"), _vocab(spark, base_dir))
 
 
 # ---- replies and cache ------------------------------------------------------
 def parse_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each logged model reply parsed into a status and typed attributes."""
     return reply_fn.parse_responses(_replies(spark, base_dir))
 
 
 def check_response_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each reply's object is non-empty and has every reply key."""
     return reply_fn.check_response_fields(_replies(spark, base_dir))
 
 
 def request_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The SHA-256 request key of every distinct (category, description) pair."""
     pairs = (_inv(spark, base_dir)
              .where(F.col("category_description").isNotNull() & F.col("product_description").isNotNull())
              .select("category_description", "product_description").distinct())
@@ -181,24 +208,29 @@ def request_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cache_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The reply cache: newest usable reply per request key."""
     return cache_ops.cache_merge(_replies(spark, base_dir))
 
 
 def retry_until_parsed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per request key, the retry loop replayed over its logged attempts."""
     return cache_ops.retry_until_parsed(_replies(spark, base_dir))
 
 
 def cache_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For the beef chuck run, which descriptions have a cached reply."""
     cache = cache_ops.cache_merge(_replies(spark, base_dir))
     return cache_ops.cache_lookup(_inv(spark, base_dir), cache)
 
 
 def cache_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cache figures of the beef chuck run: rows, requests, hits and reuse rates."""
     cache = cache_ops.cache_merge(_replies(spark, base_dir))
     return cache_ops.cache_stats(_inv(spark, base_dir), cache)
 
 
 def backfill_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reply grades and sizes filled from the description where the model left them empty."""
     replies = _replies(spark, base_dir).dropDuplicates(["reply_id"])
     parsed = reply_fn.with_parsed_reply(replies).where(F.col("status").isin("ok", "empty"))
     filled = extraction.backfill_columns(F.col("description"), F.col("raw_grade"), F.col("grade"),
@@ -208,6 +240,7 @@ def backfill_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def score_confidence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parsed chuck replies validated against the vocabulary and scored."""
     from catalog_enrich.operators.scoring import score_columns
     vocab = _vocab(spark, base_dir)
     replies = _replies(spark, base_dir).where(F.col("context").isin("Beef Chuck", "Chuck"))
@@ -222,11 +255,13 @@ def score_confidence(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---- extraction ---------------------------------------------------------------
 def extract_hybrid(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every staged row scored from its cached reply, else from the text rules."""
     return extraction.extract_hybrid(_inv(spark, base_dir), _replies(spark, base_dir),
                                      _vocab(spark, base_dir), DEFAULT_CATEGORY)
 
 
 def quality_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every scored row marked clean or flagged."""
     hy = extraction.extract_hybrid(_inv(spark, base_dir), _replies(spark, base_dir),
                                    _vocab(spark, base_dir), DEFAULT_CATEGORY)
     return cleaning.quality_split(hy).select("source_filename", "row_number", "confidence",
@@ -244,16 +279,19 @@ def process_category_batch(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def extract_dynamic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every staged row routed to a primal with its parsed, backfilled reply envelope."""
     return extraction.extract_dynamic(_inv(spark, base_dir), _replies(spark, base_dir),
                                       _vocab(spark, base_dir))
 
 
 def extract_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-primal extraction for every beef primal category, scored, with lineage."""
     return extraction.extract_categories(_inv(spark, base_dir), _replies(spark, base_dir),
                                          _vocab(spark, base_dir))
 
 
 def review_reasons(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every check each flagged row failed."""
     rows = extraction.hybrid_scored(
         _inv(spark, base_dir).select("source_filename", "row_number", "product_description",
                                      F.lit(DEFAULT_CATEGORY).alias("context")),
@@ -276,6 +314,7 @@ def _run_rows(spark: SparkSession, base_dir: str, categories: list[str] | None =
 
 
 def run_category_extraction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A full beef chuck run: outputs written, rows read back from them."""
     out = new_run_dir(spark, "category-run")
     res = run_plan.run_category_extraction(
         _inv(spark, base_dir), _replies(spark, base_dir), read_table(spark, base_dir, "taxonomy_rows"),
@@ -312,14 +351,17 @@ def resume_extraction_run(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_review_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean and flagged CSVs per category for a run; rows per written set."""
     return writers.write_review_csv(_run_rows(spark, base_dir), new_run_dir(spark, "review-csv"))
 
 
 def write_category_parquet(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed Parquet per category for a run; rows per category."""
     return writers.write_category_parquet(_run_rows(spark, base_dir), new_run_dir(spark, "scored"))
 
 
 def write_run_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The JSON run log of a beef chuck run."""
     out = new_run_dir(spark, "category-run")
     res = run_plan.run_category_extraction(
         _inv(spark, base_dir), _replies(spark, base_dir), read_table(spark, base_dir, "taxonomy_rows"),
@@ -329,6 +371,7 @@ def write_run_log(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def audit_outputs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expected against written rows per output set of a run."""
     out = new_run_dir(spark, "category-run")
     res = run_plan.run_category_extraction(
         _inv(spark, base_dir), _replies(spark, base_dir), read_table(spark, base_dir, "taxonomy_rows"),
@@ -337,95 +380,117 @@ def audit_outputs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def parquet_stage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The staged inventory written as Parquet and read back."""
     return writers.stage_parquet(_inv(spark, base_dir).select(*INVENTORY_COLUMNS),
                                  new_run_dir(spark, "staged"))
 
 
 def summary_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Overall figures of a beef chuck run."""
     return reports.summary_stats(_run_rows(spark, base_dir))
 
 
 def attribute_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per category and attribute, value counts and shares of a run."""
     return reports.attribute_breakdown(_run_rows(spark, base_dir, REPORT_CATEGORIES))
 
 
 def run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per category and overall counts, rates and means of a run."""
     return reports.run_summary(_run_rows(spark, base_dir, REPORT_CATEGORIES))
 
 
 def top_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Most frequent brands, cuts and grades per category of a run."""
     return reports.top_values(_run_rows(spark, base_dir, REPORT_CATEGORIES))
 
 
 def low_confidence_samples(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per category, low-confidence rows counted and the first three shown."""
     return reports.low_confidence_samples(_run_rows(spark, base_dir, REPORT_CATEGORIES))
 
 
 def product_family(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each run row labelled with its product family."""
     return reports.product_family(_run_rows(spark, base_dir))
 
 
 def family_supplier_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per product family, the supplier files and rows carrying it."""
     return reports.family_supplier_overlap(reports.product_family(_run_rows(spark, base_dir)))
 
 
 def supplier_file_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per supplier file: rows, codes, missing categories, flagged rows, confidence."""
     return reports.supplier_file_summary(_inv(spark, base_dir), _run_rows(spark, base_dir))
 
 
 def estimate_cost(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows, tokens and cost a beef chuck run would send to the model."""
     sel = cleaning.union_categories(_inv(spark, base_dir).select("category_description"),
                                     [DEFAULT_CATEGORY])
     return reports.estimate_cost(sel)
 
 
 def category_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct categories of the staged inventory with row counts."""
     return reports.category_counts(_inv(spark, base_dir))
 
 
 def exact_match_flag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each staged row's description is shared with another row."""
     return reports.exact_match_flag(_inv(spark, base_dir))
 
 
 def first_n_per_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first ten staged rows of each category."""
     return reports.first_n_per_category(_inv(spark, base_dir))
 
 
 def estimate_model_calls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct requests and cost per category."""
     return reports.estimate_model_calls(_inv(spark, base_dir))
 
 
 def approx_top_descriptions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Descriptions held by at least 1% of staged rows, with counts."""
     return reports.heavy_hitter_descriptions(_inv(spark, base_dir))
 
 
 # ---- data quality -----------------------------------------------------------------
 def zscore_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged rows with stock figures over three deviations from the mean."""
     return quality.zscore_outliers(_inv(spark, base_dir), ["on_hand", "unit_cost"])
 
 
 def rare_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged rows holding a rare category or location value."""
     return quality.rare_values(_inv(spark, base_dir), ["category_description", "location"])
 
 
 def rule_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged rows failing each consistency rule."""
     return quality.rule_violations(_inv(spark, base_dir))
 
 
 def schema_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expected columns and value types of the staged inventory, checked."""
     return quality.schema_check(_inv(spark, base_dir))
 
 
 def data_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All data-quality findings of the staged inventory in one table."""
     return quality.data_quality_report(_inv(spark, base_dir))
 
 
 # ---- prompts ----------------------------------------------------------------------
 def build_prompts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One model request message per distinct beef chuck description."""
     return prompts.build_prompts(_inv(spark, base_dir), _vocab(spark, base_dir), DEFAULT_CATEGORY, "Chuck")
 
 
 def build_fewshot_prompts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per primal, the cut list, sorted terms, example cuts and system message."""
     return prompts.build_fewshot_prompts(read_table(spark, base_dir, "taxonomy_rows"))
 
 
@@ -436,55 +501,67 @@ def _landing(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame,
 
 
 def file_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Supported landing files with name, size, time and hash."""
     return feeds.file_manifest(read_table(spark, base_dir, "feed_files"))
 
 
 def newest_file(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The most recently modified CSV landing file."""
     return feeds.newest_file(read_table(spark, base_dir, "feed_files"), "*.csv")
 
 
 def scan_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Header-bound cells of the UTF-8 CSV landing files."""
     files, lines, _ = _landing(spark, base_dir)
     return feeds.scan_text(files, lines, "csv")
 
 
 def scan_tsv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Header-bound cells of the UTF-8 TSV landing files."""
     files, lines, _ = _landing(spark, base_dir)
     return feeds.scan_text(files, lines, "tsv")
 
 
 def scan_encoding_fallback(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every text-file line decoded as UTF-8, or Latin-1 for files that are not UTF-8."""
     files, lines, _ = _landing(spark, base_dir)
     return feeds.scan_encoding_fallback(files, lines)
 
 
 def scan_bad_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Data lines with more fields than their header (the quarantine)."""
     files, lines, _ = _landing(spark, base_dir)
     return feeds.scan_bad_lines(files, lines)
 
 
 def scan_xlsx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Header-bound cells of the first sheet of every workbook."""
     files, _, sheets = _landing(spark, base_dir)
     return feeds.scan_xlsx(files, sheets)
 
 
 def normalize_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each file's header names mapped to the standard column names."""
     return feeds.normalize_columns(*_landing(spark, base_dir))
 
 
 def ensure_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per file, the standard columns its header lacks."""
     return feeds.ensure_columns(*_landing(spark, base_dir))
 
 
 def add_lineage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every parsed landing row with its file name and dense position."""
     return feeds.add_lineage(*_landing(spark, base_dir))
 
 
 def ingest_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landing files ingestion skips, with the reason."""
     return feeds.ingest_rejects(*_landing(spark, base_dir))
 
 
 def ingest_directory(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The landing folder ingested into a staged table (written, then read back)."""
     res = ingest_plan.ingest_directory(*_landing(spark, base_dir), new_run_dir(spark, "ingest"))
     return res.staged.select(*feeds.STAGED_COLUMNS)
 
@@ -513,8 +590,10 @@ def model_infer(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---- monitoring -------------------------------------------------------------------
 def reply_rule_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often cached replies agree with the text rules."""
     return extraction.reply_rule_agreement(_replies(spark, base_dir), _vocab(spark, base_dir))
 
 
 def code_description_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Product codes carrying more than one description."""
     return reports.code_description_conflicts(_inv(spark, base_dir))
