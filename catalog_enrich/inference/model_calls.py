@@ -75,15 +75,28 @@ def model_infer(requests: DataFrame, client_factory: Callable[[], object],
 
 
 def _ship_by_value(*objs: object) -> None:
-    """Serialize this package's callables by value, so executors need not have it installed."""
+    """Serialize the callables' own modules by value, so executors need not have them installed.
+
+    Only application modules are shipped this way (this package, or a module
+    outside the interpreter's installed libraries); installed libraries are
+    referenced by name as usual.
+    """
+    import os
     import sys
 
     from pyspark import cloudpickle
 
+    installed = {os.path.realpath(p) for p in (sys.base_prefix, sys.prefix)}
     for obj in (model_infer, *objs):
-        module = getattr(obj, "__module__", None) or ""
-        if module.split(".")[0] == __name__.split(".")[0] and module in sys.modules:
-            cloudpickle.register_pickle_by_value(sys.modules[module])
+        name = getattr(obj, "__module__", None) or ""
+        module = sys.modules.get(name)
+        if module is None or name in ("__main__", "builtins"):
+            continue
+        path = os.path.realpath(getattr(module, "__file__", "") or "")
+        ours = name.split(".")[0] == __name__.split(".")[0]
+        if ours or (path and "site-packages" not in path
+                    and not any(path.startswith(p) for p in installed)):
+            cloudpickle.register_pickle_by_value(module)
 
 
 def usable_reply_check(text: str | None) -> bool:
