@@ -77,9 +77,18 @@ def default_rules() -> dict[str, Callable[[DataFrame], Column]]:
     }
 
 
-def rule_violations(df: DataFrame, rules: dict[str, Callable[[DataFrame], Column]] | None = None
-                    ) -> DataFrame:
-    """One row per row and failed rule; a rule that cannot be built or analysed gives ``<name>_error``."""
+#: The column each default rule checks, whose value a finding reports.
+RULE_COLUMNS = {"description_present": "product_description", "code_digits": "product_code",
+                "on_hand_nonneg": "on_hand", "cost_positive": "unit_cost"}
+
+
+def rule_violations(df: DataFrame, rules: dict[str, Callable[[DataFrame], Column]] | None = None,
+                    with_values: bool = False) -> DataFrame:
+    """One row per row and failed rule; a rule that cannot be built or analysed gives ``<name>_error``.
+
+    With ``with_values`` a ``value`` column holds the checked column's value as
+    text (for rules named in :data:`RULE_COLUMNS`).
+    """
     spark = df.sparkSession
     rules = rules if rules is not None else default_rules()
     failed, errors = [], []
@@ -87,18 +96,23 @@ def rule_violations(df: DataFrame, rules: dict[str, Callable[[DataFrame], Column
         try:
             cond = build(df)
             df.select(cond).schema  # analyse now so a broken rule is reported, not raised later
-            failed.append(F.when(~F.coalesce(cond, F.lit(False)), F.lit(name)))
+            col = RULE_COLUMNS.get(name)
+            value = (F.col(col).cast("string") if col in df.columns else F.lit(None).cast("string"))
+            failed.append(F.when(~F.coalesce(cond, F.lit(False)),
+                                 F.struct(F.lit(name).alias("rule"), value.alias("value"))))
         except Exception:
             errors.append(name + "_error")
+    ddl = "rule string, source_filename string, row_number bigint" + (", value string" if with_values else "")
     parts = []
     if failed:
-        parts.append(df.select(*LINEAGE, F.explode(F.array_compact(F.array(*failed))).alias("rule"))
-                     .select("rule", *LINEAGE))
+        hits = df.select(*LINEAGE, F.explode(F.array_compact(F.array(*failed))).alias("_f"))
+        cols = ["_f.rule", *LINEAGE] + (["_f.value"] if with_values else [])
+        parts.append(hits.select(*cols))
     if errors:
-        parts.append(spark.createDataFrame([(e, None, None) for e in errors],
-                                           "rule string, source_filename string, row_number bigint"))
+        parts.append(spark.createDataFrame([(e, None, None) + ((None,) if with_values else ())
+                                            for e in errors], ddl))
     if not parts:
-        return spark.createDataFrame([], "rule string, source_filename string, row_number bigint")
+        return spark.createDataFrame([], ddl)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -152,9 +166,9 @@ def data_quality_report(df: DataFrame) -> DataFrame:
     rare = rare_values(df, ["category_description", "location"]).select(
         F.lit("rare").alias("check"), F.col("column_name").alias("subject"), *LINEAGE,
         F.col("value").alias("detail"))
-    rules = rule_violations(df).select(
+    rules = rule_violations(df, with_values=True).select(
         F.lit("rule").alias("check"), F.col("rule").alias("subject"), *LINEAGE,
-        F.lit(None).cast("string").alias("detail"))
+        F.col("value").alias("detail"))
     return schema.unionByName(outliers).unionByName(rare).unionByName(rules)
 
 
