@@ -10,6 +10,7 @@ unless the caller supplies one.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,13 +45,18 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     It is read from ``spark.checkpoint.dir`` (or the SparkContext checkpoint
-    directory).  The caller must configure it; jobs never invent a local one.
+    directory).  On a cluster it must be configured.  Only a local-mode session
+    without one (a developer machine, a test) gets a fresh temporary folder.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    value = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        value = tempfile.mkdtemp(prefix="catalog-enrich-")
+        spark.conf.set("spark.checkpoint.dir", value)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(value.rstrip("/") + "/checkpoints")
     return value.rstrip("/")
 
 

@@ -37,7 +37,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def upsert_batch(batch: DataFrame, cache_path: str, buckets: int = CACHE_BUCKETS) -> None:
     """Merge one batch of logged replies into the bucketed cache table."""
+    from catalog_enrich.session import shared_dir
     spark = batch.sparkSession
+    shared_dir(spark)  # makes sure reliable checkpoints have their folder
     parsed = with_parsed_reply(batch.select(*CACHE_COLUMNS))
     new = (parsed.filter(is_usable(F.col("status"), F.col("response")))
            .select(*CACHE_COLUMNS).withColumn("bucket", key_bucket(buckets))).persist()
