@@ -119,3 +119,20 @@ def test_latin1_file_is_decoded_whole(spark):
                                    (1, 3, b"Plain\t2")], "file_id bigint, line_no bigint, line_bytes binary")
     got = {r["line_no"]: (r["encoding"], r["text"]) for r in rows(feeds.scan_encoding_fallback(files, lines))}
     assert got[2] == ("latin-1", "Boné In\t1") and got[3][0] == "latin-1"
+
+
+def test_category_filters(spark):
+    from catalog_enrich.operators.cleaning import filter_category_contains, filter_category_exact
+    df = spark.createDataFrame([(c,) for c in ["Beef Chuck", "Frozen Beef Chuck", "Beef Chucks", "Beef  Chuck",
+                                               "beef chuck-eye", "Beef Chuck ", None, "Beef.Chuck"]],
+                               "category_description string")
+
+    def cats(d):
+        return sorted(r.category_description for r in d.collect())
+
+    assert cats(filter_category_exact(df)) == ["Beef Chuck"]
+    assert cats(filter_category_contains(df)) == sorted(
+        ["Beef Chuck", "Frozen Beef Chuck", "Beef Chucks", "beef chuck-eye", "Beef Chuck "])
+    assert cats(filter_category_contains(df, whole_word=True)) == sorted(
+        ["Beef Chuck", "Frozen Beef Chuck", "beef chuck-eye", "Beef Chuck "])
+    assert cats(filter_category_contains(df, "f.c")) == []
