@@ -135,4 +135,5 @@ def test_category_filters(spark):
         ["Beef Chuck", "Frozen Beef Chuck", "Beef Chucks", "beef chuck-eye", "Beef Chuck "])
     assert cats(filter_category_contains(df, whole_word=True)) == sorted(
         ["Beef Chuck", "Frozen Beef Chuck", "beef chuck-eye", "Beef Chuck "])
-    assert cats(filter_category_contains(df, "f.c")) == []
+    # '.' is literal text, not a wildcard: only the category holding "f.c" itself matches.
+    assert cats(filter_category_contains(df, "f.c")) == ["Beef.Chuck"]
