@@ -75,8 +75,9 @@ def merge_descriptions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def transform_product_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Product export shaped like inventory rows (code, description, category, brand)."""
-    return cleaning.transform_product_export(read_table(spark, base_dir, "product_export"))
+    """Product export shaped like inventory rows, written as Parquet and CSV and read back."""
+    shaped = cleaning.transform_product_export(read_table(spark, base_dir, "product_export"))
+    return writers.write_parquet_and_csv(shaped, new_run_dir(spark, "product-export"))
 
 
 def filter_category_exact(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -208,8 +209,10 @@ def request_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cache_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The reply cache: newest usable reply per request key."""
-    return cache_ops.cache_merge(_replies(spark, base_dir))
+    """The reply cache (newest usable reply per request key), published as a new cache snapshot."""
+    from catalog_enrich.operators.cache_store import write_cache_snapshot
+    cache = cache_ops.cache_merge(_replies(spark, base_dir))
+    return write_cache_snapshot(cache, new_run_dir(spark, "reply-cache"))
 
 
 def retry_until_parsed(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -109,3 +109,18 @@ def write_run_log(summary: DataFrame, output_files: list[str], path: str) -> Dat
     log.coalesce(1).write.mode("overwrite").json(path)
     return spark.read.schema(log.schema).json(path)
 
+
+
+def write_parquet_and_csv(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet (``path/parquet``) and CSV with header (``path/csv``); return the Parquet."""
+    spark = df.sparkSession
+    df.write.mode("overwrite").parquet(f"{path}/parquet")
+    back = spark.read.parquet(f"{path}/parquet")
+    back.write.mode("overwrite").option("header", True).csv(f"{path}/csv")
+    return back
+
+
+def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read headed CSV files with every column as a string (codes keep their leading zeros)."""
+    return (spark.read.option("header", True).option("inferSchema", False)
+            .option("escape", '"').option("multiLine", False).csv(path))
