@@ -238,11 +238,14 @@ TRIM_STRINGS_SQL = (
                   "category_description", "on_hand", "unit_cost", "location", "staged_at"])
     + " FROM inventory")
 
+_SECOND_PART = ("CASE WHEN " + _TRIM.format(x="productdescription2")
+                + " <> '' THEN productdescription2 END")
+
 MERGE_DESCRIPTIONS_SQL = f"""
 SELECT itemnumber, productdescription, productdescription2,
   CASE WHEN productdescription IS NULL AND (productdescription2 IS NULL
             OR {_TRIM.format(x="productdescription2")} = '') THEN NULL
-       ELSE {_TRIM.format(x="concat_ws(' ', productdescription, CASE WHEN " + _TRIM.format(x="productdescription2") + " <> '' THEN productdescription2 END)")}
+       ELSE {_TRIM.format(x="concat_ws(' ', productdescription, " + _SECOND_PART + ")")}
   END AS product_description
 FROM product_export
 """

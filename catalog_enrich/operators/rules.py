@@ -101,20 +101,6 @@ def brand_rule_expr(description: Column) -> Column:
     return expr
 
 
-def rule_attributes(df: DataFrame, vocab, primal: Column | str, description: str = "product_description") -> DataFrame:
-    """Add ``rule_subprimal, rule_grade, rule_size, rule_size_uom, rule_brand, bone_in``."""
-    d = F.col(description)
-    size, uom = size_rule_exprs(d)
-    return df.withColumns({
-        "rule_subprimal": vocab.subprimal_rule_expr(d, primal),
-        "rule_grade": grade_rule_expr(d),
-        "rule_size": size,
-        "rule_size_uom": uom,
-        "rule_brand": brand_rule_expr(d),
-        "bone_in": bone_in_expr(d),
-    })
-
-
 # Reference SQL (DuckDB dialect; RE2 has no lookaround, so a word boundary is
 # spelled as a start/end-or-non-word-character group).  The test suite compares
 # the rule jobs with it.
@@ -153,16 +139,20 @@ _SIZE_SQL = r"(?i)([0-9]+(?:\.[0-9]+)?)" + _WS + r"*(?:(#)|(oz|lb|kg|g)(?:$|" +
 EXTRACT_SIZE_SQL = f"""
 SELECT source_filename, row_number, product_description,
        CASE WHEN regexp_matches(product_description, {_sql_literal(_SIZE_SQL)})
-            THEN CAST(regexp_extract(product_description, {_sql_literal(_SIZE_SQL)}, 1) AS DOUBLE) END AS size,
+            THEN CAST(regexp_extract(product_description, {_sql_literal(_SIZE_SQL)}, 1) AS DOUBLE)
+       END AS size,
        CASE WHEN regexp_matches(product_description, {_sql_literal(_SIZE_SQL)})
-            THEN lower(coalesce(nullif(regexp_extract(product_description, {_sql_literal(_SIZE_SQL)}, 2), ''),
-                                regexp_extract(product_description, {_sql_literal(_SIZE_SQL)}, 3))) END AS size_uom
+            THEN lower(coalesce(
+                   nullif(regexp_extract(product_description, {_sql_literal(_SIZE_SQL)}, 2), ''),
+                   regexp_extract(product_description, {_sql_literal(_SIZE_SQL)}, 3)))
+       END AS size_uom
 FROM inventory
 """
 
+_BONE_SQL = _sql_literal("(^|" + _NW + r")bone(?s:.)?in($|" + _NW + ")")
+
 EXTRACT_BONE_IN_SQL = f"""
 SELECT source_filename, row_number, product_description,
-       coalesce(regexp_matches(lower(product_description), {_sql_literal("(^|" + _NW + r")bone(?s:.)?in($|" + _NW + ")")}),
-                false) AS bone_in
+       coalesce(regexp_matches(lower(product_description), {_BONE_SQL}), false) AS bone_in
 FROM inventory
 """

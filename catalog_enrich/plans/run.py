@@ -113,8 +113,10 @@ def send_uncached_requests(rows: DataFrame, replies: DataFrame, vocab: Vocabular
     earlier = _read_outcomes(spark, outcomes_dir)
     known = replies.select(*CACHE_LOG_COLUMNS)
     if earlier is not None:
-        known = known.unionByName(_outcomes_as_replies(earlier, model, prompt_version).select(*CACHE_LOG_COLUMNS))
-    cached = (cache_merge(known).filter((F.col("model") == model) & (F.col("prompt_version") == prompt_version))
+        earlier_replies = _outcomes_as_replies(earlier, model, prompt_version)
+        known = known.unionByName(earlier_replies.select(*CACHE_LOG_COLUMNS))
+    cached = (cache_merge(known)
+              .filter((F.col("model") == model) & (F.col("prompt_version") == prompt_version))
               .select("context", "description"))
     requests = (rows.where(F.col("product_description").isNotNull())
                 .select("context", F.col("product_description").alias("description")).distinct()
@@ -123,7 +125,8 @@ def send_uncached_requests(rows: DataFrame, replies: DataFrame, vocab: Vocabular
     before = None
     after = "\n"
     for c in contexts:
-        b, after = prompt_frame(c, vocab.cut_names(vocab.route_value(c) or ""), [g.name for g in vocab.grades])
+        cuts = vocab.cut_names(vocab.route_value(c) or "")
+        b, after = prompt_frame(c, cuts, [g.name for g in vocab.grades])
         before = F.when(F.col("context") == c, F.lit(b)) if before is None else before.when(
             F.col("context") == c, F.lit(b))
     prompt = F.concat(before if before is not None else F.lit(""), F.col("description"), F.lit(after))
@@ -166,7 +169,8 @@ def run_category_extraction(inventory: DataFrame, replies: DataFrame, taxonomy_r
     sent = None
     if client_factory is not None:
         base = inventory.select("product_description", "category_description")
-        selected = union_categories(base, categories or ["Beef Chuck"]).withColumnRenamed("requested", "context")
+        selected = union_categories(base, categories or ["Beef Chuck"]).withColumnRenamed(
+            "requested", "context")
         new_usable, sent = send_uncached_requests(
             selected, replies, vocab, out_dir, client_factory, model, prompt_version,
             prepare_requests, requests_per_minute, backoff=backoff)

@@ -19,7 +19,6 @@ from catalog_enrich.operators.cleaning import HEADER_ALIASES, STANDARD_COLUMNS,
 from catalog_enrich.operators.rules import categorize
 
 TEXT_SEPARATORS = {"csv": ",", "tsv": "\t"}
-SUPPORTED_EXTENSIONS = ["csv", "tsv", "xlsx"]
 MANIFEST_EXTENSIONS = ["xlsx", "xls", "csv", "tsv"]
 #: Lines per numbering bucket when computing dense row positions (bounds the
 #: rows any single window partition sorts, whatever the file size).
@@ -280,7 +279,8 @@ def with_layout(headers: DataFrame) -> DataFrame:
     pos = _standard_positions(F.col("header"))
     aliases = [a for t in STANDARD_COLUMNS for a in HEADER_ALIASES[t]]
     entries = F.transform(F.col("header"), lambda h, i: F.struct(
-        F.coalesce(F.nullif(trim_ws(h), F.lit("")), F.concat(F.lit("Unnamed: "), i.cast("string"))).alias("key"),
+        F.coalesce(F.nullif(trim_ws(h), F.lit("")),
+                   F.concat(F.lit("Unnamed: "), i.cast("string"))).alias("key"),
         (i + 1).cast("int").alias("pos")))
     keys = F.transform(entries, lambda e: e["key"])
 

@@ -107,7 +107,8 @@ def workbook_rows(content: bytes) -> list[tuple[str, int, int, list[str | None]]
                     v = c.find("m:v", ns)
                     if kind == "inlineStr":
                         node = c.find("m:is", ns)
-                        text = "".join(t.text or "" for t in node.iter(f"{{{ns['m']}}}t")) if node is not None else None
+                        text = None if node is None else "".join(
+                            t.text or "" for t in node.iter(f"{{{ns['m']}}}t"))
                     elif v is None or v.text is None:
                         text = None
                     elif kind == "s":
@@ -138,21 +139,26 @@ def parse_workbooks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def read_landing_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``(feed_files, feed_lines, sheet_rows)`` for the files directly inside ``folder``."""
-    from pyspark import cloudpickle
     import sys
+
+    from pyspark import cloudpickle
+
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
     listing = _list_folder(spark, folder)
     files = spark.createDataFrame(
-        [(p, n, s, m) for p, n, s, m in listing], "path string, file_name string, size_bytes bigint, mtime long")
-    ext = F.when(F.instr("file_name", ".") > 0, F.regexp_extract("file_name", r"\.([^.]*)$", 1)).otherwise(F.lit(""))
+        listing, "path string, file_name string, size_bytes bigint, mtime long")
+    ext = F.when(F.instr("file_name", ".") > 0,
+                 F.regexp_extract("file_name", r"\.([^.]*)$", 1)).otherwise(F.lit(""))
     content = (spark.read.format("binaryFile").load(folder)
                .select(F.col("path"), "content"))
-    with_md5 = files.join(content, "path", "left")
-    feed_files = with_md5.select(
+    # Hash where the bytes are read; only (path, md5) meets the listing.
+    hashes = content.select("path", F.md5("content").alias("md5"))
+    empty_md5 = F.md5(F.lit(b"").cast("binary"))
+    feed_files = files.join(hashes, "path", "left").select(
         _file_id(F.col("path")).alias("file_id"), "path", "file_name", ext.alias("extension"),
         "size_bytes", F.timestamp_millis("mtime").alias("modified_at"),
-        F.coalesce(F.md5("content"), F.md5(F.lit(b"").cast("binary"))).alias("md5"))
+        F.coalesce(F.col("md5"), empty_md5).alias("md5"))
     text = (content.where(F.regexp_extract("path", r"\.([^./]*)$", 1).isin(*TEXT_EXTENSIONS))
             .select(_file_id(F.col("path")).alias("file_id"), "content"))
     feed_lines = text.mapInPandas(split_lines, LINES_DDL)

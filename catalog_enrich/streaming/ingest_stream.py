@@ -88,7 +88,8 @@ def start_folder_ingest_stream(spark, folder: str, out_dir: str, checkpoint_dir:
                                    F.col("modificationTime").alias("modified_at"), "content")
             files = with_id.select("file_id", "path", "file_name", "extension", "size_bytes",
                                    "modified_at", F.md5("content").alias("md5"))
-            text = with_id.where(F.col("extension").isin(*landing.TEXT_EXTENSIONS)).select("file_id", "content")
+            text = (with_id.where(F.col("extension").isin(*landing.TEXT_EXTENSIONS))
+                    .select("file_id", "content"))
             books = with_id.where(F.col("extension") == "xlsx").select("file_id", "content")
             lines = text.mapInPandas(landing.split_lines, landing.LINES_DDL)
             sheets = books.mapInPandas(landing.parse_workbooks, landing.SHEETS_DDL)
