@@ -159,10 +159,12 @@ def read_landing_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, Da
         _file_id(F.col("path")).alias("file_id"), "path", "file_name", ext.alias("extension"),
         "size_bytes", F.timestamp_millis("mtime").alias("modified_at"),
         F.coalesce(F.col("md5"), empty_md5).alias("md5"))
-    text = (content.where(F.regexp_extract("path", r"\.([^./]*)$", 1).isin(*TEXT_EXTENSIONS))
+    # Each parse reads only its own files (the glob filter is applied while listing).
+    text = (spark.read.format("binaryFile")
+            .option("pathGlobFilter", "*.{" + ",".join(TEXT_EXTENSIONS) + "}").load(folder)
             .select(_file_id(F.col("path")).alias("file_id"), "content"))
     feed_lines = text.mapInPandas(split_lines, LINES_DDL)
-    books = (content.where(F.regexp_extract("path", r"\.([^./]*)$", 1) == "xlsx")
+    books = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder)
              .select(_file_id(F.col("path")).alias("file_id"), "content"))
     sheet_rows = books.mapInPandas(parse_workbooks, SHEETS_DDL)
     return feed_files, feed_lines, sheet_rows
