@@ -52,9 +52,10 @@ def write_review_csv(run_rows: DataFrame, path: str) -> DataFrame:
     Returns ``category_slug, status, rows`` read back from the written files.
     """
     out = run_rows.select(slug(F.col("category")).alias("category_slug"), "status", *OUTPUT_COLUMNS)
-    # No repartition by category: a category holding a large share of the rows
-    # is written by many tasks in parallel instead of one.
-    (out.write.mode("overwrite")
+    # Rebalance (AQE) groups rows by output folder into partitions of the
+    # advisory size and splits a category holding a large share of the rows
+    # over several tasks, so files are neither tiny nor huge.
+    (out.hint("rebalance", "category_slug", "status").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").option("header", True)
      .partitionBy("category_slug", "status").csv(path))
     return read_review_csv(run_rows.sparkSession, path).groupBy("category_slug", "status").agg(
@@ -76,7 +77,7 @@ def write_category_parquet(run_rows: DataFrame, path: str) -> DataFrame:
     Returns ``category_slug, rows`` for the categories of this run, read back.
     """
     out = run_rows.withColumn("category_slug", slug(F.col("category")))
-    (out.write.mode("overwrite")
+    (out.hint("rebalance", "category_slug").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("category_slug").parquet(path))
     written = run_rows.sparkSession.read.parquet(path)
     slugs = out.select("category_slug").distinct()

@@ -26,7 +26,8 @@ def ingest_batch(files: DataFrame, feed_lines: DataFrame, sheet_rows: DataFrame,
         "quarantine": feeds.scan_bad_lines(files, feed_lines),
     }
     for name, df in outputs.items():
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (df.hint("rebalance", "file_id").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
          .partitionBy("file_id").parquet(f"{out_dir}/{name}"))
 
 
