@@ -31,8 +31,21 @@ def _inv(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "inventory")
 
 
+_VOCABULARIES: dict[tuple, Vocabulary] = {}
+
+
 def _vocab(spark: SparkSession, base_dir: str) -> Vocabulary:
-    return Vocabulary.from_taxonomy(read_table(spark, base_dir, "taxonomy_rows"))
+    """The collected vocabulary of ``base_dir``'s workbook, reused while the table is unchanged."""
+    path = f"{base_dir.rstrip('/')}/taxonomy_rows.parquet"
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stamp = tuple((st.getPath().toString(), st.getLen(), st.getModificationTime())
+                  for st in fs.listStatus(hpath))
+    key = (spark.sparkContext.applicationId, path, stamp)
+    if key not in _VOCABULARIES:
+        _VOCABULARIES[key] = Vocabulary.from_taxonomy(read_table(spark, base_dir, "taxonomy_rows", False))
+    return _VOCABULARIES[key]
 
 
 def _replies(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -144,17 +157,17 @@ def extract_brand(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- taxonomy ---------------------------------------------------------------
 def cut_taxonomy(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ordered cut vocabulary of every beef primal in the workbook."""
-    return taxonomy.cut_taxonomy(read_table(spark, base_dir, "taxonomy_rows"))
+    return taxonomy.cut_taxonomy(read_table(spark, base_dir, "taxonomy_rows", False))
 
 
 def grade_taxonomy(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ordered grade vocabulary of the workbook."""
-    return taxonomy.grade_taxonomy(read_table(spark, base_dir, "taxonomy_rows"))
+    return taxonomy.grade_taxonomy(read_table(spark, base_dir, "taxonomy_rows", False))
 
 
 def vocabulary_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct names and synonyms per primal and for grades."""
-    return taxonomy.vocabulary_terms(read_table(spark, base_dir, "taxonomy_rows"))
+    return taxonomy.vocabulary_terms(read_table(spark, base_dir, "taxonomy_rows", False))
 
 
 def route_category(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -320,7 +333,7 @@ def run_category_extraction(spark: SparkSession, base_dir: str) -> DataFrame:
     """A full beef chuck run: outputs written, rows read back from them."""
     out = new_run_dir(spark, "category-run")
     res = run_plan.run_category_extraction(
-        _inv(spark, base_dir), _replies(spark, base_dir), read_table(spark, base_dir, "taxonomy_rows"),
+        _inv(spark, base_dir), _replies(spark, base_dir), read_table(spark, base_dir, "taxonomy_rows", False),
         out, [DEFAULT_CATEGORY], cache_dir=f"{out}/cache")
     return res.rows.select(*run_plan.RUN_COLUMNS)
 
@@ -343,7 +356,7 @@ def resume_extraction_run(spark: SparkSession, base_dir: str) -> DataFrame:
 
     def once():
         return run_plan.run_category_extraction(
-            _inv(spark, base_dir), replies, read_table(spark, base_dir, "taxonomy_rows"), out,
+            _inv(spark, base_dir), replies, read_table(spark, base_dir, "taxonomy_rows", False), out,
             [DEFAULT_CATEGORY], cache_dir=f"{out}/cache", client_factory=model_calls.LoggedReplyClient,
             prompt_version="v1", prepare_requests=with_log, requests_per_minute=60000, backoff=())
 
@@ -367,7 +380,7 @@ def write_run_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """The JSON run log of a beef chuck run."""
     out = new_run_dir(spark, "category-run")
     res = run_plan.run_category_extraction(
-        _inv(spark, base_dir), _replies(spark, base_dir), read_table(spark, base_dir, "taxonomy_rows"),
+        _inv(spark, base_dir), _replies(spark, base_dir), read_table(spark, base_dir, "taxonomy_rows", False),
         out, [DEFAULT_CATEGORY])
     return res.log.select("total_rows", "clean_rows", "flagged_rows", "mean_confidence",
                           "bone_in_rows", "exit_code", "output_files")
@@ -377,7 +390,7 @@ def audit_outputs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Expected against written rows per output set of a run."""
     out = new_run_dir(spark, "category-run")
     res = run_plan.run_category_extraction(
-        _inv(spark, base_dir), _replies(spark, base_dir), read_table(spark, base_dir, "taxonomy_rows"),
+        _inv(spark, base_dir), _replies(spark, base_dir), read_table(spark, base_dir, "taxonomy_rows", False),
         out, [DEFAULT_CATEGORY])
     return res.audit
 
@@ -494,7 +507,7 @@ def build_prompts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def build_fewshot_prompts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per primal, the cut list, sorted terms, example cuts and system message."""
-    return prompts.build_fewshot_prompts(read_table(spark, base_dir, "taxonomy_rows"))
+    return prompts.build_fewshot_prompts(read_table(spark, base_dir, "taxonomy_rows", False))
 
 
 # ---- landing files ---------------------------------------------------------------
