@@ -512,18 +512,18 @@ def build_fewshot_prompts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---- landing files ---------------------------------------------------------------
 def _landing(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return (read_table(spark, base_dir, "feed_files"), read_table(spark, base_dir, "feed_lines"),
+    return (read_table(spark, base_dir, "feed_files", False), read_table(spark, base_dir, "feed_lines"),
             read_table(spark, base_dir, "sheet_rows"))
 
 
 def file_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Supported landing files with name, size, time and hash."""
-    return feeds.file_manifest(read_table(spark, base_dir, "feed_files"))
+    return feeds.file_manifest(read_table(spark, base_dir, "feed_files", False))
 
 
 def newest_file(spark: SparkSession, base_dir: str) -> DataFrame:
     """The most recently modified CSV landing file."""
-    return feeds.newest_file(read_table(spark, base_dir, "feed_files"), "*.csv")
+    return feeds.newest_file(read_table(spark, base_dir, "feed_files", False), "*.csv")
 
 
 def scan_csv(spark: SparkSession, base_dir: str) -> DataFrame:
