@@ -61,6 +61,14 @@ def hybrid_scored(rows: DataFrame, replies: DataFrame, vocab, model: str = HYBRI
         known = vocab.route_value(contexts[0])
         primal = F.lit(known).cast("string")
         primal_arg = known if known is not None else F.lit(None).cast("string")
+    elif contexts:
+        # Known contexts: each one's primal is resolved on the driver.
+        primal = None
+        for c in contexts:
+            p = F.lit(vocab.route_value(c)).cast("string")
+            cond = F.col("context") == F.lit(c)
+            primal = F.when(cond, p) if primal is None else primal.when(cond, p)
+        primal_arg = None
     else:
         primal = vocab.route_expr(F.col("context"))
         primal_arg = None
