@@ -93,13 +93,15 @@ def _read_outcomes(spark, path: str) -> DataFrame | None:
     return spark.read.schema(OUTCOME_DDL).parquet(path)
 
 
-def send_uncached_requests(rows: DataFrame, replies: DataFrame, vocab: Vocabulary, out_dir: str,
-                           client_factory, model: str, prompt_version: str,
+def send_uncached_requests(rows: DataFrame, contexts: list[str], replies: DataFrame, vocab: Vocabulary,
+                           out_dir: str, client_factory, model: str, prompt_version: str,
                            prepare_requests=None, requests_per_minute: float = 100.0,
                            max_attempts: int = 3, backoff: tuple[float, ...] | None = None
                            ) -> tuple[DataFrame, DataFrame]:
     """Send requests with no usable reply for their exact key; persist every attempt first.
 
+    ``rows`` carry ``context`` (one of ``contexts``) and ``product_description``.
+
     Returns ``(usable replies to add, attempts sent by this call)``.  Attempts
     already persisted under ``out_dir/model_outcomes`` by an earlier (possibly
     stopped) run count as known replies, so their usable keys are not sent again.
@@ -121,7 +123,6 @@ def send_uncached_requests(rows: DataFrame, replies: DataFrame, vocab: Vocabular
     requests = (rows.where(F.col("product_description").isNotNull())
                 .select("context", F.col("product_description").alias("description")).distinct()
                 .join(cached, ["context", "description"], "left_anti"))
-    contexts = [r.context for r in rows.select("context").distinct().collect()]
     before = None
     after = "\n"
     for c in contexts:
@@ -172,7 +173,8 @@ def run_category_extraction(inventory: DataFrame, replies: DataFrame, taxonomy_r
         selected = union_categories(base, categories or ["Beef Chuck"]).withColumnRenamed(
             "requested", "context")
         new_usable, sent = send_uncached_requests(
-            selected, replies, vocab, out_dir, client_factory, model, prompt_version,
+            selected, categories or ["Beef Chuck"], replies, vocab, out_dir, client_factory, model,
+            prompt_version,
             prepare_requests, requests_per_minute, backoff=backoff)
         replies = replies.select(*OUTCOME_REPLY_COLUMNS).unionByName(new_usable)
     rows = category_run_rows(inventory, replies, vocab, categories, model)
