@@ -105,3 +105,8 @@ def contains_ci_whole_word(col: Column, needle: str) -> Column:
 def slug(col: Column) -> Column:
     """Folder-safe category slug: lower case, each space replaced by ``_``."""
     return F.replace(F.lower(col), F.lit(" "), F.lit("_"))
+
+
+def slug_text(name: str) -> str:
+    """:func:`slug` of a known name, computed on the driver."""
+    return name.lower().replace(" ", "_")

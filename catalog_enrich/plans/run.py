@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catalog_enrich.functions.text import slug
+from catalog_enrich.functions.text import slug, slug_text
 from catalog_enrich.operators.cache import CACHE_COLUMNS as CACHE_LOG_COLUMNS
 from catalog_enrich.operators.cache import cache_merge
 from catalog_enrich.operators.cleaning import OUTPUT_COLUMNS, quality_status, union_categories
@@ -180,18 +180,21 @@ def run_category_extraction(inventory: DataFrame, replies: DataFrame, taxonomy_r
     rows = category_run_rows(inventory, replies, vocab, categories, model)
     scored_path, review_path, log_path = f"{out_dir}/scored", f"{out_dir}/review", f"{out_dir}/run_log"
     category_files = writers.write_category_parquet(rows, scored_path)
-    selected = [slug(F.lit(c)) for c in (categories or ["Beef Chuck"])]
+    run_categories = categories or ["Beef Chuck"]
+    slugs = sorted({slug_text(c) for c in run_categories})
     written = (spark.read.parquet(scored_path)
-               .filter(F.col("category_slug").isin(*selected)).drop("category_slug"))
+               .filter(F.col("category_slug").isin(*slugs)).drop("category_slug"))
     review_files = writers.write_review_csv(written, review_path)
-    audit = audit_outputs(written, writers.read_review_csv(spark, review_path))
+    written_csv = writers.read_review_csv(spark, review_path).filter(F.col("category_slug").isin(*slugs))
+    audit = audit_outputs(written, written_csv)
     summary = written.agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.count_if(F.col("status") == "clean").cast("long").alias("clean_rows"),
         F.count_if(F.col("status") == "flagged").cast("long").alias("flagged_rows"),
         F.avg("confidence").alias("mean_confidence"),
         F.count_if(F.col("bone_in")).cast("long").alias("bone_in_rows"))
-    files = writers.list_files(spark, scored_path) + writers.list_files(spark, review_path)
+    files = [f for s_ in slugs for f in writers.list_files(spark, f"{scored_path}/category_slug={s_}")
+             + writers.list_files(spark, f"{review_path}/category_slug={s_}")]
     log = writers.write_run_log(summary, files, log_path)
     cache = None
     if cache_dir is not None:
