@@ -48,7 +48,7 @@ def test_trim_matches_python_strip_and_is_idempotent(spark, values):
 
 PIECES = ["beef", "chuck", "roll", "Prime", "CHOICE", "angus", "Creekstone", "certified", "wagyu",
           "bone", "in", "Bone-In", "boneIn", "loin", "t-bone", "spare", "ribs", "leg", "10", "2.5",
-          "oz", "LB", "#", "kg", "g", "lbs", "é", "_", "-", "/", ",", "(", ")", " ", "  ", "\t", " ",
+          "oz", "LB", "#", "kg", "g", "lbs", "é", "_", "-", "/", ",", "(", ")", " ", "  ", "\t", "\u00a0", "\u2009",
           "no", "grade", "select", "utility", "rack", "lamb", "pork", "Flat Iron", "shoulder clod"]
 
 
