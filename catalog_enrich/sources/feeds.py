@@ -117,9 +117,12 @@ def parsed_lines(feed_files: DataFrame, feed_lines: DataFrame) -> DataFrame:
     """
     lines = decoded_lines(feed_files, feed_lines).withColumn(
         "fields", split_fields(F.col("text"), F.col("extension")))
-    headers = with_layout(
-        lines.filter(F.col("line_no") == 1)
-        .select("file_id", split_fields(F.col("text"), F.col("extension"), False).alias("header")))
+    # The header is taken by an aggregate over the same decoded lines (not a
+    # filtered second scan), so both branches share one scan and its shuffles.
+    first_line = F.when(F.col("line_no") == 1,
+                        split_fields(F.col("text"), F.col("extension"), False))
+    headers = with_layout(lines.groupBy("file_id").agg(
+        F.first(first_line, ignorenulls=True).alias("header")).where(F.col("header").isNotNull()))
     out = (lines.join(headers, "file_id", "left")
            .withColumns({"field_count": F.size("fields").cast("int"),
                          "header_count": F.size("header").cast("int"),
