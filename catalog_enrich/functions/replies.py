@@ -112,3 +112,106 @@ SELECT DISTINCT category_description, product_description,
 FROM inventory
 WHERE category_description IS NOT NULL AND product_description IS NOT NULL
 """
+
+
+# Reference SQL (DuckDB dialect) for reply parsing.  ``_PARSED`` gives every
+# logged row its status and recovered JSON text ``j``; the other statements
+# build on it.
+_PARSED = r"""
+WITH c AS (
+  SELECT *,
+    CASE WHEN instr(response, '{') > 0 AND instr(reverse(response), '}') > 0
+              AND length(response) - instr(reverse(response), '}') + 1 > instr(response, '{')
+         THEN substr(response, instr(response, '{'),
+                     length(response) - instr(reverse(response), '}') + 2 - instr(response, '{')) END AS span,
+    CASE WHEN regexp_matches(response, '(?s)```(?:json)?\s*(.*?)\s*```')
+         THEN regexp_extract(response, '(?s)```(?:json)?\s*(.*?)\s*```', 1) END AS fence
+  FROM model_replies),
+p AS (
+  SELECT *,
+    CASE WHEN coalesce(json_valid(response), false) THEN response
+         WHEN coalesce(json_valid(span), false) THEN span
+         WHEN coalesce(json_valid(fence), false) THEN fence END AS j
+  FROM c),
+parsed AS (
+  SELECT *,
+    CASE WHEN response IS NULL THEN 'failed'
+         WHEN response = '' THEN 'empty_text'
+         WHEN j IS NULL THEN CASE WHEN span IS NOT NULL THEN 'invalid_json' ELSE 'no_json' END
+         WHEN json_type(j) <> 'OBJECT' THEN 'not_object'
+         WHEN len(json_keys(j)) = 0 THEN 'empty'
+         ELSE 'ok' END AS status
+  FROM p)
+"""
+
+_FIELD = "CASE WHEN status = 'ok' THEN nullif(json_extract_string(j, '$.{k}'), 'null') END AS {k}"
+
+PARSE_RESPONSES_SQL = _PARSED + """
+SELECT DISTINCT reply_id, status, """ + ", ".join(
+    _FIELD.format(k=k) for k in ["species", "primal", "subprimal", "grade"]) + """,
+  CASE WHEN status = 'ok' THEN TRY_CAST(json_extract_string(j, '$.size') AS DOUBLE) END AS size, """ + ", ".join(
+    _FIELD.format(k=k) for k in ["size_uom", "brand"]) + """
+FROM parsed
+"""
+
+CHECK_RESPONSE_FIELDS_SQL = _PARSED + """
+SELECT DISTINCT reply_id,
+  status = 'ok' AND len(list_filter(req, lambda k: NOT list_contains(keys, k))) = 0 AS complete,
+  list_filter(req, lambda k: NOT list_contains(keys, k)) AS missing
+FROM (SELECT reply_id, status,
+        ['species', 'primal', 'subprimal', 'grade', 'size', 'size_uom', 'brand'] AS req,
+        CASE WHEN status IN ('ok', 'empty') THEN json_keys(j) ELSE CAST([] AS VARCHAR[]) END AS keys
+      FROM parsed)
+"""
+
+CACHE_MERGE_SQL = _PARSED + """
+SELECT context, description, model, prompt_version,
+       arg_max(reply_id, (requested_at, reply_id)) AS reply_id,
+       arg_max(response, (requested_at, reply_id)) AS response,
+       max(requested_at) AS requested_at
+FROM parsed
+WHERE response IS NOT NULL AND status IN ('ok', 'empty')
+GROUP BY context, description, model, prompt_version
+"""
+
+RETRY_UNTIL_PARSED_SQL = _PARSED + """
+, attempts AS (
+  SELECT DISTINCT context, description, model, prompt_version, reply_id, requested_at,
+         response IS NOT NULL AND status IN ('ok', 'empty') AS usable FROM parsed),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY context, description, model, prompt_version
+                               ORDER BY requested_at, reply_id) AS n
+  FROM attempts)
+SELECT context, description, model, prompt_version,
+       CASE WHEN min(n) FILTER (WHERE usable AND n <= 3) IS NOT NULL THEN 'accepted' ELSE 'failure' END
+         AS outcome,
+       CAST(coalesce(min(n) FILTER (WHERE usable AND n <= 3), least(3, max(n))) AS INTEGER)
+         AS attempts_used,
+       arg_min(reply_id, n) FILTER (WHERE usable AND n <= 3) AS reply_id
+FROM ranked
+GROUP BY context, description, model, prompt_version
+"""
+
+CACHE_LOOKUP_SQL = "WITH cache AS (" + CACHE_MERGE_SQL + """)
+SELECT r.description, k.reply_id IS NOT NULL AS hit, k.reply_id
+FROM (SELECT DISTINCT product_description AS description FROM inventory
+      WHERE contains(lower(category_description), 'beef chuck') AND product_description IS NOT NULL) r
+LEFT JOIN (SELECT description, reply_id FROM cache
+           WHERE context = 'Beef Chuck' AND model = 'compact-chat-1' AND prompt_version = 'v1') k
+  ON r.description = k.description
+"""
+
+CACHE_STATS_SQL = "WITH cache AS (" + CACHE_MERGE_SQL + """),
+sel AS (SELECT product_description AS description FROM inventory
+        WHERE contains(lower(category_description), 'beef chuck') AND product_description IS NOT NULL),
+req AS (SELECT DISTINCT description FROM sel),
+keys AS (SELECT description FROM cache
+         WHERE context = 'Beef Chuck' AND model = 'compact-chat-1' AND prompt_version = 'v1'),
+t AS (SELECT (SELECT count(*) FROM sel) AS rows, (SELECT count(*) FROM req) AS requests,
+             (SELECT count(*) FROM cache) AS cache_size,
+             (SELECT count(*) FROM req JOIN keys USING (description)) AS hits)
+SELECT rows, requests, cache_size, hits, requests - hits AS misses,
+       CAST(rows - requests AS DOUBLE) / nullif(rows, 0) AS reuse_rate,
+       CAST(hits AS DOUBLE) / nullif(requests, 0) AS hit_rate
+FROM t
+"""

@@ -15,6 +15,12 @@ from catalog_enrich.plans import jobs
 from catalog_enrich.sources import feeds
 
 CASES = {
+    "parse_responses": replies.PARSE_RESPONSES_SQL,
+    "check_response_fields": replies.CHECK_RESPONSE_FIELDS_SQL,
+    "cache_merge": replies.CACHE_MERGE_SQL,
+    "retry_until_parsed": replies.RETRY_UNTIL_PARSED_SQL,
+    "cache_lookup": replies.CACHE_LOOKUP_SQL,
+    "cache_stats": replies.CACHE_STATS_SQL,
     "extract_subprimal": taxonomy.EXTRACT_SUBPRIMAL_SQL,
     "trim_strings": cleaning.TRIM_STRINGS_SQL,
     "merge_descriptions": cleaning.MERGE_DESCRIPTIONS_SQL,
