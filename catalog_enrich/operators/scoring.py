@@ -53,3 +53,39 @@ def score_columns(vocab, primal: Column | str, subprimal: Column, grade: Column,
         "grade_invalid": grade_invalid,
         "unit_invalid": unit_invalid,
     }
+
+
+def _score_sql() -> str:
+    from catalog_enrich.functions.replies import _PARSED
+    from catalog_enrich.operators.taxonomy import REPLY_VOCABULARY_CTES
+
+    units = ", ".join(f"'{u}'" for u in VALID_UNITS)
+    return _PARSED + REPLY_VOCABULARY_CTES + f"""
+, s AS (
+  SELECT o.*, c.canon AS cut_canon, g.canon AS grade_canon,
+         coalesce(o.subprimal <> '', false) AS cut_present,
+         coalesce(o.grade <> '', false) AS grade_present,
+         coalesce(o.size_uom <> '', false) AS unit_present,
+         coalesce(o.size <> 0, false) AS size_present
+  FROM ok o LEFT JOIN cuts c ON lower(o.subprimal) = c.canon
+            LEFT JOIN gterms g ON lower(o.grade) = g.term
+  WHERE o.context IN ('Beef Chuck', 'Chuck')),
+pts AS (
+  SELECT *, 50 + CASE WHEN cut_present AND cut_canon IS NOT NULL THEN 30 ELSE 0 END
+            + CASE WHEN grade_present AND grade_canon IS NOT NULL THEN 10 ELSE 0 END
+            + CASE WHEN unit_present AND size_uom IN ({units}) THEN 5 ELSE 0 END
+            + CASE WHEN cut_present OR grade_present OR size_present THEN 5 ELSE 0 END AS points
+  FROM s)
+SELECT reply_id,
+  CASE WHEN cut_present AND cut_canon IS NOT NULL THEN cut_canon ELSE subprimal END AS subprimal,
+  CASE WHEN grade_present AND grade_canon IS NOT NULL THEN grade_canon ELSE grade END AS grade,
+  size, size_uom, least(points, 100) / 100.0 AS confidence,
+  (cut_present AND cut_canon IS NULL) OR (grade_present AND grade_canon IS NULL)
+    OR (unit_present AND size_uom NOT IN ({units})) OR points < 60 AS needs_review
+FROM pts
+"""
+
+
+# Reference SQL (DuckDB dialect) for scoring the parsed chuck replies; the test
+# suite compares the scoring job with it.
+SCORE_CONFIDENCE_SQL = _score_sql()

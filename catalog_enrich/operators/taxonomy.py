@@ -342,3 +342,38 @@ SELECT i.source_filename, i.row_number, i.product_description,
    ORDER BY terms.cut_ord, terms.cut LIMIT 1) AS subprimal
 FROM inventory i
 """
+
+# CTEs over the parsed reply log (see ``catalog_enrich.functions.replies``):
+# the chuck cut names, grade terms (lowest grade row wins) and ok replies' fields.
+REPLY_VOCABULARY_CTES = f""",
+cuts AS (SELECT DISTINCT lower(cut) AS canon FROM ({CUT_TAXONOMY_SQL}) WHERE primal = 'Chuck'),
+gterms AS (SELECT lower(term) AS term, arg_min(lower(grade), grade_ord) AS canon
+           FROM (SELECT grade, grade_ord, unnest(list_prepend(grade, synonyms)) AS term
+                 FROM ({GRADE_TAXONOMY_SQL}))
+           GROUP BY lower(term)),
+ok AS (SELECT DISTINCT reply_id, context,
+         nullif(json_extract_string(j, '$.subprimal'), 'null') AS subprimal,
+         nullif(json_extract_string(j, '$.grade'), 'null') AS grade,
+         TRY_CAST(json_extract_string(j, '$.size') AS DOUBLE) AS size,
+         nullif(json_extract_string(j, '$.size_uom'), 'null') AS size_uom
+       FROM parsed WHERE status = 'ok')
+"""
+
+
+def _canonical_sql(kind: str) -> str:
+    from catalog_enrich.functions.replies import _PARSED
+    if kind == "cut":
+        return _PARSED + REPLY_VOCABULARY_CTES + """
+SELECT DISTINCT o.subprimal, coalesce(c.canon, o.subprimal) AS canonical, c.canon IS NOT NULL AS valid
+FROM ok o LEFT JOIN cuts c ON lower(o.subprimal) = c.canon
+WHERE o.subprimal IS NOT NULL
+"""
+    return _PARSED + REPLY_VOCABULARY_CTES + """
+SELECT DISTINCT o.grade, coalesce(g.canon, o.grade) AS canonical, g.canon IS NOT NULL AS valid
+FROM ok o LEFT JOIN gterms g ON lower(o.grade) = g.term
+WHERE o.grade IS NOT NULL
+"""
+
+
+CANONICAL_SUBPRIMAL_SQL = _canonical_sql("cut")
+CANONICAL_GRADE_SQL = _canonical_sql("grade")

@@ -10,11 +10,14 @@ import duckdb
 import pytest
 
 from catalog_enrich.functions import replies
-from catalog_enrich.operators import cleaning, quality, reports, rules, taxonomy
+from catalog_enrich.operators import cleaning, quality, reports, rules, scoring, taxonomy
 from catalog_enrich.plans import jobs
 from catalog_enrich.sources import feeds
 
 CASES = {
+    "canonical_subprimal": taxonomy.CANONICAL_SUBPRIMAL_SQL,
+    "canonical_grade": taxonomy.CANONICAL_GRADE_SQL,
+    "score_confidence": scoring.SCORE_CONFIDENCE_SQL,
     "parse_responses": replies.PARSE_RESPONSES_SQL,
     "check_response_fields": replies.CHECK_RESPONSE_FIELDS_SQL,
     "cache_merge": replies.CACHE_MERGE_SQL,
