@@ -276,3 +276,36 @@ def rule_scored(rows: DataFrame, vocab, primal: str) -> DataFrame:
     return attrs.withColumns({"subprimal": s["subprimal"], "grade": s["grade"],
                               "confidence": s["confidence"], "needs_review": s["needs_review"]}) \
         .drop("_sub", "_grade")
+
+
+def _backfill_sql() -> str:
+    from catalog_enrich.functions.replies import _PARSED
+    from catalog_enrich.operators.rules import _NW, _WS, _sql_literal, _sql_whole
+
+    grade = " ".join(
+        f"WHEN regexp_matches(lower(description), {_sql_literal(_sql_whole([w], True).replace('(?i)', ''))}) "
+        f"THEN '{v}'" for w, v in BACKFILL_GRADES)
+    size = _sql_literal(r"([0-9]+(?:\.[0-9]+)?)" + _WS + r"*(?:(#)|(oz|lb|kg|g)(?:$|" + _NW + "))")
+    return _PARSED + f"""
+, r AS (
+  SELECT DISTINCT reply_id, description,
+         json_extract_string(j, '$.grade') AS raw_grade,
+         TRY_CAST(json_extract_string(j, '$.size') AS DOUBLE) AS size,
+         nullif(json_extract_string(j, '$.size_uom'), 'null') AS size_uom
+  FROM parsed WHERE status IN ('ok', 'empty')),
+f AS (
+  SELECT *, regexp_matches(description, {size}) AS hit,
+         (size IS NULL OR size = 0) AS size_empty FROM r)
+SELECT reply_id,
+  CASE WHEN raw_grade IS NULL OR raw_grade IN ('', 'null') THEN CASE {grade} END ELSE raw_grade END AS grade,
+  CASE WHEN size_empty AND hit THEN CAST(regexp_extract(description, {size}, 1) AS DOUBLE) ELSE size END
+    AS size,
+  CASE WHEN size_empty AND hit
+       THEN coalesce(nullif(regexp_extract(description, {size}, 2), ''), regexp_extract(description, {size}, 3))
+       ELSE size_uom END AS size_uom
+FROM f
+"""
+
+
+# Reference SQL (DuckDB dialect) for the backfill of empty reply grades and sizes.
+BACKFILL_ATTRIBUTES_SQL = _backfill_sql()

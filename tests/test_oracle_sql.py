@@ -10,11 +10,12 @@ import duckdb
 import pytest
 
 from catalog_enrich.functions import replies
-from catalog_enrich.operators import cleaning, quality, reports, rules, scoring, taxonomy
+from catalog_enrich.operators import cleaning, extraction, quality, reports, rules, scoring, taxonomy
 from catalog_enrich.plans import jobs
 from catalog_enrich.sources import feeds
 
 CASES = {
+    "backfill_attributes": extraction.BACKFILL_ATTRIBUTES_SQL,
     "canonical_subprimal": taxonomy.CANONICAL_SUBPRIMAL_SQL,
     "canonical_grade": taxonomy.CANONICAL_GRADE_SQL,
     "score_confidence": scoring.SCORE_CONFIDENCE_SQL,
