@@ -156,3 +156,13 @@ SELECT source_filename, row_number, product_description,
        coalesce(regexp_matches(lower(product_description), {_BONE_SQL}), false) AS bone_in
 FROM inventory
 """
+
+_WORD_SQL = r"[\p{L}\p{N}_]"
+
+EXTRACT_BRAND_SQL = (
+    "SELECT source_filename, row_number, product_description, CASE "
+    + " ".join(
+        f"WHEN contains(lower(product_description), '{kw}') THEN nullif(regexp_extract(product_description, "
+        + _sql_literal(f"(?i){_WORD_SQL}*{kw}{_WORD_SQL}*(?:{_WS}+{_WORD_SQL}+)*") + ", 0), '')"
+        for kw in BRAND_KEYWORDS)
+    + " END AS brand FROM inventory")

@@ -15,6 +15,7 @@ from catalog_enrich.plans import jobs
 from catalog_enrich.sources import feeds
 
 CASES = {
+    "extract_brand": rules.EXTRACT_BRAND_SQL,
     "backfill_attributes": extraction.BACKFILL_ATTRIBUTES_SQL,
     "canonical_subprimal": taxonomy.CANONICAL_SUBPRIMAL_SQL,
     "canonical_grade": taxonomy.CANONICAL_GRADE_SQL,
