@@ -309,3 +309,126 @@ FROM f
 
 # Reference SQL (DuckDB dialect) for the backfill of empty reply grades and sizes.
 BACKFILL_ATTRIBUTES_SQL = _backfill_sql()
+
+
+def hybrid_rows_sql(contexts: list[str], selection: str = "contains") -> str:
+    """Reference SQL (DuckDB) CTEs ending in ``runrows``: hybrid-scored rows per context.
+
+    ``selection`` picks each context's rows: ``contains`` (category contains the
+    name, ignoring case), ``exact`` (category equals it, ignoring case) or
+    ``all`` (every row).  Built from the same vocabulary CTEs and rule
+    patterns as the other reference statements.
+    """
+    from catalog_enrich.functions.replies import _PARSED
+    from catalog_enrich.operators.rules import (
+        _BONE_SQL, _NW, _SIZE_SQL, _WORD_SQL, _WS, GRADE_WORDS, _sql_literal, _sql_whole,
+    )
+    from catalog_enrich.operators.scoring import VALID_UNITS
+    from catalog_enrich.operators.taxonomy import CUT_TAXONOMY_SQL, GRADE_TAXONOMY_SQL
+
+    ctx_rows = ", ".join("(" + _sql_literal(c) + ")" for c in contexts)
+    cond = {"contains": "contains(lower(i.category_description), lower(x.context))",
+            "exact": "lower(i.category_description) = lower(x.context)",
+            "all": "true"}[selection]
+    grade = " ".join(f"WHEN regexp_matches(d, {_sql_literal(_sql_whole([w]))}) THEN '{v}'"
+                     for w, v in GRADE_WORDS)
+    size = _sql_literal(_SIZE_SQL)
+    brand = " ".join(
+        f"WHEN contains(lower(d), '{kw}') THEN nullif(regexp_extract(d, "
+        + _sql_literal(f"(?i){_WORD_SQL}*{kw}{_WORD_SQL}*(?:{_WS}+{_WORD_SQL}+)*") + ", 0), '')"
+        for kw in ["certified", "angus", "creekstone", "wagyu"])
+    units = ", ".join(f"'{u}'" for u in VALID_UNITS)
+    nw = _NW
+    return _PARSED + f"""
+, cuts_all AS (SELECT primal, primal_ord, cut, cut_ord, synonyms FROM ({CUT_TAXONOMY_SQL})),
+primals AS (SELECT primal, min(primal_ord) AS ord FROM cuts_all GROUP BY primal),
+terms AS (SELECT primal, cut, cut_ord,
+                 unnest(list_prepend(cut, list_filter(synonyms, lambda s: s <> ''))) AS term FROM cuts_all),
+canon_cuts AS (SELECT DISTINCT primal, lower(cut) AS canon FROM cuts_all),
+gterms AS (SELECT lower(term) AS term, arg_min(lower(grade), grade_ord) AS canon
+           FROM (SELECT grade, grade_ord, unnest(list_prepend(grade, synonyms)) AS term
+                 FROM ({GRADE_TAXONOMY_SQL}))
+           GROUP BY lower(term)),
+ctx AS (
+  SELECT context, coalesce(
+    (SELECT primal FROM primals p WHERE context = 'Beef ' || p.primal ORDER BY ord, primal LIMIT 1),
+    CASE WHEN contains(lower(context), 'beef') OR contains(lower(context), 'steak') THEN
+      (SELECT primal FROM primals p WHERE contains(lower(context), lower(p.primal))
+       ORDER BY ord, primal LIMIT 1) END) AS primal
+  FROM (VALUES {ctx_rows}) AS v(context)),
+chosen AS (
+  SELECT context, description,
+         arg_max(status, (usable, requested_at, reply_id)) AS rstatus,
+         arg_max(j, (usable, requested_at, reply_id)) AS j
+  FROM (SELECT *, response IS NOT NULL AND status IN ('ok', 'empty') AS usable
+        FROM parsed WHERE model = 'compact-chat-1')
+  GROUP BY context, description),
+req AS (
+  SELECT i.source_filename, i.row_number, i.product_code, i.product_description,
+         i.category_description, x.context, x.primal, i.product_description AS d
+  FROM inventory i JOIN ctx x ON {cond}),
+joined AS (
+  SELECT r.*, c.rstatus, c.j,
+         r.d IS NULL OR coalesce(c.rstatus IN ('no_json', 'invalid_json', 'not_object'), false) AS failure,
+         coalesce(c.rstatus = 'ok', false) AS ok_reply
+  FROM req r LEFT JOIN chosen c ON c.context = r.context AND c.description = r.d),
+vals AS (
+  SELECT *,
+    CASE WHEN failure THEN NULL WHEN ok_reply THEN nullif(json_extract_string(j, '$.subprimal'), 'null')
+         ELSE (SELECT lower(t.cut) FROM terms t WHERE t.primal = joined.primal
+               AND regexp_matches(joined.d, '(?i)(^|{nw})' || regexp_escape(t.term) || '($|{nw})')
+               ORDER BY t.cut_ord, t.cut LIMIT 1) END AS sub,
+    CASE WHEN failure THEN NULL WHEN ok_reply THEN nullif(json_extract_string(j, '$.grade'), 'null')
+         ELSE CASE {grade} END END AS gr,
+    CASE WHEN failure THEN NULL WHEN ok_reply THEN TRY_CAST(json_extract_string(j, '$.size') AS DOUBLE)
+         WHEN regexp_matches(d, {size}) THEN CAST(regexp_extract(d, {size}, 1) AS DOUBLE) END AS sz,
+    CASE WHEN failure THEN NULL WHEN ok_reply THEN nullif(json_extract_string(j, '$.size_uom'), 'null')
+         WHEN regexp_matches(d, {size}) THEN lower(coalesce(nullif(regexp_extract(d, {size}, 2), ''),
+                                                            regexp_extract(d, {size}, 3))) END AS uom,
+    CASE WHEN failure THEN NULL WHEN ok_reply THEN nullif(json_extract_string(j, '$.brand'), 'null')
+         ELSE CASE {brand} END END AS br,
+    CASE WHEN failure THEN false ELSE coalesce(regexp_matches(lower(d), {_BONE_SQL}), false) END AS bone_in
+  FROM joined),
+sc AS (
+  SELECT v.*, cc.canon AS cut_canon, g.canon AS grade_canon,
+         coalesce(v.sub <> '', false) AS cut_present, coalesce(v.gr <> '', false) AS grade_present,
+         coalesce(v.uom <> '', false) AS unit_present, coalesce(v.sz <> 0, false) AS size_present
+  FROM vals v LEFT JOIN canon_cuts cc ON cc.primal = v.primal AND cc.canon = lower(v.sub)
+              LEFT JOIN gterms g ON g.term = lower(v.gr)),
+pts AS (
+  SELECT *, 50 + CASE WHEN cut_present AND cut_canon IS NOT NULL THEN 30 ELSE 0 END
+            + CASE WHEN grade_present AND grade_canon IS NOT NULL THEN 10 ELSE 0 END
+            + CASE WHEN unit_present AND uom IN ({units}) THEN 5 ELSE 0 END
+            + CASE WHEN cut_present OR grade_present OR size_present THEN 5 ELSE 0 END AS points
+  FROM sc),
+scored AS (
+  SELECT context AS category, source_filename, row_number, product_code, product_description,
+    category_description,
+    CASE WHEN failure THEN NULL WHEN cut_present AND cut_canon IS NOT NULL THEN cut_canon ELSE sub END
+      AS subprimal,
+    CASE WHEN failure THEN NULL WHEN grade_present AND grade_canon IS NOT NULL THEN grade_canon ELSE gr END
+      AS grade,
+    sz AS size, uom AS size_uom, br AS brand, bone_in,
+    CASE WHEN failure THEN 0.0 ELSE least(points, 100) / 100.0 END AS confidence,
+    CASE WHEN failure THEN true ELSE (cut_present AND cut_canon IS NULL)
+         OR (grade_present AND grade_canon IS NULL) OR (unit_present AND uom NOT IN ({units}))
+         OR points < 60 END AS needs_review,
+    failure, points, cut_present AND cut_canon IS NULL AS cut_invalid,
+    grade_present AND grade_canon IS NULL AS grade_invalid,
+    unit_present AND uom NOT IN ({units}) AS unit_invalid
+  FROM pts),
+runrows AS (
+  SELECT *, CASE WHEN needs_review OR confidence < 0.5 THEN 'flagged' ELSE 'clean' END AS status
+  FROM scored)
+"""
+
+
+_HYBRID_COLS = ("source_filename, row_number, subprimal, grade, size, size_uom, brand, bone_in, "
+                "confidence, needs_review")
+
+# Reference SQL (DuckDB dialect) for hybrid extraction and the batch of one category.
+EXTRACT_HYBRID_SQL = hybrid_rows_sql(["Beef Chuck"], "all") + f"SELECT {_HYBRID_COLS} FROM runrows"
+PROCESS_CATEGORY_BATCH_SQL = (hybrid_rows_sql(["Beef Chuck"], "exact")
+                              + f"SELECT {_HYBRID_COLS} FROM runrows")
+QUALITY_SPLIT_SQL = (hybrid_rows_sql(["Beef Chuck"], "all")
+                     + "SELECT source_filename, row_number, confidence, needs_review, status FROM runrows")

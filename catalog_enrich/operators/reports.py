@@ -290,3 +290,99 @@ WHERE product_code IS NOT NULL AND product_code <> '' AND description IS NOT NUL
 GROUP BY product_code
 HAVING count(DISTINCT description) > 1
 """
+
+
+def _rows_sql(categories: list[str], select: str, selection: str = "contains") -> str:
+    from catalog_enrich.operators.extraction import hybrid_rows_sql
+    return hybrid_rows_sql(categories, selection) + select
+
+
+_THREE = ["Beef Chuck", "Beef Loin", "Beef Rib"]
+
+# Reference SQL (DuckDB dialect) for the reports built on run rows.
+SUMMARY_STATS_SQL = _rows_sql(["Beef Chuck"], """
+SELECT count(*) AS total_rows, count(*) FILTER (WHERE status = 'clean') AS clean_rows,
+       count(*) FILTER (WHERE status = 'flagged') AS flagged_rows,
+       coalesce(avg(confidence), 0.0) AS mean_confidence, coalesce(avg(size), 0.0) AS mean_size,
+       count(*) FILTER (WHERE bone_in) AS bone_in_rows
+FROM runrows""")
+
+RUN_SUMMARY_SQL = _rows_sql(_THREE, """
+SELECT category, count(*) AS rows, count(*) FILTER (WHERE status = 'clean') AS clean_rows,
+       count(*) FILTER (WHERE status = 'flagged') AS flagged_rows,
+       CAST(count(*) FILTER (WHERE status = 'flagged') AS DOUBLE) / nullif(count(*), 0) AS review_rate,
+       avg(confidence) AS mean_confidence,
+       CAST(count(*) FILTER (WHERE bone_in) AS DOUBLE) / nullif(count(*), 0) AS bone_in_share
+FROM runrows GROUP BY GROUPING SETS ((category), ())""")
+
+_LONG = """
+, long AS (
+  SELECT category, 'subprimal' AS attribute, subprimal AS value FROM runrows
+  UNION ALL SELECT category, 'grade', grade FROM runrows
+  UNION ALL SELECT category, 'size_uom', size_uom FROM runrows
+  UNION ALL SELECT category, 'brand', brand FROM runrows)
+"""
+
+ATTRIBUTE_BREAKDOWN_SQL = _rows_sql(_THREE, _LONG + """
+SELECT l.category, l.attribute, l.value, count(*) AS count,
+       100.0 * count(*) / any_value(t.total) AS percent
+FROM long l JOIN (SELECT category, count(*) AS total FROM runrows GROUP BY category) t
+  ON l.category = t.category
+WHERE l.value IS NOT NULL
+GROUP BY l.category, l.attribute, l.value""")
+
+TOP_VALUES_SQL = _rows_sql(_THREE, _LONG + """
+, counted AS (SELECT category, attribute, value, count(*) AS count FROM long
+              WHERE value IS NOT NULL AND attribute IN ('brand', 'subprimal', 'grade')
+              GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY category, attribute
+                                        ORDER BY count DESC, value ASC) AS rk FROM counted)
+SELECT category, attribute, CAST(rk AS INTEGER) AS rank, value, count FROM ranked
+WHERE rk <= CASE attribute WHEN 'brand' THEN 10 WHEN 'subprimal' THEN 5 ELSE 3 END""")
+
+LOW_CONFIDENCE_SAMPLES_SQL = _rows_sql(_THREE, """
+, low AS (SELECT * FROM runrows WHERE confidence < 0.5),
+counts AS (SELECT category, count(*) AS low_count FROM low GROUP BY category),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY category
+                                        ORDER BY source_filename, row_number, product_code) AS rk
+           FROM low)
+SELECT r.category, c.low_count, CAST(r.rk AS INTEGER) AS rank, r.source_filename, r.row_number,
+       CASE WHEN length(r.product_description) > 60 THEN substr(r.product_description, 1, 60) || '...'
+            ELSE r.product_description END AS snippet
+FROM ranked r JOIN counts c ON r.category = c.category
+WHERE r.rk <= 3""")
+
+_FAMILY = """
+, fam AS (
+  SELECT source_filename, row_number,
+         coalesce(category_description, '') || coalesce(subprimal, '') || coalesce(grade, '')
+         || coalesce(regexp_replace(CAST(size AS VARCHAR), '\\.0$', ''), '') AS product_family
+  FROM runrows)
+"""
+
+PRODUCT_FAMILY_SQL = _rows_sql(["Beef Chuck"], _FAMILY + "SELECT * FROM fam")
+
+FAMILY_SUPPLIER_OVERLAP_SQL = _rows_sql(["Beef Chuck"], _FAMILY + """
+SELECT product_family, count(DISTINCT source_filename) AS files, count(*) AS rows
+FROM fam GROUP BY product_family""")
+
+SUPPLIER_FILE_SUMMARY_SQL = _rows_sql(["Beef Chuck"], """
+, staged AS (SELECT source_filename, count(*) AS rows, count(DISTINCT product_code) AS distinct_codes,
+                    count(*) FILTER (WHERE category_description IS NULL) AS null_categories
+             FROM inventory GROUP BY source_filename),
+run AS (SELECT source_filename, count(*) FILTER (WHERE status = 'flagged') AS flagged_rows,
+               avg(confidence) AS mean_confidence FROM runrows GROUP BY source_filename)
+SELECT s.source_filename, s.rows, s.distinct_codes, s.null_categories,
+       coalesce(r.flagged_rows, 0) AS flagged_rows, r.mean_confidence
+FROM staged s LEFT JOIN run r ON s.source_filename = r.source_filename""")
+
+REVIEW_REASONS_SQL = _rows_sql(["Beef Chuck"], """
+SELECT source_filename, row_number, reason FROM (
+  SELECT source_filename, row_number, unnest(list_filter([
+    CASE WHEN failure THEN 'failure' END,
+    CASE WHEN NOT failure AND cut_invalid THEN 'unknown_cut' END,
+    CASE WHEN NOT failure AND grade_invalid THEN 'unknown_grade' END,
+    CASE WHEN NOT failure AND unit_invalid THEN 'bad_unit' END,
+    CASE WHEN NOT failure AND points < 60 THEN 'low_score' END,
+    CASE WHEN confidence < 0.5 THEN 'low_confidence' END], lambda x: x IS NOT NULL)) AS reason
+  FROM runrows WHERE status = 'flagged')""", "all")

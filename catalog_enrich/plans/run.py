@@ -230,3 +230,18 @@ def process_category_batch(inventory: DataFrame, replies: DataFrame, vocab: Voca
         from catalog_enrich.operators.cache_store import write_cache_snapshot
         snapshot = write_cache_snapshot(cache, cache_dir)
     return BatchResult(rows, stats, snapshot)
+
+
+def _run_sql(columns: str) -> str:
+    from catalog_enrich.operators.extraction import hybrid_rows_sql
+    return hybrid_rows_sql(["Beef Chuck"], "contains") + f"SELECT {columns} FROM runrows"
+
+
+# Reference SQL (DuckDB dialect) for the rows of a beef chuck run and of its rerun.
+RUN_CATEGORY_EXTRACTION_SQL = _run_sql(", ".join(RUN_COLUMNS))
+RESUME_EXTRACTION_RUN_SQL = _run_sql(
+    "category, source_filename, row_number, subprimal, grade, size, size_uom, brand, bone_in, "
+    "confidence, status")
+AUDIT_OUTPUTS_SQL = _run_sql(
+    "replace(lower(category), ' ', '_') AS category_slug, status, count(*) AS expected, "
+    "count(*) AS written, 'ok' AS state") + " GROUP BY ALL"

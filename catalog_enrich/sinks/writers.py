@@ -125,3 +125,14 @@ def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
     """Read headed CSV files with every column as a string (codes keep their leading zeros)."""
     return (spark.read.option("header", True).option("inferSchema", False)
             .option("escape", '"').option("multiLine", False).csv(path))
+
+
+def _run_counts_sql(keys: str) -> str:
+    from catalog_enrich.operators.extraction import hybrid_rows_sql
+    return (hybrid_rows_sql(["Beef Chuck"], "contains")
+            + f"SELECT {keys}, count(*) AS rows FROM runrows GROUP BY ALL")
+
+
+# Reference SQL (DuckDB dialect): rows per written set of a beef chuck run.
+WRITE_REVIEW_CSV_SQL = _run_counts_sql("replace(lower(category), ' ', '_') AS category_slug, status")
+WRITE_CATEGORY_PARQUET_SQL = _run_counts_sql("replace(lower(category), ' ', '_') AS category_slug")

@@ -11,10 +11,29 @@ import pytest
 
 from catalog_enrich.functions import replies
 from catalog_enrich.operators import cleaning, extraction, quality, reports, rules, scoring, taxonomy
+from catalog_enrich.plans import run as run_plan
+from catalog_enrich.sinks import writers
 from catalog_enrich.plans import jobs
 from catalog_enrich.sources import feeds
 
 CASES = {
+    "run_category_extraction": run_plan.RUN_CATEGORY_EXTRACTION_SQL,
+    "resume_extraction_run": run_plan.RESUME_EXTRACTION_RUN_SQL,
+    "audit_outputs": run_plan.AUDIT_OUTPUTS_SQL,
+    "write_review_csv": writers.WRITE_REVIEW_CSV_SQL,
+    "write_category_parquet": writers.WRITE_CATEGORY_PARQUET_SQL,
+    "summary_stats": reports.SUMMARY_STATS_SQL,
+    "run_summary": reports.RUN_SUMMARY_SQL,
+    "attribute_breakdown": reports.ATTRIBUTE_BREAKDOWN_SQL,
+    "top_values": reports.TOP_VALUES_SQL,
+    "low_confidence_samples": reports.LOW_CONFIDENCE_SAMPLES_SQL,
+    "product_family": reports.PRODUCT_FAMILY_SQL,
+    "family_supplier_overlap": reports.FAMILY_SUPPLIER_OVERLAP_SQL,
+    "supplier_file_summary": reports.SUPPLIER_FILE_SUMMARY_SQL,
+    "review_reasons": reports.REVIEW_REASONS_SQL,
+    "extract_hybrid": extraction.EXTRACT_HYBRID_SQL,
+    "process_category_batch": extraction.PROCESS_CATEGORY_BATCH_SQL,
+    "quality_split": extraction.QUALITY_SPLIT_SQL,
     "extract_brand": rules.EXTRACT_BRAND_SQL,
     "backfill_attributes": extraction.BACKFILL_ATTRIBUTES_SQL,
     "canonical_subprimal": taxonomy.CANONICAL_SUBPRIMAL_SQL,
