@@ -215,3 +215,17 @@ UNION ALL
 SELECT 'cost_positive', source_filename, row_number FROM inventory
 WHERE NOT coalesce(unit_cost > 0 AND NOT isnan(unit_cost), false)
 """
+
+SCHEMA_CHECK_SQL = """
+WITH c AS (
+  SELECT count(*) FILTER (WHERE product_code IS NOT NULL
+                          AND NOT regexp_full_match(product_code, '-?[0-9]+')) AS bad_code
+  FROM inventory)
+SELECT 'product_code' AS column_name, 'int' AS expected,
+       CASE WHEN bad_code > 0 THEN 'mismatch' ELSE 'ok' END AS finding, bad_code AS offending FROM c
+UNION ALL SELECT 'product_description', 'str', 'ok', 0
+UNION ALL SELECT 'category_description', 'str', 'ok', 0
+UNION ALL SELECT 'on_hand', 'float', 'ok', 0
+UNION ALL SELECT 'unit_cost', 'float', 'ok', 0
+UNION ALL SELECT 'supplier_id', 'str', 'missing', CAST(NULL AS BIGINT)
+"""

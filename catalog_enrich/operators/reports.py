@@ -386,3 +386,10 @@ SELECT source_filename, row_number, reason FROM (
     CASE WHEN NOT failure AND points < 60 THEN 'low_score' END,
     CASE WHEN confidence < 0.5 THEN 'low_confidence' END], lambda x: x IS NOT NULL)) AS reason
   FROM runrows WHERE status = 'flagged')""", "all")
+
+APPROX_TOP_DESCRIPTIONS_SQL = """
+SELECT product_description, CAST(count(*) AS DOUBLE) AS est_count
+FROM inventory WHERE product_description IS NOT NULL
+GROUP BY product_description
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM inventory)
+"""

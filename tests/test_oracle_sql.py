@@ -17,6 +17,8 @@ from catalog_enrich.plans import jobs
 from catalog_enrich.sources import feeds
 
 CASES = {
+    "approx_top_descriptions": reports.APPROX_TOP_DESCRIPTIONS_SQL,
+    "schema_check": quality.SCHEMA_CHECK_SQL,
     "run_category_extraction": run_plan.RUN_CATEGORY_EXTRACTION_SQL,
     "resume_extraction_run": run_plan.RESUME_EXTRACTION_RUN_SQL,
     "audit_outputs": run_plan.AUDIT_OUTPUTS_SQL,
