@@ -432,3 +432,125 @@ PROCESS_CATEGORY_BATCH_SQL = (hybrid_rows_sql(["Beef Chuck"], "exact")
                               + f"SELECT {_HYBRID_COLS} FROM runrows")
 QUALITY_SPLIT_SQL = (hybrid_rows_sql(["Beef Chuck"], "all")
                      + "SELECT source_filename, row_number, confidence, needs_review, status FROM runrows")
+
+
+def _dynamic_sql(mode: str) -> str:
+    """Reference SQL (DuckDB) for the per-primal extraction (``dynamic``) or per category (``categories``)."""
+    from catalog_enrich.functions.replies import _PARSED
+    from catalog_enrich.operators.rules import _NW, _WS, _sql_literal, _sql_whole
+    from catalog_enrich.operators.scoring import VALID_UNITS
+    from catalog_enrich.operators.taxonomy import CUT_TAXONOMY_SQL, GRADE_TAXONOMY_SQL
+
+    grade_fill = " ".join(
+        f"WHEN regexp_matches(lower(d), {_sql_literal(_sql_whole([w], True).replace('(?i)', ''))}) "
+        f"THEN '{v}'" for w, v in BACKFILL_GRADES)
+    size = _sql_literal(r"([0-9]+(?:\.[0-9]+)?)" + _WS + r"*(?:(#)|(oz|lb|kg|g)(?:$|" + _NW + "))")
+    units = ", ".join(f"'{u}'" for u in VALID_UNITS)
+    if mode == "dynamic":
+        rows = """
+rows_ AS (
+  SELECT i.product_description AS d, i.category_description AS category,
+    coalesce(
+      (SELECT primal FROM primals p WHERE i.category_description = 'Beef ' || p.primal
+       ORDER BY ord, primal LIMIT 1),
+      CASE WHEN contains(lower(i.category_description), 'beef')
+                OR contains(lower(i.category_description), 'steak') THEN
+        (SELECT primal FROM primals p WHERE contains(lower(i.category_description), lower(p.primal))
+         ORDER BY ord, primal LIMIT 1) END,
+      (SELECT primal FROM primals p WHERE contains(lower(i.product_description), lower(p.primal))
+       ORDER BY ord, primal LIMIT 1),
+      'Generic') AS primal
+  FROM inventory i WHERE i.product_description IS NOT NULL)"""
+    else:
+        rows = r"""
+rows_ AS (
+  SELECT 'Beef ' || p.primal AS category, i.source_filename, i.row_number, i.product_code,
+         i.product_description AS d, p.primal
+  FROM inventory i JOIN primals p
+    ON lower(regexp_replace(i.category_description, '^[\s\x{0B}\x{85}\p{Z}]+|[\s\x{0B}\x{85}\p{Z}]+$', '', 'g'))
+       = lower('Beef ' || p.primal)
+  WHERE i.product_description IS NOT NULL)"""
+    env = _PARSED + f"""
+, cuts_all AS (SELECT primal, primal_ord, cut, cut_ord FROM ({CUT_TAXONOMY_SQL})),
+primals AS (SELECT primal, min(primal_ord) AS ord FROM cuts_all GROUP BY primal),
+canon_cuts AS (SELECT DISTINCT primal, lower(cut) AS canon FROM cuts_all),
+gterms AS (SELECT lower(term) AS term, arg_min(lower(grade), grade_ord) AS canon
+           FROM (SELECT grade, grade_ord, unnest(list_prepend(grade, synonyms)) AS term
+                 FROM ({GRADE_TAXONOMY_SQL}))
+           GROUP BY lower(term)),
+chosen AS (
+  SELECT context, description,
+         arg_max(status, (usable, requested_at, reply_id)) AS rstatus,
+         arg_max(j, (usable, requested_at, reply_id)) AS j,
+         arg_max(error, (usable, requested_at, reply_id)) AS rerror
+  FROM (SELECT *, response IS NOT NULL AND status IN ('ok', 'empty') AS usable
+        FROM parsed WHERE model = 'large-chat-2')
+  GROUP BY context, description),
+{rows},
+env AS (
+  SELECT r.*, c.rstatus, c.rerror,
+    coalesce(c.rstatus IN ('ok', 'empty'), false) AS success,
+    CASE WHEN c.rstatus = 'ok' THEN c.j END AS j,
+    CASE WHEN c.rstatus IN ('ok', 'empty') THEN json_extract_string(c.j, '$.grade') END AS raw_grade,
+    CASE WHEN c.rstatus IN ('ok', 'empty') THEN TRY_CAST(json_extract_string(c.j, '$.size') AS DOUBLE) END
+      AS raw_size
+  FROM rows_ r LEFT JOIN chosen c ON c.context = r.primal AND c.description = r.d),
+payload AS (
+  SELECT *,
+    CASE WHEN success THEN nullif(json_extract_string(j, '$.species'), 'null') END AS species,
+    CASE WHEN success THEN nullif(json_extract_string(j, '$.subprimal'), 'null') END AS subprimal,
+    CASE WHEN success THEN CASE WHEN raw_grade IS NULL OR raw_grade IN ('', 'null')
+                                THEN CASE {grade_fill} END ELSE raw_grade END END AS grade,
+    success AND (raw_size IS NULL OR raw_size = 0) AND regexp_matches(d, {size}) AS size_hit,
+    CASE WHEN success THEN nullif(json_extract_string(j, '$.brand'), 'null') END AS brand,
+    CASE WHEN success THEN nullif(json_extract_string(j, '$.size_uom'), 'null') END AS uom0
+  FROM env),
+filled AS (
+  SELECT *,
+    CASE WHEN size_hit THEN CAST(regexp_extract(d, {size}, 1) AS DOUBLE)
+         WHEN success THEN raw_size END AS size,
+    CASE WHEN size_hit THEN coalesce(nullif(regexp_extract(d, {size}, 2), ''), regexp_extract(d, {size}, 3))
+         ELSE uom0 END AS size_uom,
+    CASE WHEN success THEN NULL
+         WHEN rstatus = 'failed' THEN coalesce(rerror, 'Request failed')
+         WHEN rstatus = 'invalid_json' THEN 'JSON parse error: reply holds no valid JSON object'
+         WHEN rstatus = 'not_object' THEN 'JSON parse error: reply is not a JSON object'
+         ELSE 'No JSON found in response' END AS error
+  FROM payload)
+"""
+    if mode == "dynamic":
+        return env + """
+SELECT d AS description, category, primal, species, subprimal, grade, size, size_uom, brand, success, error
+FROM filled
+"""
+    return env + f"""
+, sc AS (
+  SELECT f.*, cc.canon AS cut_canon, g.canon AS grade_canon,
+         coalesce(f.subprimal <> '', false) AS cut_present, coalesce(f.grade <> '', false) AS grade_present,
+         coalesce(f.size_uom <> '', false) AS unit_present, coalesce(f.size <> 0, false) AS size_present
+  FROM filled f LEFT JOIN canon_cuts cc ON cc.primal = f.primal AND cc.canon = lower(f.subprimal)
+                LEFT JOIN gterms g ON g.term = lower(f.grade)),
+pts AS (
+  SELECT *, 50 + CASE WHEN cut_present AND cut_canon IS NOT NULL THEN 30 ELSE 0 END
+            + CASE WHEN grade_present AND grade_canon IS NOT NULL THEN 10 ELSE 0 END
+            + CASE WHEN unit_present AND size_uom IN ({units}) THEN 5 ELSE 0 END
+            + CASE WHEN cut_present OR grade_present OR size_present THEN 5 ELSE 0 END AS points
+  FROM sc)
+SELECT category, source_filename, row_number, product_code,
+  CASE WHEN success THEN species END AS species, primal,
+  CASE WHEN NOT success THEN NULL WHEN cut_present AND cut_canon IS NOT NULL THEN cut_canon
+       ELSE subprimal END AS subprimal,
+  CASE WHEN NOT success THEN NULL WHEN grade_present AND grade_canon IS NOT NULL THEN grade_canon
+       ELSE grade END AS grade,
+  CASE WHEN success THEN size END AS size, CASE WHEN success THEN size_uom END AS size_uom,
+  CASE WHEN success THEN brand END AS brand,
+  CASE WHEN success THEN least(points, 100) / 100.0 ELSE 0.0 END AS confidence,
+  CASE WHEN success THEN (cut_present AND cut_canon IS NULL) OR (grade_present AND grade_canon IS NULL)
+            OR (unit_present AND size_uom NOT IN ({units})) OR points < 60 ELSE true END AS needs_review
+FROM pts
+"""
+
+
+# Reference SQL (DuckDB dialect) for the per-primal and per-category extraction.
+EXTRACT_DYNAMIC_SQL = _dynamic_sql("dynamic")
+EXTRACT_CATEGORIES_SQL = _dynamic_sql("categories")

@@ -17,6 +17,8 @@ from catalog_enrich.plans import jobs
 from catalog_enrich.sources import feeds
 
 CASES = {
+    "extract_dynamic": extraction.EXTRACT_DYNAMIC_SQL,
+    "extract_categories": extraction.EXTRACT_CATEGORIES_SQL,
     "approx_top_descriptions": reports.APPROX_TOP_DESCRIPTIONS_SQL,
     "schema_check": quality.SCHEMA_CHECK_SQL,
     "run_category_extraction": run_plan.RUN_CATEGORY_EXTRACTION_SQL,
