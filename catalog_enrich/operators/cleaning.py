@@ -249,3 +249,14 @@ SELECT itemnumber, productdescription, productdescription2,
   END AS product_description
 FROM product_export
 """
+
+TRANSFORM_PRODUCT_EXPORT_SQL = f"""
+SELECT itemnumber, productdescription, productdescription2, branddescription AS brand, uom,
+       itemnumber AS product_code,
+       CASE WHEN productdescription IS NULL AND (productdescription2 IS NULL
+                 OR {_TRIM.format(x="productdescription2")} = '') THEN NULL
+            ELSE {_TRIM.format(x="concat_ws(' ', productdescription, " + _SECOND_PART + ")")}
+       END AS product_description,
+       productcategory AS category_description
+FROM product_export
+"""

@@ -17,6 +17,7 @@ from catalog_enrich.plans import jobs
 from catalog_enrich.sources import feeds
 
 CASES = {
+    "transform_product_export": cleaning.TRANSFORM_PRODUCT_EXPORT_SQL,
     "extract_dynamic": extraction.EXTRACT_DYNAMIC_SQL,
     "extract_categories": extraction.EXTRACT_CATEGORIES_SQL,
     "approx_top_descriptions": reports.APPROX_TOP_DESCRIPTIONS_SQL,
