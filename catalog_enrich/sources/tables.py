@@ -20,10 +20,12 @@ TABLES = ("feed_files", "feed_lines", "sheet_rows", "inventory", "model_replies"
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Round-robin repartition ``df`` only when it has fewer than ``min_partitions`` partitions."""
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access: leave the scan as planned
+        return df
+    return df.repartition(target) if partitions < target else df
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str, spread_rows: bool = True) -> DataFrame:
