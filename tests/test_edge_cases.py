@@ -137,3 +137,39 @@ def test_category_filters(spark):
         ["Beef Chuck", "Frozen Beef Chuck", "beef chuck-eye", "Beef Chuck "])
     # '.' is literal text, not a wildcard: only the category holding "f.c" itself matches.
     assert cats(filter_category_contains(df, "f.c")) == ["Beef.Chuck"]
+
+
+# Descriptions made up for the test, with the attributes and scores worked out by
+# hand for the built-in profile.
+PROFILE_CASES = [
+    ("Flat Iron Prime 8oz", "flat iron", "prime", 8.0, "oz", None, False, 1.0, False),
+    ("Chuck Roll 10# Choice", "chuck roll", "choice", 10.0, "#", None, False, 1.0, False),
+    ("Clod Heart (Ch)", "clod", None, None, None, None, False, 0.85, False),
+    ("Bone-In Arm Roast 2/5kg", "bone in arm", None, 5.0, "kg", None, True, 0.9, False),
+    ("Top Blade Creekstone Angus 8oz", "top blade", "creekstone angus", 8.0, "oz", "Angus 8oz", False, 1.0,
+     False),
+    ("Brisket No Roll", "chuck roll", None, None, None, None, False, 0.85, False),
+    ("Stew Wagyu", None, "wagyu", None, None, "Wagyu", False, 0.65, False),
+    ("Stew 1.5 LB", None, None, 1.5, "lb", None, False, 0.6, False),
+    ("Stew 0oz", None, None, 0.0, "oz", None, False, 0.55, True),
+    ("Stew 5 lbs", None, None, None, None, None, False, 0.5, True),
+]
+
+
+def test_built_in_profile_rules_and_scores(spark):
+    from catalog_enrich.operators.extraction import rule_scored
+    from catalog_enrich.operators.profiles import default_taxonomy_rows
+
+    vocab = Vocabulary.from_taxonomy(default_taxonomy_rows(spark))
+    df = spark.createDataFrame([(c[0],) for c in PROFILE_CASES], "product_description string")
+    got = {r.product_description: r for r in rule_scored(df, vocab, "Chuck").collect()}
+    for desc, sub, grade, size, unit, brand, bone, conf, review in PROFILE_CASES:
+        r = got[desc]
+        assert (r.subprimal, r.grade, r.size, r.size_uom, r.brand, r.bone_in, r.confidence, r.needs_review) == (
+            sub, grade, size, unit, brand, bone, conf, review), desc
+    sc = score_columns(vocab, "Chuck", F.col("s"), F.col("g"), F.col("z"), F.col("u"))
+    pairs = spark.createDataFrame([("Chuck Roll", "AAA", 9.0, "pounds"), ("scotty", None, None, None)],
+                                  "s string, g string, z double, u string")
+    got = [tuple(r) for r in pairs.select(sc["subprimal"], sc["grade"], sc["confidence"],
+                                          sc["needs_review"]).collect()]
+    assert got == [("chuck roll", "choice", 0.95, True), ("scotty", None, 0.55, True)]
