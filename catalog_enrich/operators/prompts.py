@@ -70,11 +70,20 @@ def build_fewshot_prompts(taxonomy_rows: DataFrame) -> DataFrame:
             .withColumn("system_prompt", system))
 
 
-def fewshot_user_prompt(primal: str, description: str, example_cuts: list[str]) -> str:
-    """User message: one example reply per example cut, then the description to label."""
-    lines = [f"Examples for {primal}:"]
-    for cut in example_cuts:
-        lines.append('{"species": "beef", "primal": "%s", "subprimal": "%s", "grade": null, '
-                     '"size": null, "size_uom": null, "brand": null}' % (primal, cut))
-    lines.append(f"Description: {description}")
-    return "\n".join(lines)
+def build_fewshot_user_prompts(requests: DataFrame, fewshot: DataFrame) -> DataFrame:
+    """User messages for ``(primal, description)`` requests: one example reply per example cut.
+
+    ``fewshot`` is the output of :func:`build_fewshot_prompts` (one row per
+    primal, so the join is against a table the size of the workbook).
+    """
+    def example(cut):
+        return F.format_string(
+            '{"species": "beef", "primal": "%s", "subprimal": "%s", "grade": null, '
+            '"size": null, "size_uom": null, "brand": null}', F.col("primal"), cut)
+
+    examples = F.array_join(F.transform(F.col("example_cuts"), example), "\n")
+    user = F.concat(F.lit("Examples for "), F.col("primal"), F.lit(":\n"), examples,
+                    F.lit("\nDescription: "), F.col("description"))
+    return (requests.join(F.broadcast(fewshot.select("primal", "example_cuts", "system_prompt")),
+                          "primal", "left")
+            .withColumn("user_prompt", user))

@@ -173,3 +173,26 @@ def test_built_in_profile_rules_and_scores(spark):
     got = [tuple(r) for r in pairs.select(sc["subprimal"], sc["grade"], sc["confidence"],
                                           sc["needs_review"]).collect()]
     assert got == [("chuck roll", "choice", 0.95, True), ("scotty", None, 0.55, True)]
+
+
+def test_broken_rule_is_reported_and_others_still_run(spark):
+    df = spark.createDataFrame([("f", 0, None, "1234"), ("f", 1, "Chuck", "12345678")],
+                               "source_filename string, row_number long, product_description string, "
+                               "product_code string")
+    rules_ = {"description_present": lambda d: d["product_description"].isNotNull(),
+              "needs_missing_column": lambda d: d["no_such_column"] > 0,
+              "code_digits": lambda d: d["product_code"].rlike(r"^[0-9]{8}$")}
+    got = sorted((r.rule, r.row_number) for r in quality.rule_violations(df, rules_).collect())
+    assert got == [("code_digits", 0), ("description_present", 0), ("needs_missing_column_error", None)]
+
+
+def test_fewshot_user_prompts(spark):
+    from catalog_enrich.operators.prompts import build_fewshot_prompts, build_fewshot_user_prompts
+    tax = spark.createDataFrame(TAXONOMY, "sheet string, sheet_ord int, row int, name string, synonyms string")
+    fewshot = build_fewshot_prompts(tax)
+    requests = spark.createDataFrame([("Chuck", "CR 18# CH"), ("Rib", "Ribeye Lip On")],
+                                     "primal string, description string")
+    got = {r.primal: r for r in build_fewshot_user_prompts(requests, fewshot).collect()}
+    assert got["Chuck"].user_prompt.count('"subprimal"') == 2
+    assert "Chuck Roll" in got["Chuck"].user_prompt and got["Chuck"].user_prompt.endswith("CR 18# CH")
+    assert got["Rib"].user_prompt.count('"subprimal"') == 1
