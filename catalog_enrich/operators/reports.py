@@ -393,3 +393,37 @@ FROM inventory WHERE product_description IS NOT NULL
 GROUP BY product_description
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM inventory)
 """
+
+
+def stock_valuation_by_family(inventory: DataFrame, replies: DataFrame, vocab,
+                              categories: list[str] | None = None) -> DataFrame:
+    """Stock on hand and its value per category, product family and supplier file.
+
+    Rows are scored as in a category run; a row is valued when both ``on_hand``
+    and ``unit_cost`` are present, not NaN and not negative.  ``valued_rows``
+    counts them, ``on_hand`` and ``stock_value`` (on hand times unit cost) sum
+    over them.  One grouped aggregate, partially aggregated before the shuffle.
+    """
+    from catalog_enrich.operators.cleaning import union_categories
+    from catalog_enrich.operators.extraction import hybrid_scored
+
+    categories = categories or ["Beef Chuck"]
+    base = inventory.select("source_filename", "row_number", "product_code", "product_description",
+                            "category_description", "on_hand", "unit_cost")
+    rows = union_categories(base, categories).withColumnRenamed("requested", "context")
+    scored = hybrid_scored(rows, replies, vocab, contexts=categories)
+    fam = F.concat_ws("", F.col("category_description"), F.col("subprimal"), F.col("grade"),
+                      size_text(F.col("size")))
+
+    def usable(c: str):
+        return F.col(c).isNotNull() & ~F.isnan(c) & (F.col(c) >= 0)
+
+    valued = usable("on_hand") & usable("unit_cost")
+    return (scored.select(F.col("context").alias("category"), fam.alias("product_family"),
+                          "source_filename", valued.alias("_v"), "on_hand", "unit_cost")
+            .groupBy("category", "product_family", "source_filename")
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.count_if("_v").cast("long").alias("valued_rows"),
+                 F.coalesce(F.sum(F.when(F.col("_v"), F.col("on_hand"))), F.lit(0.0)).alias("on_hand"),
+                 F.coalesce(F.sum(F.when(F.col("_v"), F.col("on_hand") * F.col("unit_cost"))),
+                            F.lit(0.0)).alias("stock_value")))

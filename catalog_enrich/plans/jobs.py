@@ -613,3 +613,9 @@ def reply_rule_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
 def code_description_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Product codes carrying more than one description."""
     return reports.code_description_conflicts(_inv(spark, base_dir))
+
+
+def stock_valuation_by_family(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stock on hand and value per product family and supplier file of the beef chuck rows."""
+    return reports.stock_valuation_by_family(_inv(spark, base_dir), _replies(spark, base_dir),
+                                             _vocab(spark, base_dir), [DEFAULT_CATEGORY])

@@ -132,3 +132,34 @@ def test_supplier_summary_and_family_overlap(spark, odd):
         files[f].add(r["source_filename"])
     got = {r["product_family"]: (r["files"], r["rows"]) for r in rows(jobs.family_supplier_overlap(spark, odd))}
     assert got == {f: (len(files[f]), n) for f, n in fam.items()}
+
+
+def test_stock_valuation_matches_plain_python(spark, odd):
+    import math
+    inv = rows(read_table(spark, odd, "inventory"))
+    log = rows(read_table(spark, odd, "model_replies"))
+    tax = rows(read_table(spark, odd, "taxonomy_rows"))
+    sel = [r for r in inv if r["category_description"] is not None
+           and "beef chuck" in r["category_description"].lower()]
+    scored = brute.hybrid(sel, log, tax)
+    exp = {}
+    for r, s in zip(sel, scored):
+        size = s["size"]
+        size_text = "" if size is None else (str(int(size)) if size == int(size) else repr(size))
+        fam = "".join(x or "" for x in [r["category_description"], s["subprimal"], s["grade"]]) + size_text
+        key = ("Beef Chuck", fam, r["source_filename"])
+        e = exp.setdefault(key, [0, 0, 0.0, 0.0])
+        e[0] += 1
+        oh, uc = r["on_hand"], r["unit_cost"]
+        if oh is not None and uc is not None and not math.isnan(oh) and not math.isnan(uc) and oh >= 0 and uc >= 0:
+            e[1] += 1
+            e[2] += oh
+            e[3] += oh * uc
+    got = {(r["category"], r["product_family"], r["source_filename"]): r
+           for r in rows(jobs.stock_valuation_by_family(spark, odd))}
+    assert set(got) == set(exp)
+    for k, (n, v, oh, val) in exp.items():
+        g = got[k]
+        assert (g["rows"], g["valued_rows"]) == (n, v)
+        assert abs(g["on_hand"] - oh) <= 1e-6 * max(1.0, abs(oh))
+        assert abs(g["stock_value"] - val) <= 1e-6 * max(1.0, abs(val))
