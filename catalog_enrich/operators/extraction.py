@@ -365,7 +365,7 @@ chosen AS (
   GROUP BY context, description),
 req AS (
   SELECT i.source_filename, i.row_number, i.product_code, i.product_description,
-         i.category_description, x.context, x.primal, i.product_description AS d
+         i.category_description, i.on_hand, i.unit_cost, x.context, x.primal, i.product_description AS d
   FROM inventory i JOIN ctx x ON {cond}),
 joined AS (
   SELECT r.*, c.rstatus, c.j,
@@ -413,7 +413,7 @@ scored AS (
     CASE WHEN failure THEN true ELSE (cut_present AND cut_canon IS NULL)
          OR (grade_present AND grade_canon IS NULL) OR (unit_present AND uom NOT IN ({units}))
          OR points < 60 END AS needs_review,
-    failure, points, cut_present AND cut_canon IS NULL AS cut_invalid,
+    failure, points, on_hand, unit_cost, cut_present AND cut_canon IS NULL AS cut_invalid,
     grade_present AND grade_canon IS NULL AS grade_invalid,
     unit_present AND uom NOT IN ({units}) AS unit_invalid
   FROM pts),

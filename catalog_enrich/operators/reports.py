@@ -427,3 +427,17 @@ def stock_valuation_by_family(inventory: DataFrame, replies: DataFrame, vocab,
                  F.coalesce(F.sum(F.when(F.col("_v"), F.col("on_hand"))), F.lit(0.0)).alias("on_hand"),
                  F.coalesce(F.sum(F.when(F.col("_v"), F.col("on_hand") * F.col("unit_cost"))),
                             F.lit(0.0)).alias("stock_value")))
+
+STOCK_VALUATION_BY_FAMILY_SQL = _rows_sql(["Beef Chuck"], """
+, v AS (
+  SELECT category, source_filename, on_hand, unit_cost,
+         coalesce(category_description, '') || coalesce(subprimal, '') || coalesce(grade, '')
+         || coalesce(regexp_replace(CAST(size AS VARCHAR), '\\.0$', ''), '') AS product_family,
+         on_hand IS NOT NULL AND NOT isnan(on_hand) AND on_hand >= 0
+         AND unit_cost IS NOT NULL AND NOT isnan(unit_cost) AND unit_cost >= 0 AS valued
+  FROM runrows)
+SELECT category, product_family, source_filename, count(*) AS rows,
+       count(*) FILTER (WHERE valued) AS valued_rows,
+       coalesce(sum(on_hand) FILTER (WHERE valued), 0.0) AS on_hand,
+       coalesce(sum(on_hand * unit_cost) FILTER (WHERE valued), 0.0) AS stock_value
+FROM v GROUP BY category, product_family, source_filename""")

@@ -17,6 +17,7 @@ from catalog_enrich.plans import jobs
 from catalog_enrich.sources import feeds
 
 CASES = {
+    "stock_valuation_by_family": reports.STOCK_VALUATION_BY_FAMILY_SQL,
     "transform_product_export": cleaning.TRANSFORM_PRODUCT_EXPORT_SQL,
     "extract_dynamic": extraction.EXTRACT_DYNAMIC_SQL,
     "extract_categories": extraction.EXTRACT_CATEGORIES_SQL,
@@ -85,7 +86,7 @@ CASES = {
 
 def _norm(v):
     if isinstance(v, float):
-        return "NaN" if v != v else round(v, 9)
+        return "NaN" if v != v else float(f"{v:.12g}")
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
