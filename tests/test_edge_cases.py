@@ -55,10 +55,12 @@ def test_routing_and_primal_inference(spark):
 def test_score_examples(spark):
     v = _vocab(spark)
     df = spark.createDataFrame([("Chuck Roll", "AAA", 9.0, "pounds"), ("scotty", None, None, None),
-                                ("chuck roll", "choice", 10.0, "#"), (None, None, 0.0, "oz"), (None, None, None, None)],
+                                ("chuck roll", "choice", 10.0, "#"), (None, None, 0.0, "oz"),
+                                (None, None, None, None)],
                                "s string, g string, z double, u string")
     sc = score_columns(v, "Chuck", F.col("s"), F.col("g"), F.col("z"), F.col("u"))
-    got = [tuple(r) for r in df.select(sc["subprimal"], sc["grade"], sc["confidence"], sc["needs_review"]).collect()]
+    picked = df.select(sc["subprimal"], sc["grade"], sc["confidence"], sc["needs_review"])
+    got = [tuple(r) for r in picked.collect()]
     assert got == [("chuck roll", "choice", 0.95, True), ("scotty", None, 0.55, True),
                    ("chuck roll", "choice", 1.0, False), (None, None, 0.55, True), (None, None, 0.5, True)]
 
@@ -110,7 +112,8 @@ def test_rare_value_boundary(spark):
                                      "location string")
     assert quality.rare_values(df, ["category_description"]).count() == 0
     more = spark.createDataFrame([("f", 100, "common", None)], df.schema)
-    assert [r.value for r in quality.rare_values(df.unionByName(more), ["category_description"]).collect()] == ["once"]
+    rare = quality.rare_values(df.unionByName(more), ["category_description"])
+    assert [r.value for r in rare.collect()] == ["once"]
 
 
 def test_latin1_file_is_decoded_whole(spark):

@@ -89,7 +89,8 @@ def test_ingest_lineage_is_dense_and_rows_match(spark, sf001):
     expected_text = sum(len(_kept(f, texts)[1]) for f, _, texts in files.values())
     sheets = rows(read_table(spark, sf001, "sheet_rows"))
     xlsx = {r["file_id"] for r in rows(read_table(spark, sf001, "feed_files")) if r["extension"] == "xlsx"}
-    expected_xlsx = sum(1 for r in sheets if r["file_id"] in xlsx and r["sheet_ord"] == 0 and r["row_index"] > 0)
+    expected_xlsx = sum(1 for r in sheets
+                        if r["file_id"] in xlsx and r["sheet_ord"] == 0 and r["row_index"] > 0)
     assert len(staged) == expected_text + expected_xlsx
     assert all(r["category_description"] is not None for r in staged)
 
@@ -119,5 +120,7 @@ def test_ingest_outputs_agree_with_direct_scans(spark, sf001):
     from catalog_enrich.session import new_run_dir
     files, lines, sheets = (read_table(spark, sf001, t) for t in ("feed_files", "feed_lines", "sheet_rows"))
     res = ingest_directory(files, lines, sheets, new_run_dir(spark, "ingest-test"))
-    assert sorted(map(tuple, res.rejects.collect())) == sorted(map(tuple, jobs.ingest_rejects(spark, sf001).collect()))
-    assert sorted(map(tuple, res.quarantine.collect())) == sorted(map(tuple, jobs.scan_bad_lines(spark, sf001).collect()))
+    direct_rejects = jobs.ingest_rejects(spark, sf001).collect()
+    direct_quarantine = jobs.scan_bad_lines(spark, sf001).collect()
+    assert sorted(map(tuple, res.rejects.collect())) == sorted(map(tuple, direct_rejects))
+    assert sorted(map(tuple, res.quarantine.collect())) == sorted(map(tuple, direct_quarantine))
