@@ -110,8 +110,9 @@ def find_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter(secrets, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind in basic]
-    return found.select("row.doc_id", *counts,
+    def number(kind: str) -> Column:
+        return F.size(F.filter(secrets, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("row.doc_id", *map(number, basic),
                         F.sha2(listed(F.filter(secrets, lambda s: s["kind"].isin(*basic))), 256).alias("base_sha256"),
                         listed(secrets).alias("spans"))
