@@ -94,7 +94,7 @@ def brand_rule_expr(description: Column) -> Column:
     low = F.lower(description)
     expr = None
     for kw in BRAND_KEYWORDS:
-        pattern = (rf"(?iu){WORD_CHAR}*" + kw + rf"{WORD_CHAR}*(?:(?U:\s)+{WORD_CHAR}+)*")
+        pattern = (rf"(?iu){WORD_CHAR}*" + kw + rf"{WORD_CHAR}*(?:(?U:\s)++{WORD_CHAR}++)*+")
         cond = F.contains(low, F.lit(kw))
         val = F.nullif(F.regexp_extract(description, pattern, 0), F.lit(""))
         expr = F.when(cond, val) if expr is None else expr.when(cond, val)

@@ -75,7 +75,7 @@ def decoded_lines(feed_files: DataFrame, feed_lines: DataFrame,
 
 def _field_pattern(sep: str) -> str:
     s = "\\t" if sep == "\t" else sep
-    return f'{s}("(?:[^"]|"")*"(?={s}|$)|[^{s}]*)'
+    return f'{s}("(?:[^"]++|"")*+"(?={s}|$)|[^{s}]*)'
 
 
 def split_fields(text: Column, extension: Column, empty_as_null: bool = True) -> Column:
@@ -98,7 +98,7 @@ def split_fields(text: Column, extension: Column, empty_as_null: bool = True) ->
 
 
 def _unquote(field: Column, empty_as_null: bool = True) -> Column:
-    quoted = field.rlike(r'(?s)^"(?:[^"]|"")*"$')
+    quoted = field.rlike(r'(?s)^"(?:[^"]++|"")*+"$')
     inner = F.regexp_replace(F.substring(field, F.lit(2), F.length(field) - 2), '""', '"')
     value = F.when(quoted, inner).otherwise(field)
     return F.when(value != F.lit(""), value) if empty_as_null else value
@@ -276,8 +276,8 @@ def with_layout(headers: DataFrame) -> DataFrame:
 
     ``pos_<standard column>``: 1-based positions of the headers mapping to it,
     left to right.  ``extra_columns``: the other headers as ``(key, pos)``,
-    keyed by the trimmed header (``Unnamed: k`` when empty), first occurrence
-    of a key winning.
+    keyed by the trimmed header (``Unnamed: k`` when empty).  A header that
+    occurs again gets a number, as in ``Qty``, ``Qty.1``.
     """
     pos = _standard_positions(F.col("header"))
     aliases = [a for t in STANDARD_COLUMNS for a in HEADER_ALIASES[t]]
@@ -285,19 +285,33 @@ def with_layout(headers: DataFrame) -> DataFrame:
         F.coalesce(F.nullif(trim_ws(h), F.lit("")),
                    F.concat(F.lit("Unnamed: "), i.cast("string"))).alias("key"),
         (i + 1).cast("int").alias("pos")))
+    entries = F.filter(entries, lambda e: ~F.lower(e["key"]).isin(*aliases))
     keys = F.transform(entries, lambda e: e["key"])
 
-    def keep(e: Column, i: Column) -> Column:
-        earlier = F.when(i == 0, F.array().cast("array<string>")).otherwise(F.slice(keys, F.lit(1), i))
-        return ~F.lower(e["key"]).isin(*aliases) & ~F.array_contains(earlier, e["key"])
+    def numbered(e: Column, i: Column) -> Column:
+        times = F.size(F.filter(keys, lambda k, j: (k == e["key"]) & (j < i)))
+        name = F.concat(e["key"], F.lit("."), times.cast("string"))
+        # A header may already be called like the numbered name; its position tells them apart.
+        name = F.when(F.array_contains(keys, name), F.concat(name, F.lit("."), e["pos"].cast("string"))).otherwise(name)
+        return F.struct(F.when(times == 0, e["key"]).otherwise(name).alias("key"), e["pos"].alias("pos"))
 
     cols = {"pos_" + t: pos[t] for t in STANDARD_COLUMNS}
-    cols["extra_columns"] = F.filter(entries, keep)
+    cols["extra_columns"] = F.transform(entries, numbered)
     return headers.withColumns(cols)
 
 
+#: Texts that stand for a missing value in supplier files, exactly as written.
+MISSING_TEXTS = ("#N/A", "#N/A N/A", "#NA", "N/A", "n/a", "NA", "<NA>", "NULL", "null", "None", "NaN", "nan", "-NaN",
+                 "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN")
+
+
 def _bind(rows: DataFrame) -> DataFrame:
-    """Standard columns by the file's layout (first non-null on collisions), trimmed; extras as a map."""
+    """Standard columns by the file's layout (first non-null on collisions), trimmed; extras as a map.
+
+    Texts that stand for a missing value are null.
+    """
+    rows = rows.withColumn("fields", F.transform("fields", lambda f: F.when(~f.isin(*MISSING_TEXTS), f)))
+
     def first_value(positions: Column) -> Column:
         vals = F.transform(positions, lambda i: F.try_element_at(F.col("fields"), i))
         return F.try_element_at(F.filter(vals, lambda v: v.isNotNull()), F.lit(1))
