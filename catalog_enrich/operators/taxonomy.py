@@ -17,10 +17,6 @@ from pyspark.sql import functions as F
 
 from catalog_enrich.functions.text import trim_ws, whole_word_match
 
-#: Upper bound on vocabulary terms compiled into expressions.  The workbook is a
-#: hand-maintained sheet; anything this large is a wrong input, not a vocabulary.
-MAX_VOCABULARY_TERMS = 20_000
-
 
 def _synonym_list(cell: Column) -> Column:
     """Comma-split synonym cell, each part trimmed, order and empty parts kept."""
@@ -107,9 +103,6 @@ class Vocabulary:
             F.lit(None).cast("int").alias("primal_ord"), F.col("grade").alias("name"),
             F.col("grade_ord").alias("ord"), "synonyms")
         collected = cuts_df.unionByName(grades_df).collect()
-        n_terms = sum(1 + len(r.synonyms) for r in collected)
-        if n_terms > MAX_VOCABULARY_TERMS:
-            raise ValueError(f"taxonomy has {n_terms} terms; limit is {MAX_VOCABULARY_TERMS}")
         primal_ord: dict[str, int] = {}
         cuts: dict[str, list[Cut]] = {}
         grades: list[Grade] = []
