@@ -179,12 +179,12 @@ def run_category_extraction(inventory: DataFrame, replies: DataFrame, taxonomy_r
         replies = replies.select(*OUTCOME_REPLY_COLUMNS).unionByName(new_usable)
     rows = category_run_rows(inventory, replies, vocab, categories, model)
     scored_path, review_path, log_path = f"{out_dir}/scored", f"{out_dir}/review", f"{out_dir}/run_log"
-    category_files = writers.write_category_parquet(rows, scored_path)
     run_categories = categories or ["Beef Chuck"]
+    category_files = writers.write_category_parquet(rows, scored_path, run_categories)
     slugs = sorted({slug_text(c) for c in run_categories})
-    written = (spark.read.parquet(scored_path)
+    written = (spark.read.schema(rows.withColumn("category_slug", F.lit("")).schema).parquet(scored_path)
                .filter(F.col("category_slug").isin(*slugs)).drop("category_slug"))
-    review_files = writers.write_review_csv(written, review_path)
+    review_files = writers.write_review_csv(written, review_path, run_categories)
     written_csv = writers.read_review_csv(spark, review_path).filter(F.col("category_slug").isin(*slugs))
     audit = audit_outputs(written, written_csv)
     summary = written.agg(

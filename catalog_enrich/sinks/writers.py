@@ -9,11 +9,12 @@ writer returns what it wrote as a DataFrame read back from storage.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalog_enrich.functions.text import slug
+from catalog_enrich.functions.text import slug, slug_text
 from catalog_enrich.operators.cleaning import OUTPUT_COLUMNS
 
 OUTPUT_SCHEMA_DDL = ("source_filename string, row_number bigint, product_code string, "
@@ -22,6 +23,11 @@ OUTPUT_SCHEMA_DDL = ("source_filename string, row_number bigint, product_code st
                      "confidence double")
 
 
+#: CSV settings that give back every value as it was: spaces, quotes, line breaks, empty texts and nulls.
+CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+               "nullValue": r"\N", "escape": '"'}
+
+
 def _has_data(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -46,9 +52,11 @@ def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
     return sorted(out)
 
 
-def write_review_csv(run_rows: DataFrame, path: str) -> DataFrame:
+def write_review_csv(run_rows: DataFrame, path: str, categories: list[str] | None = None) -> DataFrame:
     """A clean and a flagged CSV (with header) per category, only for non-empty sets.
 
+    A set that an earlier run wrote and this one leaves empty is replaced too, for
+    the categories that have rows and for the requested ``categories``.
     Returns ``category_slug, status, rows`` read back from the written files.
     """
     out = run_rows.select(slug(F.col("category")).alias("category_slug"), "status", *OUTPUT_COLUMNS)
@@ -56,8 +64,14 @@ def write_review_csv(run_rows: DataFrame, path: str) -> DataFrame:
     # advisory size and splits a category holding a large share of the rows
     # over several tasks, so files are neither tiny nor huge.
     (out.hint("rebalance", "category_slug", "status").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").option("header", True)
+     .option("partitionOverwriteMode", "dynamic").options(**CSV_OPTIONS)
      .partitionBy("category_slug", "status").csv(path))
+    spark = run_rows.sparkSession
+    written = {tuple(r) for r in out.select("category_slug", "status").distinct().collect()}
+    for name in {*map(slug_text, categories or []), *(s for s, _ in written)}:
+        for status in ("clean", "flagged"):
+            if (name, status) not in written:
+                _write_empty_set(spark, f"{path}/category_slug={_folder(name)}/status={status}")
     return read_review_csv(run_rows.sparkSession, path).groupBy("category_slug", "status").agg(
         F.count(F.lit(1)).alias("rows"))
 
@@ -68,18 +82,38 @@ def read_review_csv(spark: SparkSession, path: str) -> DataFrame:
         return spark.createDataFrame([], OUTPUT_SCHEMA_DDL + ", category_slug string, status string")
     # Partition columns named in the schema are filled from the folder names.
     return (spark.read.schema(OUTPUT_SCHEMA_DDL + ", category_slug string, status string")
-            .option("header", True).csv(path))
+            .options(**CSV_OPTIONS).option("multiLine", True).csv(path))
+
+
+def _folder(value: str) -> str:
+    """A partition value as Spark writes it in a folder name."""
+    return "".join(f"%{ord(c):02X}" if c < " " or c in "\"#%'*/:=?\\\x7f{[]^" else c for c in value)
+
+
+def _write_empty_set(spark: SparkSession, path: str) -> None:
+    """Let Spark overwrite an output folder with an output that has no rows and so no files."""
+    if _has_data(spark, path):
+        (spark.range(0).select("id", F.col("id").alias("part")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "static").partitionBy("part").parquet(path))
 
 
-def write_category_parquet(run_rows: DataFrame, path: str) -> DataFrame:
+def write_category_parquet(run_rows: DataFrame, path: str, categories: list[str] | None = None) -> DataFrame:
     """Typed rows per category as Parquet; only this run's categories are replaced.
 
+    Requested ``categories`` that now select no rows are replaced by nothing.
     Returns ``category_slug, rows`` for the categories of this run, read back.
     """
     out = run_rows.withColumn("category_slug", slug(F.col("category")))
     (out.hint("rebalance", "category_slug").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("category_slug").parquet(path))
-    written = run_rows.sparkSession.read.parquet(path)
+    spark = run_rows.sparkSession
+    written = spark.read.schema(out.schema).parquet(path)
+    if categories:
+        filled = {r[0] for r in written.select("category_slug").distinct().collect()}
+        current = {r[0] for r in out.select("category_slug").distinct().collect()}
+        for name in filled & set(map(slug_text, categories)) - current:
+            _write_empty_set(spark, f"{path}/category_slug={_folder(name)}")
+        written = spark.read.schema(out.schema).parquet(path)
     slugs = out.select("category_slug").distinct()
     return written.join(slugs, "category_slug", "left_semi").groupBy("category_slug").agg(
         F.count(F.lit(1)).alias("rows"))
@@ -105,7 +139,7 @@ def write_run_log(summary: DataFrame, output_files: list[str], path: str) -> Dat
     log = summary.select(
         "total_rows", "clean_rows", "flagged_rows", "mean_confidence", "bone_in_rows",
         F.when(F.col("flagged_rows") > 0, F.lit(1)).otherwise(F.lit(0)).cast("int").alias("exit_code"),
-        F.array(*[F.lit(p) for p in output_files]).cast("array<string>").alias("output_files"),
+        F.from_json(F.lit(json.dumps(output_files)), "array<string>").alias("output_files"),
         F.lit(run_at).alias("run_at"))
     log.coalesce(1).write.mode("overwrite").json(path)
     return spark.read.schema(log.schema).json(path)
@@ -117,14 +151,13 @@ def write_parquet_and_csv(df: DataFrame, path: str) -> DataFrame:
     spark = df.sparkSession
     df.write.mode("overwrite").parquet(f"{path}/parquet")
     back = spark.read.parquet(f"{path}/parquet")
-    back.write.mode("overwrite").option("header", True).csv(f"{path}/csv")
+    back.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{path}/csv")
     return back
 
 
 def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
     """Read headed CSV files with every column as a string (codes keep their leading zeros)."""
-    return (spark.read.option("header", True).option("inferSchema", False)
-            .option("escape", '"').option("multiLine", False).csv(path))
+    return spark.read.options(**CSV_OPTIONS).option("inferSchema", False).option("multiLine", True).csv(path)
 
 
 def _run_counts_sql(keys: str) -> str:
