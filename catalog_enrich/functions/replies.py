@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 REPLY_FIELDS = ["species", "primal", "subprimal", "grade", "size", "size_uom", "brand"]
 TEXT_FIELDS = ["species", "primal", "subprimal", "grade", "size_uom", "brand"]
 _RAW_SCHEMA = "struct<" + ",".join(f"{f}:string" for f in REPLY_FIELDS) + ">"
+_NUMBER = r"^\s*[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?\s*\z"
 _FENCE = r"(?sU)```(?:json)?\s*(.*?)\s*```"
 
 #: Parse statuses whose reply is usable (an object was recovered).
@@ -24,8 +25,10 @@ USABLE_STATUSES = ("ok", "empty")
 
 def _is_strict_json(text: Column) -> Column:
     wrapped = F.concat(F.lit("["), text, F.lit("]"))
-    return F.coalesce(F.try_parse_json(wrapped).isNotNull() & (F.json_array_length(wrapped) == 1),
-                      F.lit(False))
+    # As a member of an object the text cannot close the array and open another one.
+    member = F.concat(F.lit('{"v":'), text, F.lit("}"))
+    return F.coalesce(F.try_parse_json(wrapped).isNotNull() & (F.json_array_length(wrapped) == 1)
+                      & F.try_parse_json(member).isNotNull(), F.lit(False))
 
 
 def _brace_span(text: Column) -> Column:
@@ -62,19 +65,21 @@ def with_parsed_reply(df: DataFrame, response: str = "response") -> DataFrame:
               .when(keys.isNull(), F.lit("not_object"))
               .when(F.size(keys) == 0, F.lit("empty"))
               .otherwise(F.lit("ok")))
-    df = df.withColumns({"status": status,
+    df = df.withColumns({"status": status, "_variant": F.try_parse_json(F.col("_json")),
                          "_fields": F.from_json(F.col("_json"), _RAW_SCHEMA)})
     ok = F.col("status") == F.lit("ok")
     usable = F.col("status").isin(*USABLE_STATUSES)
     cols = {}
     for f in TEXT_FIELDS:
-        raw = F.col("_fields")[f]
+        kind = F.schema_of_variant(F.try_variant_get("_variant", f"$.{f}", "variant"))
+        raw = F.when(kind == "STRING", F.col("_fields")[f])
         cols[f] = F.when(ok, F.nullif(raw, F.lit("null")))
         cols["raw_" + f] = F.when(usable, raw)
-    cols["size"] = F.when(ok, F.col("_fields")["size"].try_cast("double"))
-    cols["raw_size"] = F.when(usable, F.col("_fields")["size"].try_cast("double"))
+    size = F.when(F.col("_fields")["size"].rlike(_NUMBER), F.col("_fields")["size"].try_cast("double"))
+    cols["size"] = F.when(ok, size)
+    cols["raw_size"] = F.when(usable, size)
     cols["key_list"] = F.when(usable, keys)
-    return df.withColumns(cols).drop("_span", "_json", "_fields")
+    return df.withColumns(cols).drop("_span", "_json", "_variant", "_fields")
 
 
 def parse_responses(model_replies: DataFrame) -> DataFrame:

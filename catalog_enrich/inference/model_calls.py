@@ -1,7 +1,6 @@
 """Batch model inference under a request budget, with retries.
 
-Requests are spread over a fixed number of tasks (``repartition`` by request
-key) and each task calls the model for its share of the budget: with ``n``
+Requests are spread over tasks (``repartition`` by request key) and each task calls the model for its share of the budget: with ``n``
 tasks and a budget of ``r`` requests per minute, a task waits ``60 * n / r``
 seconds between calls.  Retries happen inside the task, per request, so a
 Spark task retry is the only way a paid call is repeated; outcomes are meant to
@@ -16,6 +15,9 @@ executor.
 
 from __future__ import annotations
 
+import json
+import math
+import re
 import time
 from collections.abc import Callable, Iterator
 
@@ -25,19 +27,27 @@ from pyspark.sql import functions as F
 
 OUTCOME_DDL = ("request_key string, context string, description string, attempt int, "
                "response string, error string, requested_at timestamp, latency_ms bigint")
+#: Typical time of a call, from which the number of tasks follows.
+SECONDS_PER_CALL = 2.0
 BACKOFF_SECONDS = (0.5, 1.0, 2.0)
 
 
 def model_infer(requests: DataFrame, client_factory: Callable[[], object],
                 requests_per_minute: float = 100.0, max_attempts: int = 3,
-                accept: Callable[[str], bool] | None = None, tasks: int = 4,
+                accept: Callable[[str], bool] | None = None, tasks: int | None = None,
                 backoff: tuple[float, ...] = BACKOFF_SECONDS) -> DataFrame:
     """Call the model once per request (retrying failures) and return one row per attempt.
 
     ``requests`` needs ``request_key, context, description, prompt``; other
     columns are handed to the client in the ``request`` dict.  ``accept``
     decides whether a reply ends the retries (default: any non-null reply).
+    Without a number of ``tasks`` there are as many as the budget keeps busy, and
+    no more than can run at once.  The result is lazy: write it before using it,
+    as each use would send all requests again.
     """
+    if tasks is None:
+        busy = math.ceil(requests_per_minute * SECONDS_PER_CALL / 60)
+        tasks = max(1, min(busy, requests.sparkSession.sparkContext.defaultParallelism))
     accept = accept or (lambda text: text is not None)
     _ship_by_value(client_factory, accept)
     interval = 60.0 * tasks / requests_per_minute if requests_per_minute > 0 else 0.0
@@ -100,14 +110,16 @@ def _ship_by_value(*objs: object) -> None:
 
 
 def usable_reply_check(text: str | None) -> bool:
-    """Acceptance check for retries: the reply holds a JSON object somewhere."""
-    import json
-    if text is None or text == "":
-        return False
-    for candidate in (text, text[text.find("{"): text.rfind("}") + 1] if "{" in text else ""):
+    """Acceptance check for retries: the reply parser would find a JSON object.
+
+    Like the parser it tries the whole reply, the span of braces and the first
+    fenced block, and the first valid JSON decides.
+    """
+    fenced = re.search(r"```(?:json)?\s*(.*?)\s*```", text or "", re.S)
+    spans = (text or "", (text or "")[(text or "").find("{"):(text or "").rfind("}") + 1], fenced[1] if fenced else "")
+    for candidate in spans:
         try:
-            if isinstance(json.loads(candidate), dict):
-                return True
+            return isinstance(json.loads(candidate), dict)
         except ValueError:
             continue
     return False
