@@ -71,7 +71,7 @@ def default_rules() -> dict[str, Callable[[DataFrame], Column]]:
     return {
         "description_present": lambda d: d["product_description"].isNotNull()
         & (trim_ws(d["product_description"]) != F.lit("")),
-        "code_digits": lambda d: d["product_code"].rlike(r"^[0-9]{8}$"),
+        "code_digits": lambda d: d["product_code"].rlike(r"^[0-9]{8}\z"),
         "on_hand_nonneg": lambda d: d["on_hand"] >= F.lit(0.0),
         "cost_positive": lambda d: (d["unit_cost"] > F.lit(0.0)) & ~F.isnan(d["unit_cost"]),
     }
@@ -82,9 +82,25 @@ RULE_COLUMNS = {"description_present": "product_description", "code_digits": "pr
                 "on_hand_nonneg": "on_hand", "cost_positive": "unit_cost"}
 
 
+def _failing_rules(df: DataFrame, rules: dict[str, Callable[[DataFrame], Column]]) -> set[str]:
+    """Rules that cannot be built, analysed or computed over the table.
+
+    All rules are tried in one aggregate; only if that fails each is tried alone.
+    """
+    def fails(names: list[str]) -> bool:
+        try:
+            df.agg(*[F.count_if(rules[name](df)) for name in names]).collect()
+        except Exception:
+            return True
+        return False
+
+    names = list(rules)
+    return {name for name in names if fails([name])} if names and fails(names) else set()
+
+
 def rule_violations(df: DataFrame, rules: dict[str, Callable[[DataFrame], Column]] | None = None,
                     with_values: bool = False) -> DataFrame:
-    """One row per row and failed rule; a rule that cannot be built or analysed gives ``<name>_error``.
+    """One row per row and failed rule; a rule that cannot be evaluated gives ``<name>_error``.
 
     With ``with_values`` a ``value`` column holds the checked column's value as
     text (for rules named in :data:`RULE_COLUMNS`).
@@ -92,16 +108,16 @@ def rule_violations(df: DataFrame, rules: dict[str, Callable[[DataFrame], Column
     spark = df.sparkSession
     rules = rules if rules is not None else default_rules()
     failed, errors = [], []
+    broken = _failing_rules(df, rules)
     for name, build in rules.items():
-        try:
+        if name in broken:
+            errors.append(name + "_error")
+        else:
             cond = build(df)
-            df.select(cond).schema  # analyse now so a broken rule is reported, not raised later
             col = RULE_COLUMNS.get(name)
             value = (F.col(col).cast("string") if col in df.columns else F.lit(None).cast("string"))
             failed.append(F.when(~F.coalesce(cond, F.lit(False)),
                                  F.struct(F.lit(name).alias("rule"), value.alias("value"))))
-        except Exception:
-            errors.append(name + "_error")
     ddl = "rule string, source_filename string, row_number bigint" + (", value string" if with_values else "")
     parts = []
     if failed:
@@ -124,7 +140,7 @@ def _offending(c: Column, t, kind: str) -> Column:
     if kind == "int":
         if isinstance(t, (IntegerType, LongType)):
             return F.lit(False)
-        return ~c.rlike(r"^-?[0-9]+$") if isinstance(t, StringType) else F.lit(True)
+        return ~c.rlike(r"^-?[0-9]+\z") if isinstance(t, StringType) else F.lit(True)
     if kind == "float":
         return F.lit(not isinstance(t, (DoubleType, FloatType)))
     if kind == "bool":

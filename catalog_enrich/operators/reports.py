@@ -140,7 +140,10 @@ def review_reasons(flagged_rows: DataFrame) -> DataFrame:
 
 def size_text(size) -> F.Column:
     """Shortest decimal text of a size without a trailing ``.0`` (10.0 -> 10, 2.5 -> 2.5)."""
-    return F.regexp_replace(size.cast("string"), r"\.0$", "")
+    text = size.cast("string")
+    # Large and small numbers are written with an exponent; as decimals they are not.
+    plain = F.regexp_replace(size.try_cast("decimal(38,16)").cast("string"), r"\.?0+$", "")
+    return F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(F.regexp_replace(text, r"\.0$", ""))
 
 
 def product_family(run_rows: DataFrame) -> DataFrame:
