@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from catalog_enrich.functions import replies as reply_fn
 from catalog_enrich.operators import cache as cache_ops
-from catalog_enrich.operators import cleaning, extraction, prompts, quality, reports, rules, taxonomy
+from catalog_enrich.operators import cleaning, extraction, prompts, quality, reports, rules, suppliers, taxonomy
 from catalog_enrich.operators.taxonomy import Vocabulary
 from catalog_enrich.plans import ingest as ingest_plan
 from catalog_enrich.plans import run as run_plan
@@ -600,8 +600,12 @@ def model_infer(spark: SparkSession, base_dir: str) -> DataFrame:
                         reply_fn.request_key(F.lit(DEFAULT_CATEGORY), F.col("description"))
                         .alias("request_key")))
     requests = model_calls.attach_logged_attempts(requests, replies, extraction.HYBRID_MODEL)
-    return model_calls.model_infer(requests, model_calls.LoggedReplyClient, requests_per_minute=60000,
-                                   accept=model_calls.usable_reply_check, backoff=())
+    attempts = model_calls.model_infer(requests, model_calls.LoggedReplyClient, requests_per_minute=60000,
+                                       accept=model_calls.usable_reply_check, backoff=())
+    # Written at once, so that no later step sends a request again.
+    path = new_run_dir(spark, "model-outcomes")
+    attempts.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 # ---- monitoring -------------------------------------------------------------------
@@ -619,3 +623,13 @@ def stock_valuation_by_family(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stock on hand and value per product family and supplier file of the beef chuck rows."""
     return reports.stock_valuation_by_family(_inv(spark, base_dir), _replies(spark, base_dir),
                                              _vocab(spark, base_dir), [DEFAULT_CATEGORY])
+
+
+def supplier_category_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per supplier file, how often its category disagrees with its descriptions."""
+    return suppliers.supplier_category_drift(_inv(spark, base_dir))
+
+
+def supplier_price_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each supplier file charges for the same pack."""
+    return suppliers.supplier_price_comparison(_inv(spark, base_dir), _vocab(spark, base_dir))
