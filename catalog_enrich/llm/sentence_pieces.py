@@ -11,6 +11,7 @@ ids equal those that merging gives.
 from __future__ import annotations
 
 import re
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -23,8 +24,8 @@ from catalog_enrich.llm.text_tasks import map_texts
 SPACE = "▁"
 #: How much worse than the worst piece an unknown character scores in a unigram model.
 UNKNOWN_PENALTY = 10.0
-#: Longer words are encoded without being remembered.
-MEMO_CHARS = 64
+#: Words whose ids a task remembers.
+MEMO_WORDS = 1 << 20
 
 
 class Model(NamedTuple):
@@ -66,17 +67,16 @@ class Codec:
         for byte, number in model.bytes_.items():
             self.written[number] = bytes([byte])
         self.lowest = min((model.pieces[i][1] for i in model.normal), default=0.0) - UNKNOWN_PENALTY
-        self._build()
         inner = any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
         alone = "" if any("\n" in piece for piece in self.ids) else r"\n"
         # No piece reaches over these borders, so words can be encoded one by one.
         self.words = re.compile(r"(?s:.+)" if inner else rf"{SPACE}+[^{SPACE}{alone}]*|[^{SPACE}{alone}]+|\n")
-        self.memo = Memo(self._encode_word)
+        self.memo = Memo(self._encode_word, MEMO_WORDS)
         self.apart = Memo(self._stay_apart)
-        self.whole = Memo(lambda number: len(self._merged(model.pieces[number][0])) == 1)
+        self._build()
 
     def _build(self) -> None:
-        """Trie of all pieces with failure links; ``ends`` links each node to the longest piece that ends there."""
+        """Trie of all pieces with failure links; ``ends`` lists the pieces that end at a node, longest first."""
         self.next: list[dict[str, int]] = [{}]
         self.piece: list[int] = [-1]
         for text, number in self.ids.items():
@@ -88,7 +88,8 @@ class Codec:
                     self.piece.append(-1)
                 node = self.next[node][char]
             self.piece[node] = number
-        self.fail, self.ends = [0] * len(self.next), [0] * len(self.next)
+        self.fail: list[int] = [0] * len(self.next)
+        self.ends: list[tuple[tuple[int, int], ...]] = [()] * len(self.next)
         todo = [0]
         for node in todo:
             for char, after in self.next[node].items():
@@ -96,7 +97,12 @@ class Codec:
                 while node and back and char not in self.next[back]:
                     back = self.fail[back]
                 self.fail[after] = self.next[back].get(char, 0) if node else 0
-                self.ends[after] = after if self.piece[after] >= 0 else self.ends[self.fail[after]]
+                self.ends[after] = self.ends[self.fail[after]]
+                if (number := self.piece[after]) >= 0:
+                    text = self.model.pieces[number][0]
+                    # Merging can only give pieces that it also gives when it starts from their characters.
+                    if not self.model.merges or self._merged(text) == [text]:
+                        self.ends[after] = ((number, len(text)), *self.ends[after])
                 todo.append(after)
 
     def _merged(self, text: str) -> list[str]:
@@ -114,42 +120,52 @@ class Codec:
         left, right = (self.model.pieces[i][0] for i in divmod(pair, 1 << 32))
         return self._merged(left + right) == [left, right]
 
-    def _encode_word(self, word: str) -> tuple[int, ...]:
-        pieces, merges = self.model.pieces, self.model.merges
+    def _merge_path(self, word: str) -> tuple[list[int], list[int]]:
+        """Last piece, -1 for an unknown character, and its length, of what merging makes of each beginning."""
+        moves, fail, ends, apart = self.next, self.fail, self.ends, self.apart
+        last, size = [-1] * (len(word) + 1), [1] * (len(word) + 1)
+        node = 0
+        for end, char in enumerate(word, 1):
+            while node and char not in moves[node]:
+                node = fail[node]
+            node = moves[node].get(char, 0)
+            for number, length in ends[node]:
+                before = last[end - length]
+                if before < 0 or apart[before << 32 | number]:
+                    last[end], size[end] = number, length
+                    break
+        return last, size
+
+    def _score_path(self, word: str) -> tuple[list[int], list[int]]:
+        """The same for the way with the best sum of scores."""
         scores = [0.0] + [float("-inf")] * len(word)
-        # The last piece of the best way to each position; -1 stands for an unknown character.
-        last, size = [-1] * (len(word) + 1), [0] * (len(word) + 1)
+        last, size = [-1] * (len(word) + 1), [1] * (len(word) + 1)
         node = 0
         for end, char in enumerate(word, 1):
             while node and char not in self.next[node]:
                 node = self.fail[node]
             node = self.next[node].get(char, 0)
-            found, single = self.ends[node], False
-            while found:
-                number = self.piece[found]
-                length = len(pieces[number][0])
-                start = end - length
-                single = single or length == 1
-                if merges:
-                    if self.whole[number] and (last[start] < 0 or self.apart[last[start] << 32 | number]):
-                        last[end], size[end] = number, length
-                        break
-                elif (score := scores[start] + pieces[number][1]) > scores[end]:
+            for number, length in self.ends[node]:
+                if (score := scores[end - length] + self.model.pieces[number][1]) > scores[end]:
                     scores[end], last[end], size[end] = score, number, length
-                found = self.ends[self.fail[found]]
-            if not size[end] or (not merges and not single and scores[end - 1] + self.lowest > scores[end]):
-                scores[end], last[end], size[end] = scores[end - 1] + self.lowest, -1, 1
-        found_ids: list[int] = []
+            # A character counts as unknown only if it is no piece itself.
+            if char not in self.ids and (score := scores[end - 1] + self.lowest) > scores[end]:
+                scores[end], last[end], size[end] = score, -1, 1
+        return last, size
+
+    def _encode_word(self, word: str) -> tuple[int, ...]:
+        last, size = self._merge_path(word) if self.model.merges else self._score_path(word)
+        found: list[int] = []
         end = len(word)
         while end:
             if last[end] >= 0:
-                found_ids.append(last[end])
+                found.append(last[end])
             elif self.model.bytes_:
-                found_ids += [self.model.bytes_[b] for b in reversed(word[end - 1].encode("utf-8", "replace"))]
-            elif not found_ids or found_ids[-1] != self.model.unknown:
-                found_ids.append(self.model.unknown)
+                found += [self.model.bytes_[b] for b in reversed(word[end - 1].encode("utf-8", "replace"))]
+            elif not found or found[-1] != self.model.unknown:
+                found.append(self.model.unknown)
             end -= size[end]
-        return tuple(reversed(found_ids))
+        return tuple(reversed(found))
 
     def encode(self, text: str) -> list[int]:
         if self.model.trim_spaces:
@@ -157,10 +173,7 @@ class Codec:
         if not text:
             return []
         text = (SPACE if self.model.dummy_prefix else "") + text.replace(" ", SPACE)
-        ids: list[int] = []
-        for word in self.words.findall(text):
-            ids += self.memo[word] if len(word) <= MEMO_CHARS else self._encode_word(word)
-        return ids
+        return list(chain.from_iterable(map(self.memo.__getitem__, self.words.findall(text))))
 
     def decode(self, ids: list[int]) -> str:
         """The text of some ids; bytes that are not UTF-8 become replacement characters."""
