@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalog_enrich.functions.text import trim_ws, whole_word_match
@@ -54,6 +54,18 @@ def grade_taxonomy(taxonomy_rows: DataFrame) -> DataFrame:
                  F.max_by("synonyms", "row").alias("synonyms")))
 
 
+def workbook_vocabulary(taxonomy_rows: DataFrame) -> DataFrame:
+    """Names and synonyms of every sheet of several workbooks, each name once.
+
+    ``taxonomy_rows`` has a ``workbook_id`` too.  A name keeps its first place among
+    the sheet's names and the synonyms of its last row.
+    """
+    names = taxonomy_rows.groupBy("workbook_id", "sheet", "sheet_ord", "name").agg(
+        F.min("row").alias("first_row"), F.max_by(_synonym_list(F.col("synonyms")), "row").alias("synonyms"))
+    place = F.row_number().over(Window.partitionBy("workbook_id", "sheet").orderBy("first_row")) - 1
+    return names.select("workbook_id", "sheet", "sheet_ord", "name", place.alias("name_ord"), "synonyms")
+
+
 def vocabulary_terms(taxonomy_rows: DataFrame) -> DataFrame:
     """Distinct case-sensitive terms (names and synonyms) per primal and for ``Grades``."""
     cuts = cut_taxonomy(taxonomy_rows).select(

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from catalog_enrich.functions import replies as reply_fn
 from catalog_enrich.operators import cache as cache_ops
-from catalog_enrich.operators import cleaning, extraction, prompts, quality, reports, rules, suppliers, taxonomy
+from catalog_enrich.operators import (category_model, cleaning, consolidation, extraction, prompts, quality, reports,
+                                      rules, suppliers, taxonomy)
 from catalog_enrich.operators.taxonomy import Vocabulary
 from catalog_enrich.plans import ingest as ingest_plan
 from catalog_enrich.plans import run as run_plan
 from catalog_enrich.session import new_run_dir
 from catalog_enrich.sinks import writers
-from catalog_enrich.sources import feeds
+from catalog_enrich.sources import feeds, raw_feeds, workbooks
 from catalog_enrich.sources.tables import read_table
 
 DEFAULT_CATEGORY = "Beef Chuck"
@@ -633,3 +634,34 @@ def supplier_category_drift(spark: SparkSession, base_dir: str) -> DataFrame:
 def supplier_price_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """What each supplier file charges for the same pack."""
     return suppliers.supplier_price_comparison(_inv(spark, base_dir), _vocab(spark, base_dir))
+
+
+# ---- consolidation ----------------------------------------------------------------
+def product_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One agreed record per product code over all supplier files."""
+    return consolidation.product_catalog(_inv(spark, base_dir), _vocab(spark, base_dir))
+
+
+def match_export_to_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The closest supplier descriptions of every description in the product master."""
+    return consolidation.match_export_to_inventory(read_table(spark, base_dir, "product_export"), _inv(spark, base_dir))
+
+
+def predict_missing_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Categories predicted from descriptions, for rows without one and for held-out rows."""
+    return category_model.predict_missing_categories(_inv(spark, base_dir))
+
+
+# ---- whole files ------------------------------------------------------------------
+def ingest_raw_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whole supplier files, with fields over several lines, ingested into a staged table."""
+    files = read_table(spark, base_dir, "raw_feeds", False)
+    staged = raw_feeds.ingest_raw_feeds(files, new_run_dir(spark, "raw-feeds")).staged
+    return staged.select("file_id", *feeds.STAGED_COLUMNS)
+
+
+def load_cut_workbooks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cut and grade names with their synonyms, from every usable xlsx workbook."""
+    files = read_table(spark, base_dir, "cut_workbooks", False)
+    rows, _ = workbooks.read_vocabulary_workbooks(files, new_run_dir(spark, "workbooks"))
+    return taxonomy.workbook_vocabulary(rows)

@@ -305,7 +305,7 @@ MISSING_TEXTS = ("#N/A", "#N/A N/A", "#NA", "N/A", "n/a", "NA", "<NA>", "NULL",
                  "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN")
 
 
-def _bind(rows: DataFrame) -> DataFrame:
+def bind_columns(rows: DataFrame) -> DataFrame:
     """Standard columns by the file's layout (first non-null on collisions), trimmed; extras as a map.
 
     Texts that stand for a missing value are null.
@@ -329,7 +329,7 @@ STAGED_COLUMNS = ["source_filename", "row_number", "product_code", "product_desc
 def staged_rows(feed_files: DataFrame, feed_lines: DataFrame, sheet_rows: DataFrame,
                 parsed: DataFrame | None = None) -> DataFrame:
     """Cleaned, categorized rows of every supported file with lineage and pass-through extras."""
-    bound = _bind(parsed_rows(feed_files, feed_lines, sheet_rows, parsed))
+    bound = bind_columns(parsed_rows(feed_files, feed_lines, sheet_rows, parsed))
     staged = bound.select(F.col("file_name").alias("source_filename"), "row_number",
                           *STANDARD_COLUMNS, "extras", "file_id", "line_no")
     return categorize(staged)

@@ -68,8 +68,8 @@ def _col_index(ref: str) -> int:
     return n - 1
 
 
-def workbook_rows(content: bytes) -> list[tuple[str, int, int, list[str | None]]]:
-    """(sheet_name, sheet_ord, row_index, cells) for every non-empty row of an xlsx workbook."""
+def workbook_sheets(content: bytes) -> list[tuple[str, int, list[list[str | None]]]]:
+    """(sheet_name, sheet_ord, non-empty rows of cells) for every sheet of an xlsx workbook."""
     import io
     import posixpath
     import xml.etree.ElementTree as ET
@@ -98,7 +98,7 @@ def workbook_rows(content: bytes) -> list[tuple[str, int, int, list[str | None]]
             if target is None or target not in names:
                 continue
             root = ET.fromstring(z.read(target))
-            index = 0
+            rows: list[list[str | None]] = []
             for row in root.findall("m:sheetData/m:row", ns):
                 cells: dict[int, str | None] = {}
                 for pos, c in enumerate(row.findall("m:c", ns)):
@@ -119,11 +119,17 @@ def workbook_rows(content: bytes) -> list[tuple[str, int, int, list[str | None]]
                 if not any(val is not None for val in cells.values()):
                     continue
                 width = max(k for k, val in cells.items() if val is not None) + 1
-                out.append((sheet.get("name"), ord_, index, [cells.get(i) for i in range(width)]))
-                index += 1
+                rows.append([cells.get(i) for i in range(width)])
+            out.append((sheet.get("name"), ord_, rows))
     return out
 
 
+def workbook_rows(content: bytes) -> list[tuple[str, int, int, list[str | None]]]:
+    """(sheet_name, sheet_ord, row_index, cells) for every non-empty row of an xlsx workbook."""
+    return [(name, ord_, index, cells) for name, ord_, rows in workbook_sheets(content)
+            for index, cells in enumerate(rows)]
+
+
 def parse_workbooks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Cell rows of each workbook; a file that is not a readable workbook yields no rows."""
     for pdf in batches:
