@@ -21,16 +21,20 @@ CACHE_COLUMNS = REQUEST_KEY + ["reply_id", "response", "requested_at"]
 MAX_ATTEMPTS = 3
 
 
-def cache_merge(model_replies: DataFrame) -> DataFrame:
-    """Newest usable reply per request key (latest ``requested_at``, then highest ``reply_id``)."""
-    parsed = with_parsed_reply(model_replies.select(*CACHE_COLUMNS))
-    usable = parsed.filter(is_usable(F.col("status"), F.col("response")))
+def newest_replies(replies: DataFrame) -> DataFrame:
+    """The newest row per request key."""
     best = F.max_by(F.struct("reply_id", "response", "requested_at"),
                     F.struct("requested_at", "reply_id"))
-    return (usable.groupBy(*REQUEST_KEY).agg(best.alias("r"))
+    return (replies.groupBy(*REQUEST_KEY).agg(best.alias("r"))
             .select(*REQUEST_KEY, "r.reply_id", "r.response", "r.requested_at"))
 
 
+def cache_merge(model_replies: DataFrame) -> DataFrame:
+    """Newest usable reply per request key (latest ``requested_at``, then highest ``reply_id``)."""
+    parsed = with_parsed_reply(model_replies.select(*CACHE_COLUMNS))
+    return newest_replies(parsed.filter(is_usable(F.col("status"), F.col("response"))))
+
+
 def retry_until_parsed(model_replies: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """Replay the retry loop: the first usable reply among a request's first attempts.
 

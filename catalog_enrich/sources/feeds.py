@@ -53,24 +53,30 @@ def newest_file(feed_files: DataFrame, pattern: str = "*.csv") -> DataFrame:
 
 
 # ---- decoding and splitting ---------------------------------------------------------
-def decoded_lines(feed_files: DataFrame, feed_lines: DataFrame,
-                  extensions: list[str] | None = None) -> DataFrame:
-    """Lines of text feeds, decoded: UTF-8 when every line of the file is valid, else Latin-1.
+def _decode(data: Column) -> Column:
+    return F.when(F.col("encoding") == "utf-8", F.decode(data, "UTF-8")).otherwise(F.decode(data, "ISO-8859-1"))
 
-    Returns ``file_id, file_name, extension, line_no, encoding, text``.
+
+def text_files(feed_files: DataFrame, feed_lines: DataFrame, extensions: list[str] | None = None) -> DataFrame:
+    """One row per text feed that has lines: ``file_id, file_name, extension, encoding, header``.
+
+    The encoding is UTF-8 when every line of the file is valid, else Latin-1.  One
+    aggregate over the lines finds both it and the header.
     """
-    extensions = extensions or list(TEXT_SEPARATORS)
-    files = (feed_files.filter(F.col("extension").isin(*extensions))
+    files = (feed_files.filter(F.col("extension").isin(*(extensions or TEXT_SEPARATORS)))
              .select("file_id", "file_name", "extension"))
-    lines = feed_lines.join(files, "file_id")
-    valid = F.is_valid_utf8(F.col("line_bytes").cast("string"))
-    enc = (lines.groupBy("file_id").agg(F.bool_and(valid).alias("_utf8"))
-           .select("file_id", F.when(F.col("_utf8"), F.lit("utf-8"))
-                   .otherwise(F.lit("latin-1")).alias("encoding")))
-    text = F.when(F.col("encoding") == "utf-8", F.decode(F.col("line_bytes"), "UTF-8")) \
-        .otherwise(F.decode(F.col("line_bytes"), "ISO-8859-1"))
-    return (lines.join(enc, "file_id")
-            .select("file_id", "file_name", "extension", "line_no", "encoding", text.alias("text")))
+    facts = feed_lines.groupBy("file_id").agg(
+        F.when(F.bool_and(F.is_valid_utf8(F.col("line_bytes").cast("string"))), F.lit("utf-8"))
+        .otherwise(F.lit("latin-1")).alias("encoding"),
+        F.max(F.when(F.col("line_no") == 1, F.col("line_bytes"))).alias("_first"))
+    header = split_fields(_decode(F.col("_first")), F.col("extension"), False)
+    return files.join(facts, "file_id").withColumn("header", header).drop("_first")
+
+
+def decoded_lines(feed_files: DataFrame, feed_lines: DataFrame) -> DataFrame:
+    """Lines of text feeds, decoded: ``file_id, file_name, extension, line_no, encoding, text``."""
+    return feed_lines.join(text_files(feed_files, feed_lines), "file_id").select(
+        "file_id", "file_name", "extension", "line_no", "encoding", _decode(F.col("line_bytes")).alias("text"))
 
 
 def _field_pattern(sep: str) -> str:
@@ -115,15 +121,9 @@ def parsed_lines(feed_files: DataFrame, feed_lines: DataFrame) -> DataFrame:
     field_count, header, header_count, blank, kept``.  A data line is kept when
     it is not blank and has no more fields than the header.
     """
-    lines = decoded_lines(feed_files, feed_lines).withColumn(
-        "fields", split_fields(F.col("text"), F.col("extension")))
-    # The header is taken by an aggregate over the same decoded lines (not a
-    # filtered second scan), so both branches share one scan and its shuffles.
-    first_line = F.when(F.col("line_no") == 1,
-                        split_fields(F.col("text"), F.col("extension"), False))
-    headers = with_layout(lines.groupBy("file_id").agg(
-        F.first(first_line, ignorenulls=True).alias("header")).where(F.col("header").isNotNull()))
-    out = (lines.join(headers, "file_id", "left")
+    files = with_layout(text_files(feed_files, feed_lines))
+    out = (feed_lines.join(files, "file_id").withColumn("text", _decode(F.col("line_bytes"))).drop("line_bytes")
+           .withColumn("fields", split_fields(F.col("text"), F.col("extension")))
            .withColumns({"field_count": F.size("fields").cast("int"),
                          "header_count": F.size("header").cast("int"),
                          "blank": is_blank(F.col("text"))}))
@@ -231,8 +231,7 @@ def scan_xlsx(feed_files: DataFrame, sheet_rows: DataFrame) -> DataFrame:
 # ---- headers -----------------------------------------------------------------------------
 def file_headers(feed_files: DataFrame, feed_lines: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     """One row per file with a header: ``file_id, header`` (array of header fields as written)."""
-    text = (parsed_lines(feed_files, feed_lines).filter(F.col("line_no") == 1)
-            .select("file_id", "header"))
+    text = text_files(feed_files, feed_lines).filter("header is not null").select("file_id", "header")
     sheets = (first_sheet_rows(feed_files, sheet_rows).filter(F.col("row_index") == 0)
               .select("file_id", F.col("cells").alias("header")))
     return text.unionByName(sheets)

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from catalog_enrich.functions.replies import USABLE_STATUSES, with_parsed_reply
 from catalog_enrich.operators.reports import PRICE_PER_1K_TOKENS, TOKENS_PER_ROW
+from catalog_enrich.streaming.batches import publish, published
 
 SECONDS_PER_DAY = 86_400
 HEALTH_DDL = ("day date, model string, prompt_version string, calls bigint, failed bigint, unusable bigint, "
@@ -38,20 +39,17 @@ def model_call_health(replies: DataFrame) -> DataFrame:
 def start_call_health_stream(replies: DataFrame, out_dir: str, checkpoint_dir: str,
                              available_now: bool = True) -> StreamingQuery:
     """Keep the health table below ``out_dir`` current from a stream of reply log rows."""
-    def publish(result: DataFrame, batch: int) -> None:
-        # A batch that is repeated after a crash replaces its own unfinished files.
-        result.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/batch={batch}")
+    def run(result: DataFrame, batch: int) -> None:
+        publish(result.coalesce(1), out_dir, "batch", batch)
 
-    writer = (model_call_health(replies).writeStream.outputMode("complete").foreachBatch(publish)
+    writer = (model_call_health(replies).writeStream.outputMode("complete").foreachBatch(run)
               .option("checkpointLocation", checkpoint_dir).queryName("model-call-health"))
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def read_call_health(spark: SparkSession, out_dir: str) -> DataFrame:
     """The newest completely written result; empty before the first batch."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{out_dir}/batch=*/_SUCCESS")
-    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
-    batches = [int(file.getPath().getParent().getName().removeprefix("batch=")) for file in found or []]
+    batches = published(spark, out_dir, "batch")
     if not batches:
         return spark.createDataFrame([], HEALTH_DDL)
-    return spark.read.schema(HEALTH_DDL).parquet(f"{out_dir}/batch={max(batches)}")
+    return spark.read.schema(HEALTH_DDL).parquet(f"{out_dir}/batch={batches[-1]}")

@@ -1,85 +1,55 @@
 """Keeping the reply cache current from the stream of logged model replies.
 
-The cache table is hash-partitioned by request key into a fixed number of
-buckets.  Each micro-batch keeps its usable replies, reads only the buckets it
-touches, merges old and new entries (newest ``requested_at``, then highest
-``reply_id`` per key) and overwrites just those buckets.  The merge is
-idempotent, so a batch replayed after a restart, a reply logged twice or a
-reply arriving late leaves the same cache as processing the whole log at once.
+Each micro-batch appends its usable replies, the newest per request, in a folder of
+its own; every so often a batch writes the whole cache instead.  Readers take the last
+whole cache and what came after it.  Nothing is ever changed in place, so a crash at any
+point loses nothing, and the merge is idempotent: a batch replayed after a restart, a
+reply logged twice or one that arrives late leaves the same cache as the whole log.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from catalog_enrich.functions.replies import is_usable, with_parsed_reply
-from catalog_enrich.operators.cache import CACHE_COLUMNS, REQUEST_KEY
+from catalog_enrich.operators.cache import CACHE_COLUMNS, cache_merge, newest_replies
+from catalog_enrich.streaming.batches import publish, published
 
-#: Hash buckets of the cache table, fixed when the table is created.  Each
-#: micro-batch rewrites only the buckets its keys fall in; size it so a bucket
-#: holds on the order of a million entries (64 suits caches up to ~10^8 keys).
-CACHE_BUCKETS = 64
-_BUCKET_DDL = ("context string, description string, model string, prompt_version string, "
-               "reply_id bigint, response string, requested_at timestamp, bucket int")
+#: Batches between two whole caches.
+MERGE_EVERY = 50
+CACHE_DDL = ("context string, description string, model string, prompt_version string, "
+             "reply_id bigint, response string, requested_at timestamp")
 
 
-def key_bucket(buckets: int = CACHE_BUCKETS):
-    return F.pmod(F.xxhash64(*REQUEST_KEY), F.lit(buckets)).cast("int")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def upsert_batch(batch: DataFrame, cache_path: str, buckets: int = CACHE_BUCKETS) -> None:
-    """Merge one batch of logged replies into the bucketed cache table."""
-    from catalog_enrich.session import shared_dir
-    spark = batch.sparkSession
-    shared_dir(spark)  # makes sure reliable checkpoints have their folder
-    parsed = with_parsed_reply(batch.select(*CACHE_COLUMNS))
-    new = (parsed.filter(is_usable(F.col("status"), F.col("response")))
-           .select(*CACHE_COLUMNS).withColumn("bucket", key_bucket(buckets))).persist()
-    try:
-        if new.isEmpty():
-            return
-        if _exists(spark, cache_path):
-            touched = new.select("bucket").distinct()
-            old = (spark.read.schema(_BUCKET_DDL).parquet(cache_path)
-                   .join(F.broadcast(touched), "bucket", "left_semi"))
-            both = old.unionByName(new)
-        else:
-            both = new
-        best = F.max_by(F.struct("reply_id", "response", "requested_at"),
-                        F.struct("requested_at", "reply_id"))
-        merged = (both.groupBy("bucket", *REQUEST_KEY).agg(best.alias("r"))
-                  .select(*REQUEST_KEY, "r.reply_id", "r.response", "r.requested_at", "bucket"))
-        # Materialize (reliable checkpoint in the shared folder) before
-        # overwriting the buckets the merge read from.
-        merged = merged.checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(cache_path))
-    finally:
-        new.unpersist()
+def add_batch(replies: DataFrame, cache_path: str, batch: int, merge_every: int = MERGE_EVERY) -> None:
+    """Add one batch of logged replies to the cache."""
+    new = cache_merge(replies.select(*CACHE_COLUMNS))
+    if batch % merge_every == merge_every - 1:
+        earlier = read_cache(replies.sparkSession, cache_path, before=batch)
+        publish(newest_replies(earlier.unionByName(new)), cache_path, "whole", batch)
+    else:
+        publish(new, cache_path, "batch", batch)
 
 
 def start_reply_cache_stream(replies: DataFrame, cache_path: str, checkpoint_dir: str,
-                             available_now: bool = True, buckets: int = CACHE_BUCKETS) -> StreamingQuery:
-    """Start the cache upsert stream over ``replies`` (a streaming DataFrame of reply log rows)."""
-    def run(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch, cache_path, buckets)
+                             available_now: bool = True, merge_every: int = MERGE_EVERY) -> StreamingQuery:
+    """Start the cache stream over ``replies`` (a streaming DataFrame of reply log rows)."""
+    def run(batch: DataFrame, number: int) -> None:
+        add_batch(batch, cache_path, number, merge_every)
 
     writer = (replies.writeStream.foreachBatch(run)
               .option("checkpointLocation", checkpoint_dir).queryName("reply-cache"))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
 
+def read_cache(spark: SparkSession, cache_path: str, before: int | None = None) -> DataFrame:
+    """The newest usable reply per request, of all batches or those ``before`` one."""
+    def numbers(kind: str) -> list[int]:
+        return [n for n in published(spark, cache_path, kind) if before is None or n < before]
 
-def read_bucketed_cache(spark: SparkSession, cache_path: str) -> DataFrame:
-    if not _exists(spark, cache_path):
-        return spark.createDataFrame([], _BUCKET_DDL).drop("bucket")
-    return spark.read.schema(_BUCKET_DDL).parquet(cache_path).drop("bucket")
+    whole = numbers("whole")[-1:]
+    parts = [f"{cache_path}/whole={n}" for n in whole]
+    parts += [f"{cache_path}/batch={n}" for n in numbers("batch") if not whole or n > whole[0]]
+    if not parts:
+        return spark.createDataFrame([], CACHE_DDL)
+    return newest_replies(spark.read.schema(CACHE_DDL).parquet(*parts))
