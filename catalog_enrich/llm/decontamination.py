@@ -19,8 +19,8 @@ from catalog_enrich.llm.text_tasks import map_texts, quoted
 
 #: A-Z count as lower case; words are runs of ASCII letters and digits and of all other characters above ASCII.
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
-#: Text of benchmark items that a task holds at a time; a larger benchmark takes several scans.
-BLOCK_CHARS = 64_000_000
+#: Text of benchmark items that a task holds at a time, as windows of some 300 MB; a larger benchmark takes several scans.
+BLOCK_CHARS = 4_000_000
 
 SPAN = StructType([StructField("start", LongType()), StructField("end", LongType())])
 HITS = StructType([StructField("n_words", LongType()), StructField("spans", ArrayType(SPAN)),
