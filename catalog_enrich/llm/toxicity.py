@@ -61,17 +61,23 @@ def text_terms(text: str, memo: Memo) -> np.ndarray:
     return np.fromiter(found, dtype=np.int32, count=len(found))
 
 
-def induce_voters(texts: list[np.ndarray], labels: np.ndarray, most: int = 400, lift: float = 300) -> np.ndarray:
+def induce_voters(texts: list[np.ndarray], labels: np.ndarray, most: int = 400, lift: float = 300,
+                  least: int = 4) -> np.ndarray:
     """Terms that mark toxic texts, and the built-in voters.
 
-    A term must occur in one in 50 toxic texts (four at least), and ``lift``
-    times less often in others.
+    A term must occur in ``least`` toxic texts, however many there are, so that a
+    small group of them, such as a rare language, has its own terms; and ``lift``
+    times less often in others.  Of more than ``most`` terms the most frequent are
+    taken, and the most frequent one of each toxic text.
     """
     toxic, other = (np.bincount(np.concatenate([t for t, y in zip(texts, labels, strict=True) if y == k]
                                                or [np.zeros(0, np.int32)]), minlength=FEATURES) for k in (1, 0))
     n_toxic, n_other = max(1, int((labels == 1).sum())), max(1, int((labels == 0).sum()))
-    good = np.flatnonzero((toxic >= max(4, n_toxic / 50)) & (toxic / n_toxic >= lift * other / n_other))
-    good = good[np.argsort(-toxic[good], kind="stable")][:most]
+    good = np.flatnonzero((toxic >= least) & (toxic / n_toxic >= lift * other / n_other))
+    good = good[np.argsort(-toxic[good], kind="stable")]
+    if len(good) > most:
+        places = (np.flatnonzero(np.isin(good, t))[:1] for t, y in zip(texts, labels, strict=True) if y == 1)
+        good = good[np.union1d(np.arange(most), np.concatenate([*places]))]
     return np.union1d(good, [*range(1, len(PATTERNS) + 1), *map(_number, INSULTS)])
 
 
@@ -91,12 +97,13 @@ def _blocs(rest: np.ndarray, agreement: float) -> np.ndarray:
 def label_posteriors(votes: np.ndarray, start: np.ndarray, rounds: int = 10, agreement: float = 0.3) -> np.ndarray:
     """Posterior probability of class 1 for each row of a 0/1 vote matrix.
 
-    Expectation-maximisation over the unknown labels, from a first guess.  Every
+    Expectation-maximisation over the unknown labels, from the given ones.  Every
     voter has a rate of firing in each class; one that does not fire abstains, and
-    the silence of all is a vote of its own.  Voters that go on agreeing within a
-    class are correlated and form a bloc, which has one vote: its strongest.
+    the silence of all is a vote of its own.  The given label votes too, for either
+    class, so that silence alone does not overrule it.  Voters that go on agreeing
+    within a class are correlated and form a bloc, which has one vote: its strongest.
     """
-    votes = np.column_stack([votes, votes.sum(axis=1) == 0]).astype(float)
+    votes = np.column_stack([votes, votes.sum(axis=1) == 0, start == 1, start == 0]).astype(float)
     posterior = start.astype(float)
     for _ in range(rounds):
         prior = np.clip(posterior.mean(), 0.001, 0.999)
