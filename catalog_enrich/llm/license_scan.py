@@ -14,7 +14,16 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 
 from catalog_enrich.llm.text_tasks import map_texts
 
-#: Identifier and pattern of each known licence sentence, over normalised text.  A group holds the version.
+
+def _gnu(name: str) -> str:
+    """Pattern of a notice of a GNU licence; its version comes before the name, after it or not at all."""
+    return (r"(?:licensed|distributed|released|available|modify it) under (?:the )?(?:terms of (?:the )?)?"
+            r"(?:version (\d+(?:\.\d+)?) of the )?gnu " + name + r" public licen[sc]e"
+            r"(?(1)|(?:(?: \([al]?gpl\))?(?:,? as published by the free software foundation)?[.,:;]? "
+            r"(?:either )?(?:version |v)(\d+(?:\.\d+)?))?)")
+
+
+#: Identifier and pattern of each known licence sentence, over normalised text.  Groups hold the variant and version.
 SENTENCES = (
     ("mit_name", r"\b(?:released|licensed|distributed|available) under (?:the )?(?:terms of (?:the )?)?mit licen[sc]e"),
     ("mit_grant", r"permission is hereby granted, free of charge, to any person obtaining a copy"),
@@ -27,16 +36,14 @@ SENTENCES = (
     ("bsd_binary", r"redistributions in binary form must reproduce the above copyright notice"),
     ("bsd_names", r"neither the names? of .{1,200} may be used to endorse or promote products"),
     ("bsd_warranty", r"this software is provided by the .{1,200} \"?as is\"? and any express or implied warranties"),
-    ("gpl_name", r"(?:licensed|distributed|released|modify it) under (?:the )?(?:terms of (?:the )?)?gnu general public "
-                 r"licen[sc]e(?: as published by the free software foundation)?[,;]? (?:either )?(?:version |v)(\d+(?:\.\d+)?)"),
-    ("lgpl_name", r"(?:licensed|distributed|released|modify it) under (?:the )?(?:terms of (?:the )?)?gnu (?:lesser|library) "
-                  r"general public licen[sc]e(?: as published by the free software foundation)?[,;]? "
-                  r"(?:either )?(?:version |v)(\d+(?:\.\d+)?)"),
-    ("agpl_name", r"(?:licensed|distributed|released|modify it) under (?:the )?(?:terms of (?:the )?)?gnu affero general "
-                  r"public licen[sc]e(?: as published by the free software foundation)?[,;]? "
-                  r"(?:either )?(?:version |v)(\d+(?:\.\d+)?)"),
+    ("gpl_name", _gnu("general")),
+    ("lgpl_name", _gnu("(?:lesser|library) general")),
+    ("agpl_name", _gnu("affero general")),
     ("mpl_name", r"subject to the terms of the mozilla public licen[sc]e,? (?:version |v\. ?)(\d+(?:\.\d+)?)"),
-    ("cc_name", r"licensed under (?:a |the )?(?:creative commons|cc) ?(by(?:-nc)?(?:-sa|-nd)?(?: \d\.\d)?)\b"),
+    ("cc_name", r"(?:licensed|distributed|released|available) under (?:the terms of )?(?:an? |the )?(?:creative commons|cc)"
+                r"[ -]?((?:by|attribution)(?:[ -]+(?:nc|non-?commercial))?"
+                r"(?:[ -]+(?:sa|share-? ?alike|nd|no-? ?deriv(?:ative)?s?(?: works)?))?)\b"
+                r"(?:(?: licen[sc]e)?,?[ -](?:version |v)?(\d\.\d)\b)?"),
     ("cc_zero", r"\bcc0(?: 1\.0)?\b"),
     ("isc_grant", r"permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
                   r"is hereby granted"),
@@ -58,8 +65,13 @@ RULES = (
     ("ISC", ("isc_grant",)),
 )
 #: Every known sentence holds one of these.
-MENTION = re.compile(r"licen[sc]e|permission|redistribution|this software|the software|cc0", re.I)
-SENTENCE_END = re.compile(r"(?<=[.;:!?])\s+|\n\s*\n")
+MENTION = re.compile(r"licen[sc]e|permission|redistribution|this software|the software|cc0|under .{0,20}(?:commons|cc[ -]?by)",
+                     re.I | re.S)
+#: A version belongs to the name before it, also behind a semicolon, as in the usual GNU notice.
+SENTENCE_END = re.compile(r"(?<=[.;:!?])\s++(?!(?:either\s+)?(?:version\s+|v)\d)|\n\s*\n", re.I)
+#: Short forms of the written-out parts of Creative Commons names.
+SHORT = ((re.compile("attribution"), "by"), (re.compile("non-?commercial"), "nc"), (re.compile("share-? ?alike"), "sa"),
+         (re.compile("no-? ?deriv(?:ative)?s?(?: works)?"), "nd"), (re.compile("[ -]+"), "-"))
 MARKUP = re.compile(r"^[\s/*#;%>|-]+|[“”]", re.M)
 _KNOWN = tuple((name, re.compile(pattern)) for name, pattern in SENTENCES)
 
@@ -67,6 +79,14 @@ FOUND = StructType([StructField("licenses", ArrayType(StringType())), StructFiel
                     StructField("n_unmatched", LongType())])
 
 
+def _version(match: re.Match) -> str:
+    """Variant and version that a licence sentence names, such as ``by-nc-4.0``; may be empty."""
+    version = "-".join(filter(None, match.groups()))
+    for pattern, short in SHORT:
+        version = pattern.sub(short, version)
+    return version
+
+
 def sentence_ids(text: str) -> list[tuple[str, str]]:
     """Identifier and version of every known licence sentence, in the order of the text."""
     found = []
@@ -74,7 +94,7 @@ def sentence_ids(text: str) -> list[tuple[str, str]]:
     for sentence in SENTENCE_END.split(text):
         if MENTION.search(sentence):
             plain = " ".join(sentence.lower().split())
-            hits = [(m.start(), name, (m[1] if m.re.groups else "") or "") for name, pattern in _KNOWN
+            hits = [(m.start(), name, _version(m)) for name, pattern in _KNOWN
                     for m in pattern.finditer(plain)]
             found += [(name, version) for _, name, version in sorted(hits)]
     return found
@@ -86,7 +106,7 @@ def match_rules(found: list[tuple[str, str]]) -> tuple[list[str], int]:
     while at < len(found):
         for name, sentences in RULES:
             if tuple(s for s, _ in found[at:at + len(sentences)]) == sentences:
-                licenses.append(name.format(found[at][1].upper().replace(" ", "-")))
+                licenses.append(name.format(found[at][1].upper()).rstrip("-"))
                 at += len(sentences)
                 break
         else:

@@ -76,6 +76,30 @@ def test_licences():
     assert license_scan.match_rules(license_scan.sentence_ids(grant)) == ([], 1)
 
 
+@pytest.mark.parametrize("text, licence", [
+    ("""/* This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version 2 of the License, or
+ * (at your option) any later version. */""", "GPL-2"),
+    ("""This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version.""", "LGPL-2.1"),
+    ("""modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation,
+either version 3 of the License""", "AGPL-3"),
+    ("You may modify it under the terms of version 2 of the GNU General Public License.", "GPL-2"),
+    ("Released under the GNU General Public License. Version numbers are dates.", "GPL"),
+    ("Distributed under the terms of the GNU Lesser General Public License.", "LGPL"),
+    ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "CC-BY-4.0"),
+    ("Licensed under the Creative Commons Attribution-NonCommercial-ShareAlike License, version 3.0.", "CC-BY-NC-SA-3.0"),
+    ("Licensed under Creative Commons Attribution-No Derivative Works.", "CC-BY-ND"),
+    ("Available under CC-BY-4.0.", "CC-BY-4.0"),
+])
+def test_usual_notices(text, licence):
+    assert license_scan.MENTION.search(text)
+    assert license_scan.match_rules(license_scan.sentence_ids(text)) == ([licence], 0)
+
+
 def test_automaton_misses_nothing():
     occurs = automaton.scanner(automaton.compile_rules([r.sign.encode() for r in secret_scan.RULES]))
     rnd = random.Random(0)
