@@ -1,16 +1,18 @@
 """Main text of web pages by the distribution of text over line blocks.
 
 A page is stripped of markup and becomes a list of lines, one per block element.
-The amount of text is summed over a sliding window of lines.  Where the sum surges
-an article begins, and where it dives to nothing the article ends; the lines
-between are kept.  Lines of menus, adverts and other page furniture carry no text
-weight, nor do links.  Where a page marks its article, only lines in it have weight.
+Lines of menus, adverts and other page furniture are left out.  The amount of text
+is summed over a sliding window of lines; links carry no weight in it.  A stretch
+of lines in which the sum surges is an article, up to where it dives to nothing on
+either side.  All lines from the first such stretch to the last are kept, short
+ones and links too.  Where a page marks its article, that is taken as it is.
 """
 
 from __future__ import annotations
 
 import re
 from html import unescape
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -49,7 +51,7 @@ class Line(NamedTuple):
 
 
 def page_lines(html: str) -> list[Line]:
-    """Lines of a page with their weight; ``marked`` ones are in an element that holds the article."""
+    """Lines of a page without its furniture; ``marked`` ones are in an element that holds the article."""
     lines: list[Line] = []
     stack: list[tuple[str, bool, bool]] = []
     words: list[str] = []
@@ -59,15 +61,17 @@ def page_lines(html: str) -> list[Line]:
         nonlocal linked
         text = " ".join(unescape("".join(words)).split())
         off, marked = stack[-1][1:] if stack else (False, False)
-        if text:
-            lines.append(Line(text, 0 if off else max(0, len(text) - linked), marked and not off))
+        if text and not off:
+            lines.append(Line(text, max(0, len(text) - linked), marked))
         words.clear()
         linked = 0
 
     def put(text: str) -> None:
         nonlocal linked
         words.append(text)
-        if any(name == "a" for name, _, _ in stack[-3:]):
+        near = [name for name, _, _ in stack[-3:]]
+        # The page's title is text, also where it links to the page.
+        if "a" in near and "h1" not in near:
             linked += len(text)
 
     for tag in MARKUP.finditer(html):
@@ -105,19 +109,20 @@ def page_lines(html: str) -> list[Line]:
 def main_text(html: str) -> str:
     """The article's lines, joined by line breaks; empty if the page has none."""
     lines = page_lines(html)
-    marked = any(line.marked for line in lines)
-    # All of a marked article is wanted, so each of its lines is enough for a surge.
-    weights = [(SURGE_CHARS if line.marked else 0) if marked else line.weight for line in lines]
-    sums = [sum(weights[i:i + WINDOW_LINES]) for i in range(len(lines))]
-    kept: list[str] = []
-    inside = False
-    for line, weight, ahead in zip(lines, weights, sums, strict=True):
-        inside = ahead > 0 and (inside or (weight > 0 and ahead >= SURGE_CHARS))
-        if inside and weight:
-            kept.append(line.text)
-    if not kept:
-        kept = [line.text for line, weight in zip(lines, weights, strict=True) if weight]
-    return "\n".join(kept)
+    if any(line.marked for line in lines):
+        return "\n".join(line.text for line in lines if line.marked)
+    return "\n".join(line.text for line in article_lines(lines))
+
+
+def article_lines(lines: list[Line]) -> list[Line]:
+    """The lines from the first surge of text to the last, or all stretches with text if it never surges."""
+    sums = [sum(line.weight for line in lines[i:i + WINDOW_LINES]) for i in range(len(lines))]
+    dives = {i + k for i in range(len(lines) - WINDOW_LINES + 1) if not sums[i] for k in range(WINDOW_LINES)}
+    stretches = [list(places) for dive, places in groupby(range(len(lines)), dives.__contains__) if not dive]
+    surges = [places for places in stretches if max(sums[i] for i in places) >= SURGE_CHARS]
+    if surges:
+        return lines[surges[0][0]:surges[-1][-1] + 1]
+    return [lines[i] for places in stretches if any(sums[i] for i in places) for i in places]
 
 
 def extract_text(pages: DataFrame, keep: list[str], html_col: str = "html") -> DataFrame:

@@ -143,3 +143,16 @@ def test_main_text():
     assert html_text.main_text(f"<body>{menu}<p>{'Not this. ' * 20}</p><article><h1>T</h1>{story}</article>") == "T\n" + want
     assert html_text.main_text("") == html_text.main_text(menu) == ""
     assert html_text.main_text("<p>unclosed <b") == "unclosed <b"
+
+
+def test_main_text_keeps_short_lines_and_links():
+    long = " ".join(["Long text."] * 12)
+    links = "".join(f'<div><a href="{i}">Place {i}</a></div>' for i in range(4))
+    page = (f'{links}<h1><a href="t">Title</a></h1><p>By A. Writer</p><p><a href="d">3 May</a></p><p>{long}</p>'
+            f'<p><a href="s">The whole study</a></p><div class="ad">Buy</div><p>{long}</p><p><a href="n">Part two</a></p>'
+            f"<footer>Us</footer>")
+    want = ["Title", "By A. Writer", "3 May", long, "The whole study", long, "Part two"]
+    assert html_text.main_text(page).split("\n") == want
+    assert html_text.main_text(f"<p>{long}</p>{links}<p>{long}</p>{links}").split("\n") == [
+        long, *(f"Place {i}" for i in range(4)), long]
+    assert html_text.main_text(f"{links}<h1>Title</h1><p>Short.</p>") == "Title\nShort."
