@@ -58,7 +58,8 @@ def deduplicate_exact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                        F.col(quoted(id_col)).alias("id"), text.alias("text"))
     rows = rows.withColumn("head", _head(F.col("text"))).withColumns({
         "fewer": -F.char_length("text"), "no_id": F.col("id").isNull()})
-    digest = F.xxhash64(normalised(F.col("text")))
+    # Frequent texts are told apart by this alone, so it must not collide.
+    digest = F.unhex(F.sha2(normalised(F.col("text")), 256))
     order = ["fewer", "no_id", "id"]
 
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -33,6 +33,35 @@ def test_exact_groups(texts):
     assert all(r.row.doc_id == r.keep_id for r in got if r.kept)
 
 
+def _same_hash(seed=42):
+    """Two made-up texts with the same opening and the same 64-bit xxHash.
+
+    The hash adds every fourth block of eight bytes to one sum, so that a later block can undo a change.
+    """
+    one, two, size = 0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 1 << 64
+    rnd = random.Random(1)
+
+    def add(total, block):
+        total = (total + int.from_bytes(block, "little") * two) % size
+        return (total << 31 | total >> 33) % size * one % size
+
+    total = add(add((seed + one + two) % size, b"a" * 8), b"a" * 8)
+    while True:
+        first, other, later = (bytes(rnd.choices(range(33, 127), k=8)) for _ in range(3))
+        change = (add(total, first) - add(total, other)) * pow(two, -1, size)
+        undo = ((int.from_bytes(later, "little") + change) % size).to_bytes(8, "little")
+        if all(33 <= b < 127 for b in undo):
+            return tuple(("a" * 64 + (x + b"b" * 24 + y + b"b" * 24).decode()) for x, y in ((first, later), (other, undo)))
+
+
+def test_frequent_texts_with_the_same_hash(spark):
+    one, two = _same_hash()
+    assert one != two and xxhash.xxh64_intdigest(one, 42) == xxhash.xxh64_intdigest(two, 42)
+    docs = spark.createDataFrame([(i, one if i < 40 else two) for i in range(70)], "doc_id long, text string")
+    got = {(r.keep_id, r.group_size) for r in deduplicate_exact(docs).collect()}
+    assert got == {(0, 40), (40, 30)}
+
+
 def test_exact_on_empty_table(texts):
     assert deduplicate_exact(texts.limit(0)).count() == 0
 
