@@ -26,6 +26,11 @@ def whole(terms, flags=re.IGNORECASE, flexible=False):
     return re.compile(rf"(?<!{W})(?:{'|'.join(alts)})(?!{W})", flags)
 
 
+def rows(df):
+    """The rows of a DataFrame as plain dictionaries."""
+    return [r.asDict(recursive=True) for r in df.collect()]
+
+
 def strip(s):
     return None if s is None else s.strip()
 

@@ -44,7 +44,3 @@ def odd(data_root) -> str:
 @pytest.fixture(scope="session")
 def sf001(data_root) -> str:
     return os.path.join(data_root, "sf0.01")
-
-
-def rows(df):
-    return [r.asDict(recursive=True) for r in df.collect()]

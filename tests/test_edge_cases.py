@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from brute import rows
 from catalog_enrich.functions.replies import parse_responses
 from catalog_enrich.operators import quality, rules
 from catalog_enrich.operators.cleaning import clean_inventory
@@ -11,7 +12,6 @@ from catalog_enrich.operators.extraction import backfill_columns
 from catalog_enrich.operators.scoring import score_columns
 from catalog_enrich.operators.taxonomy import Vocabulary
 from catalog_enrich.sources import feeds
-from conftest import rows
 
 # A small workbook: two cut sheets, a rib sheet, a non-beef sheet, a repeated cut,
 # a null synonym cell and a grade sheet.

@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections import Counter
 
 import brute
+from brute import rows
 from catalog_enrich.plans import jobs
 from catalog_enrich.sources.tables import read_table
-from conftest import rows
 
 
 def _tables(spark, base):

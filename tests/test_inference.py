@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+from brute import rows
 from catalog_enrich.inference import model_calls
-from conftest import rows
 
 
 class ScriptedClient:

@@ -6,10 +6,10 @@ import os
 import tempfile
 import zipfile
 
+from brute import rows
 from catalog_enrich.plans.ingest import ingest_directory
 from catalog_enrich.session import shared_dir
 from catalog_enrich.sources.landing import read_landing_folder
-from conftest import rows
 
 
 def _xlsx(path: str, sheets: dict[str, list[list[str | None]]]) -> None:

@@ -7,10 +7,10 @@ from collections import defaultdict
 import pytest
 
 import brute
+from brute import rows
 from catalog_enrich.functions.replies import parse_responses
 from catalog_enrich.plans import jobs
 from catalog_enrich.sources.tables import read_table
-from conftest import rows
 
 # Made-up replies for the test, one per outcome the parser distinguishes.
 REPLIES = [

@@ -6,9 +6,9 @@ import math
 from collections import Counter, defaultdict
 
 import brute
+from brute import rows
 from catalog_enrich.plans import jobs
 from catalog_enrich.sources.tables import read_table
-from conftest import rows
 
 
 def _inv(spark, base):

@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute
+from brute import rows
 from catalog_enrich.operators import rules
 from catalog_enrich.operators.taxonomy import Vocabulary
 from catalog_enrich.plans import jobs
 from catalog_enrich.sources.tables import read_table
-from conftest import rows
 
 EDGE = [
     # description, grade, size, unit, brand, bone_in

@@ -7,6 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from brute import rows
 from catalog_enrich.operators import reports
 from catalog_enrich.operators.taxonomy import Vocabulary
 from catalog_enrich.plans import jobs
@@ -14,7 +15,6 @@ from catalog_enrich.plans import run as run_plan
 from catalog_enrich.session import shared_dir
 from catalog_enrich.sinks import writers
 from catalog_enrich.sources.tables import read_table
-from conftest import rows
 
 
 def _run(spark, base, out, categories=None):
