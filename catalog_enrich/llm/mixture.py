@@ -71,7 +71,9 @@ def _schedule(targets: DataFrame) -> DataFrame:
     """Every slot of the mix: its place, its source and its rank among the source's slots."""
     runs = targets.filter("slots > 0").select(
         "key", "low", "high", "bits", F.explode(F.sequence("low", F.col("high") - 1, F.lit(SLOTS_AT_ONCE))).alias("run"))
-    points = runs.repartition("run").withColumn("point", F.explode(F.sequence(
+    # A fixed number of partitions: these few rows stand for many, which Spark can't know when it merges small ones.
+    spread = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    points = runs.repartition(spread, "run").withColumn("point", F.explode(F.sequence(
         "run", F.least(F.col("run") + SLOTS_AT_ONCE, "high") - 1)))
     point, bits = F.col("point"), F.col("bits")
     slot = F.conv(F.reverse(F.lpad(F.bin(point), bits, F.lit("0"))), 2, 10).cast("long")
@@ -133,5 +135,5 @@ def mix_sources(docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", sou
     taken = laid.select("id", "key", "size", "source_size", "target", F.explode_outer(F.flatten(F.transform(
         F.sequence(F.lit(0).cast("long"), F.lit(most_repeats - 1).cast("long")), pieces))).alias("piece"))
     return (taken.select("id", "key", "size", "source_size", "target", "piece.*")
-            .join(_schedule(targets), ["key", "rank"], "left")
+            .join(_schedule(targets).hint("merge"), ["key", "rank"], "left")
             .select("id", "size", "source_size", "target", "slot", "start", F.coalesce("words", F.lit(0)).alias("words")))
