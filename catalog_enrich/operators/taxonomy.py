@@ -2,10 +2,10 @@
 
 The workbook arrives as one row per sheet row (``sheet, sheet_ord, row, name,
 synonyms``).  Sheets whose name starts with ``Beef`` are primal cuts, the
-``Grades`` sheet holds grades, every other sheet is ignored.  The vocabularies
-are tiny and of fixed size, so :class:`Vocabulary` collects them once to the
-driver and compiles them into literal expressions (regex chains, literal maps)
-that every executor evaluates inside generated code, with no join or shuffle.
+``Grades`` sheet holds grades, every other sheet is ignored.  People maintain the
+vocabularies, so they fit on one machine: :class:`Vocabulary` collects them once
+and compiles them into hashed lookups that every task evaluates, with no join or
+shuffle.  A lookup costs the same with ten cuts and with tens of thousands.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from catalog_enrich.functions.text import trim_ws, whole_word_match
+from catalog_enrich.functions.lookup import HashedLookup, TermIndex
+from catalog_enrich.functions.text import trim_ws
 
 
 def _synonym_list(cell: Column) -> Column:
@@ -171,21 +172,15 @@ class Vocabulary:
     # ---- text rules --------------------------------------------------------
     def subprimal_rule_expr(self, description: Column, primal: Column | str) -> Column:
         """Lower-cased name of the first cut of ``primal`` with a whole-word term in the text."""
-        def chain(p: str) -> Column:
-            expr = None
-            for cut in self.cuts.get(p, []):
-                cond = whole_word_match(description, cut.terms)
-                val = F.lit(cut.name.lower())
-                expr = F.when(cond, val) if expr is None else expr.when(cond, val)
-            return F.lit(None).cast("string") if expr is None else expr
-
-        if isinstance(primal, str):
-            return chain(primal)
-        expr = None
-        for p in self.primals:
-            cond = primal == F.lit(p)
-            expr = F.when(cond, chain(p)) if expr is None else expr.when(cond, chain(p))
-        return F.lit(None).cast("string") if expr is None else expr
+        one = isinstance(primal, str)
+        terms = [(term, {"primal": p, "place": place, "cut": cut.name.lower()})
+                 for p in ([primal] if one else self.primals)
+                 for place, cut in enumerate(self.cuts.get(p, [])) for term in cut.terms]
+        if not terms:
+            return F.lit(None).cast("string")
+        index = TermIndex(terms, "primal string, place int, cut string")
+        found = index.found(description) if one else index.found(description, lambda e: e["primal"] == primal)
+        return F.array_min(F.transform(found, lambda e: F.struct(e["place"], e["cut"])))["cut"]
 
     # ---- canonical lookups ---------------------------------------------------
     def cut_names(self, primal: str) -> list[str]:
@@ -193,18 +188,12 @@ class Vocabulary:
 
     def canonical_cut_expr(self, value: Column, primal: Column | str) -> Column:
         """Lower-cased canonical cut for ``value`` under ``primal`` (case-insensitive), else null."""
-        pairs = []
-        for p in self.primals:
-            seen: dict[str, str] = {}
-            for c in self.cuts.get(p, []):
-                seen.setdefault(c.name.lower(), c.name.lower())
-            for k, v in seen.items():
-                pairs += [F.lit(p + "\u0000" + k), F.lit(v)]
-        if not pairs:
+        names = {p + "\u0000" + c.name.lower(): c.name.lower() for p in self.primals for c in self.cuts.get(p, [])}
+        if not names:
             return F.lit(None).cast("string")
         p_col = F.lit(primal) if isinstance(primal, str) else primal
         key = F.concat(p_col, F.lit("\u0000"), F.lower(value))
-        return F.try_element_at(F.create_map(*pairs), key)
+        return HashedLookup(((k, {"cut": v}) for k, v in names.items()), "cut string").first(key)["cut"]
 
     def grade_term_map(self) -> dict[str, str]:
         """Lower-cased grade term -> lower-cased grade name; the lowest grade row wins."""
@@ -219,19 +208,13 @@ class Vocabulary:
         mapping = self.grade_term_map()
         if not mapping:
             return F.lit(None).cast("string")
-        pairs = []
-        for k, v in mapping.items():
-            pairs += [F.lit(k), F.lit(v)]
-        return F.try_element_at(F.create_map(*pairs), F.lower(value))
+        grades = HashedLookup(((k, {"grade": v}) for k, v in mapping.items()), "grade string")
+        return grades.first(F.lower(value))["grade"]
 
     def primal_cuts_expr(self, primal: Column) -> Column:
         """Array of the primal's cut names in order; empty (never null) when unknown."""
-        expr = None
-        for p in self.primals:
-            arr = F.array(*[F.lit(n) for n in self.cut_names(p)]).cast("array<string>")
-            expr = F.when(primal == F.lit(p), arr) if expr is None else expr.when(primal == F.lit(p), arr)
-        empty = F.array().cast("array<string>")
-        return empty if expr is None else expr.otherwise(empty)
+        cuts = HashedLookup(((p, {"cuts": self.cut_names(p)}) for p in self.primals), "cuts array<string>")
+        return F.coalesce(cuts.first(primal)["cuts"], F.array().cast("array<string>"))
 
 
 def route_category(inventory: DataFrame, vocab: Vocabulary) -> DataFrame:
