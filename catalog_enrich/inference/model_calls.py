@@ -1,12 +1,10 @@
 """Batch model inference under a request budget, with retries.
 
-Requests are spread over tasks (``repartition`` by request key) and each task calls the model for its share of the budget: with ``n``
-tasks and a budget of ``r`` requests per minute, a task waits ``60 * n / r``
-seconds between calls.  Retries happen inside the task, per request, so a
-Spark task retry is the only way a paid call is repeated; outcomes are meant to
-be written to a per-run table right away (see
-:func:`catalog_enrich.plans.run.run_category_extraction`) so nothing downstream
-recomputes them.
+Requests are dealt evenly to tasks, and each task calls the model for its share of
+the budget: with ``n`` tasks and a budget of ``r`` requests per minute, a task waits
+``60 * n / r`` seconds between calls.  Retries happen inside the task, per request, so
+a Spark task retry is the only way a paid call is repeated.  Outcomes must be written
+before anything reads them; :mod:`catalog_enrich.inference.ledger` does so in portions.
 
 A client is any object with ``complete(prompt: str, request: dict) -> str``
 that raises on failure; ``client_factory`` builds one per task on the
@@ -81,7 +79,7 @@ def model_infer(requests: DataFrame, client_factory: Callable[[], object],
                         time.sleep(backoff[min(attempt - 1, len(backoff) - 1)])
             yield pd.DataFrame(out, columns=[c.split()[0] for c in OUTCOME_DDL.split(", ")])
 
-    return requests.repartition(tasks, "request_key").mapInPandas(run, OUTCOME_DDL)
+    return requests.repartition(tasks).mapInPandas(run, OUTCOME_DDL)
 
 
 def _ship_by_value(*objs: object) -> None:

@@ -591,7 +591,7 @@ def model_infer(spark: SparkSession, base_dir: str) -> DataFrame:
     reply; each is answered by :class:`LoggedReplyClient` from the same
     request's logged attempts, under the retry loop and request budget.
     """
-    from catalog_enrich.inference import model_calls
+    from catalog_enrich.inference import ledger, model_calls
     inv, replies = _inv(spark, base_dir), _replies(spark, base_dir)
     cache = cache_ops.cache_merge(replies)
     misses = cache_ops.cache_lookup(inv, cache, DEFAULT_CATEGORY).where(~F.col("hit"))
@@ -601,12 +601,8 @@ def model_infer(spark: SparkSession, base_dir: str) -> DataFrame:
                         reply_fn.request_key(F.lit(DEFAULT_CATEGORY), F.col("description"))
                         .alias("request_key")))
     requests = model_calls.attach_logged_attempts(requests, replies, extraction.HYBRID_MODEL)
-    attempts = model_calls.model_infer(requests, model_calls.LoggedReplyClient, requests_per_minute=60000,
-                                       accept=model_calls.usable_reply_check, backoff=())
-    # Written at once, so that no later step sends a request again.
-    path = new_run_dir(spark, "model-outcomes")
-    attempts.write.parquet(path)
-    return spark.read.parquet(path)
+    return ledger.send_in_portions(requests, model_calls.LoggedReplyClient, new_run_dir(spark, "model-calls"),
+                                   requests_per_minute=60000, accept=model_calls.usable_reply_check, backoff=())
 
 
 # ---- monitoring -------------------------------------------------------------------

@@ -9,7 +9,6 @@ run overwrites exactly the categories it covers.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -84,35 +83,26 @@ def _outcomes_as_replies(outcomes: DataFrame, model: str, prompt_version: str) -
                            "attempt", "requested_at", "response", "error", "latency_ms")
 
 
-def _read_outcomes(spark, path: str) -> DataFrame | None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
-        return None
-    from catalog_enrich.inference.model_calls import OUTCOME_DDL
-    return spark.read.schema(OUTCOME_DDL).parquet(path)
-
-
 def send_uncached_requests(rows: DataFrame, contexts: list[str], replies: DataFrame, vocab: Vocabulary,
                            out_dir: str, client_factory, model: str, prompt_version: str,
                            prepare_requests=None, requests_per_minute: float = 100.0,
-                           max_attempts: int = 3, backoff: tuple[float, ...] | None = None
-                           ) -> tuple[DataFrame, DataFrame]:
-    """Send requests with no usable reply for their exact key; persist every attempt first.
+                           max_attempts: int = 3, backoff: tuple[float, ...] | None = None,
+                           portion: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Send requests with no usable reply for their exact key, committing attempts in portions.
 
     ``rows`` carry ``context`` (one of ``contexts``) and ``product_description``.
 
     Returns ``(usable replies to add, attempts sent by this call)``.  Attempts
-    already persisted under ``out_dir/model_outcomes`` by an earlier (possibly
+    already committed to the ledger ``out_dir/model_calls`` by an earlier (possibly
     stopped) run count as known replies, so their usable keys are not sent again.
     """
     from catalog_enrich.functions.replies import request_key
-    from catalog_enrich.inference import model_calls
+    from catalog_enrich.inference import ledger, model_calls
     from catalog_enrich.operators.prompts import prompt_frame
 
     spark = rows.sparkSession
-    outcomes_dir = f"{out_dir}/model_outcomes"
-    earlier = _read_outcomes(spark, outcomes_dir)
+    calls_dir = f"{out_dir}/model_calls"
+    earlier = ledger.read_ledger(spark, calls_dir)
     known = replies.select(*CACHE_LOG_COLUMNS)
     if earlier is not None:
         earlier_replies = _outcomes_as_replies(earlier, model, prompt_version)
@@ -135,14 +125,11 @@ def send_uncached_requests(rows: DataFrame, contexts: list[str], replies: DataFr
                                request_key(F.col("context"), F.col("description")).alias("request_key"))
     if prepare_requests is not None:
         requests = prepare_requests(requests)
-    attempts = model_calls.model_infer(
-        requests, client_factory, requests_per_minute, max_attempts,
+    sent = ledger.send_in_portions(
+        requests, client_factory, calls_dir, requests_per_minute, portion, max_attempts=max_attempts,
         accept=model_calls.usable_reply_check,
         backoff=model_calls.BACKOFF_SECONDS if backoff is None else backoff)
-    part = f"{outcomes_dir}/part={uuid.uuid4().hex}"
-    attempts.write.parquet(part)  # persisted before anything reads the replies
-    sent = spark.read.parquet(part)
-    all_outcomes = _read_outcomes(spark, outcomes_dir)
+    all_outcomes = ledger.read_ledger(spark, calls_dir)
     as_replies = _outcomes_as_replies(all_outcomes, model, prompt_version)
     from catalog_enrich.functions.replies import is_usable, with_parsed_reply
     usable = (with_parsed_reply(as_replies).filter(is_usable(F.col("status"), F.col("response")))
@@ -155,15 +142,16 @@ def run_category_extraction(inventory: DataFrame, replies: DataFrame, taxonomy_r
                             model: str = HYBRID_MODEL, cache_dir: str | None = None,
                             client_factory=None, prompt_version: str = "v1", prepare_requests=None,
                             requests_per_minute: float = 100.0,
-                            backoff: tuple[float, ...] | None = None) -> RunResult:
+                            backoff: tuple[float, ...] | None = None, portion: int | None = None) -> RunResult:
     """Full run for the requested categories, writing every output under ``out_dir``.
 
     Outputs: ``scored/`` typed Parquet per category, ``review/`` clean and
     flagged CSVs per category, ``run_log/`` JSON and, with ``cache_dir``, a new
     snapshot of the reply cache holding every usable reply seen.  With a
     ``client_factory``, requests without a usable reply are sent to the model
-    first (``model_outcomes/``, written before extraction reads them); usable
-    replies join the extraction, failed attempts stay in the outcomes table.
+    first; every ``portion`` of them is committed to the ledger ``model_calls/`` on
+    its own, so a stopped run keeps its replies.  Usable replies join the extraction,
+    failed attempts stay in the ledger.
     """
     spark = inventory.sparkSession
     vocab = Vocabulary.from_taxonomy(taxonomy_rows)
@@ -175,7 +163,7 @@ def run_category_extraction(inventory: DataFrame, replies: DataFrame, taxonomy_r
         new_usable, sent = send_uncached_requests(
             selected, categories or ["Beef Chuck"], replies, vocab, out_dir, client_factory, model,
             prompt_version,
-            prepare_requests, requests_per_minute, backoff=backoff)
+            prepare_requests, requests_per_minute, backoff=backoff, portion=portion)
         replies = replies.select(*OUTCOME_REPLY_COLUMNS).unionByName(new_usable)
     rows = category_run_rows(inventory, replies, vocab, categories, model)
     scored_path, review_path, log_path = f"{out_dir}/scored", f"{out_dir}/review", f"{out_dir}/run_log"
