@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from catalog_enrich.functions.text import slug, slug_text
@@ -45,10 +45,25 @@ def category_run_rows(inventory: DataFrame, replies: DataFrame, vocab: Vocabular
         *DETAIL_COLUMNS)
 
 
-def audit_outputs(expected_rows: DataFrame, written_rows: DataFrame) -> DataFrame:
-    """Expected versus written rows per ``(category_slug, status)``: ok, missing, empty or mismatch."""
-    exp = expected_rows.groupBy(slug(F.col("category")).alias("category_slug"), "status").agg(
-        F.count(F.lit(1)).alias("expected"))
+def count_sets(rows: DataFrame, categories: list[str]) -> tuple[DataFrame, Observation]:
+    """The rows, and their number per ``category|status`` as counted when they are next written.
+
+    The counts are taken where the rows come out of extraction, so a loss on the way to any
+    file shows.  A stage that runs again after a lost executor can be counted twice.
+    """
+    counts = Observation()
+    return rows.observe(counts, *[
+        F.count_if((slug(F.col("category")) == name) & (F.col("status") == status)).alias(f"{name}|{status}")
+        for name in sorted(set(map(slug_text, categories))) for status in ("clean", "flagged")]), counts
+
+
+def audit_outputs(expected: dict[str, int], written_rows: DataFrame) -> DataFrame:
+    """Expected versus written rows per ``(category_slug, status)``: ok, missing, empty or mismatch.
+
+    ``expected`` has the counts of :func:`count_sets`.
+    """
+    exp = written_rows.sparkSession.createDataFrame(
+        [(*name.rsplit("|", 1), n) for name, n in expected.items() if n], "category_slug string, status string, expected long")
     wr = written_rows.groupBy("category_slug", "status").agg(F.count(F.lit(1)).alias("written"))
     both = exp.join(wr, ["category_slug", "status"], "full_outer")
     e = F.coalesce(F.col("expected"), F.lit(0)).cast("long")
@@ -60,6 +75,19 @@ def audit_outputs(expected_rows: DataFrame, written_rows: DataFrame) -> DataFram
                        state.alias("state"))
 
 
+def run_figures(written: DataFrame, review: DataFrame) -> DataFrame:
+    """One row of overall figures of the written rows, with the files that hold them and the review rows."""
+    rows = written.select("status", "confidence", "bone_in", F.col("_metadata.file_path").alias("file")).unionByName(
+        review.select(F.col("_metadata.file_path").alias("file")), allowMissingColumns=True)
+    return rows.agg(
+        F.count("status").alias("total_rows"),
+        F.count_if(F.col("status") == "clean").cast("long").alias("clean_rows"),
+        F.count_if(F.col("status") == "flagged").cast("long").alias("flagged_rows"),
+        F.avg("confidence").alias("mean_confidence"),
+        F.count_if(F.col("bone_in")).cast("long").alias("bone_in_rows"),
+        F.array_sort(F.collect_set("file")).alias("output_files"))
+
+
 @dataclass
 class RunResult:
     rows: DataFrame          # typed run rows read back from the written Parquet
@@ -168,22 +196,16 @@ def run_category_extraction(inventory: DataFrame, replies: DataFrame, taxonomy_r
     rows = category_run_rows(inventory, replies, vocab, categories, model)
     scored_path, review_path, log_path = f"{out_dir}/scored", f"{out_dir}/review", f"{out_dir}/run_log"
     run_categories = categories or ["Beef Chuck"]
+    rows, counts = count_sets(rows, run_categories)
     category_files = writers.write_category_parquet(rows, scored_path, run_categories)
     slugs = sorted({slug_text(c) for c in run_categories})
-    written = (spark.read.schema(rows.withColumn("category_slug", F.lit("")).schema).parquet(scored_path)
-               .filter(F.col("category_slug").isin(*slugs)).drop("category_slug"))
+    stored = (spark.read.schema(rows.withColumn("category_slug", F.lit("")).schema).parquet(scored_path)
+              .filter(F.col("category_slug").isin(*slugs)))
+    written = stored.drop("category_slug")
     review_files = writers.write_review_csv(written, review_path, run_categories)
     written_csv = writers.read_review_csv(spark, review_path).filter(F.col("category_slug").isin(*slugs))
-    audit = audit_outputs(written, written_csv)
-    summary = written.agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        F.count_if(F.col("status") == "clean").cast("long").alias("clean_rows"),
-        F.count_if(F.col("status") == "flagged").cast("long").alias("flagged_rows"),
-        F.avg("confidence").alias("mean_confidence"),
-        F.count_if(F.col("bone_in")).cast("long").alias("bone_in_rows"))
-    files = [f for s_ in slugs for f in writers.list_files(spark, f"{scored_path}/category_slug={s_}")
-             + writers.list_files(spark, f"{review_path}/category_slug={s_}")]
-    log = writers.write_run_log(summary, files, log_path)
+    audit = audit_outputs(writers.observed_counts(counts, []), written_csv)
+    log = writers.write_run_log(run_figures(stored, written_csv), log_path)
     cache = None
     if cache_dir is not None:
         from catalog_enrich.operators.cache_store import write_cache_snapshot

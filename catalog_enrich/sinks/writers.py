@@ -9,9 +9,9 @@ writer returns what it wrote as a DataFrame read back from storage.
 from __future__ import annotations
 
 import datetime as _dt
-import json
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from catalog_enrich.functions.text import slug, slug_text
@@ -35,6 +35,18 @@ def _has_data(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def observed_counts(counts: Observation, names: list[str]) -> dict[str, int]:
+    """Counts taken during a write that has ended.
+
+    When Spark finds while planning that there are no rows, it drops the observation
+    with them, and asking for it fails: then all counts are 0.
+    """
+    try:
+        return counts.get
+    except Py4JJavaError:
+        return dict.fromkeys(names, 0)
+
+
 def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
     """Data files below ``path`` (recursive), for run logs and audits."""
     jvm = spark.sparkContext._jvm
@@ -100,23 +112,24 @@ def _write_empty_set(spark: SparkSession, path: str) -> None:
 def write_category_parquet(run_rows: DataFrame, path: str, categories: list[str] | None = None) -> DataFrame:
     """Typed rows per category as Parquet; only this run's categories are replaced.
 
-    Requested ``categories`` that now select no rows are replaced by nothing.
+    ``categories`` names all that the rows may have; those that now have none are replaced by nothing.
     Returns ``category_slug, rows`` for the categories of this run, read back.
     """
-    out = run_rows.withColumn("category_slug", slug(F.col("category")))
+    spark, out = run_rows.sparkSession, run_rows.withColumn("category_slug", slug(F.col("category")))
+    names = sorted(set(map(slug_text, categories)) if categories
+                   else {r[0] for r in out.select("category_slug").distinct().collect()})
+    # Counted on the way to the files: asking the rows again would extract them again.
+    rows = Observation()
+    if names:
+        out = out.observe(rows, *[F.count_if(F.col("category_slug") == name).alias(str(i)) for i, name in enumerate(names)])
     (out.hint("rebalance", "category_slug").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("category_slug").parquet(path))
-    spark = run_rows.sparkSession
-    written = spark.read.schema(out.schema).parquet(path)
-    if categories:
-        filled = {r[0] for r in written.select("category_slug").distinct().collect()}
-        current = {r[0] for r in out.select("category_slug").distinct().collect()}
-        for name in filled & set(map(slug_text, categories)) - current:
-            _write_empty_set(spark, f"{path}/category_slug={_folder(name)}")
-        written = spark.read.schema(out.schema).parquet(path)
-    slugs = out.select("category_slug").distinct()
-    return written.join(slugs, "category_slug", "left_semi").groupBy("category_slug").agg(
-        F.count(F.lit(1)).alias("rows"))
+    counts = observed_counts(rows, [str(i) for i in range(len(names))]) if names else {}
+    filled = [name for i, name in enumerate(names) if counts[str(i)]]
+    for name in set(names) - set(filled):
+        _write_empty_set(spark, f"{path}/category_slug={_folder(name)}")
+    return (spark.read.schema(out.schema).parquet(path).filter(F.col("category_slug").isin(filled))
+            .groupBy("category_slug").agg(F.count(F.lit(1)).alias("rows")))
 
 
 def stage_parquet(df: DataFrame, path: str) -> DataFrame:
@@ -128,22 +141,19 @@ def stage_parquet(df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def write_run_log(summary: DataFrame, output_files: list[str], path: str) -> DataFrame:
-    """Write the run's JSON log (summary, output files, exit code, run timestamp) and return it.
+def write_run_log(figures: DataFrame, path: str) -> DataFrame:
+    """Write the run's JSON log (figures, output files, exit code, run timestamp) and return it.
 
-    ``summary`` is the one-row output of :func:`catalog_enrich.operators.reports.summary_stats`
-    or any frame with ``total_rows, clean_rows, flagged_rows, mean_confidence, bone_in_rows``.
+    ``figures`` is one row of ``total_rows, clean_rows, flagged_rows, mean_confidence, bone_in_rows``
+    and ``output_files``.
     """
-    spark = summary.sparkSession
     run_at = _dt.datetime.now(_dt.timezone.utc).isoformat()
-    log = summary.select(
+    log = figures.select(
         "total_rows", "clean_rows", "flagged_rows", "mean_confidence", "bone_in_rows",
         F.when(F.col("flagged_rows") > 0, F.lit(1)).otherwise(F.lit(0)).cast("int").alias("exit_code"),
-        F.from_json(F.lit(json.dumps(output_files)), "array<string>").alias("output_files"),
-        F.lit(run_at).alias("run_at"))
+        "output_files", F.lit(run_at).alias("run_at"))
     log.coalesce(1).write.mode("overwrite").json(path)
-    return spark.read.schema(log.schema).json(path)
-
+    return figures.sparkSession.read.schema(log.schema).json(path)
 
 
 def write_parquet_and_csv(df: DataFrame, path: str) -> DataFrame:

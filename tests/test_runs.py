@@ -124,3 +124,22 @@ def test_rerun_with_model_calls_sends_no_cached_request(spark, odd):
     for res in (first, second):
         sent = {(r["context"], r["description"]) for r in rows(res.sent)}
         assert not (sent & cached)
+
+
+def test_rows_lost_on_the_way_to_the_files_show_in_the_audit(spark, odd, monkeypatch):
+    out = f"{shared_dir(spark)}/test-loss-{uuid.uuid4().hex[:8]}"
+    write = writers.write_category_parquet
+    monkeypatch.setattr(writers, "write_category_parquet",
+                        lambda rows, *args: write(rows.filter((F.col("status") == "clean") & (F.col("row_number") % 2 == 0)), *args))
+    states = {r["status"]: r for r in rows(_run(spark, odd, out).audit)}
+    assert states["clean"]["state"] == "mismatch" and 0 < states["clean"]["written"] < states["clean"]["expected"]
+    assert states["flagged"]["state"] == "missing" and states["flagged"]["written"] == 0
+
+
+def test_log_lists_every_written_file(spark, odd):
+    out = f"{shared_dir(spark)}/test-log-{uuid.uuid4().hex[:8]}"
+    log = rows(_run(spark, odd, out, ["Beef Chuck", "No Such Category"]).log)[0]
+    files = writers.list_files(spark, f"{out}/scored") + writers.list_files(spark, f"{out}/review")
+    assert [f.split("/scored/")[-1].split("/review/")[-1] for f in log["output_files"]] == sorted(
+        [f.split("/scored/")[-1].split("/review/")[-1] for f in files], key=[
+            f.split("/scored/")[-1].split("/review/")[-1] for f in log["output_files"]].index)
