@@ -11,6 +11,7 @@ ones and links too.  Where a page marks its article, that is taken as it is.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from html import unescape
 from itertools import groupby
 from typing import NamedTuple
@@ -20,23 +21,30 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from catalog_enrich.llm.text_tasks import map_texts
 
-#: Comments, elements whose content is not text (up to the end of the page if never closed), and tags.
+#: Comments and elements whose content is not text, up to the end of the page if never closed.
+_NO_TEXT = (r"<!--.*?(?:-->|\Z)"
+            r"|<(script|style|noscript|template|iframe|object|svg|textarea|select|title)\b[^>]*+>.*?(?:</\1\s*>|\Z)")
+#: The same and tags.  A quote only counts at the start of an attribute's value.  A tag that never ends runs to the
+#: end of the page, so that no character is read again from every ``<`` before it.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|iframe|object|svg|textarea|select|title)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)>"""
+    _NO_TEXT + r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+)(?:>|(\Z))"""
     r"|<[!?][^>]*+>", re.S | re.I)
+#: Tags without regard to quotes, for the rest of a page with a quote that never ends.
+PLAIN_MARKUP = re.compile(_NO_TEXT + r"|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>", re.S | re.I)
 #: Elements that do not break a line.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp "
                    "small span strike strong sub sup time tt u var wbr".split())
 #: Elements that never have content.
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 FURNITURE = frozenset("nav header footer aside form button menu dialog".split())
-#: Words in class, id and role that name page furniture.
+#: Whole names in class, id and role that mean page furniture.  ``has-sidebar`` or ``article-header`` are none.
 FURNITURE_NAME = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notices?|alert|newsletter|subscribe|popup|"
+    r"(?:(?:site|main|top|bottom|left|right|primary|secondary)[-_])?"
+    r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notices?|alert|newsletter|subscribe|popup|"
     r"modal|side-?bar|menu|nav|navbar|navigation|breadcrumbs?|footer|header|masthead|comments?|disqus|related|share|"
-    r"sharing|social|toolbar|pagination|complementary|contentinfo|search)(?![a-z])", re.I)
+    r"sharing|social|toolbar|pagination|complementary|contentinfo|search)"
+    r"(?:[-_](?:left|right|top|bottom|list|area|section|box|block|container|banner|bar|notice|form|links|menu|thread|\d+))?",
+    re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 #: Lines that a window spans, and the text in it that marks a surge.
@@ -50,6 +58,20 @@ class Line(NamedTuple):
     marked: bool
 
 
+def _markup(html: str) -> Iterator[re.Match]:
+    """All markup of a page, in order."""
+    for tag in MARKUP.finditer(html):
+        if tag[5] is not None:
+            yield from PLAIN_MARKUP.finditer(html[:html.rfind(">") + 1], tag.start())
+            return
+        yield tag
+
+
+def _is_furniture(attributes: str) -> bool:
+    names = (name for value in NAMES.findall(attributes) for name in value.strip("\"'").split())
+    return any(map(FURNITURE_NAME.fullmatch, names))
+
+
 def page_lines(html: str) -> list[Line]:
     """Lines of a page without its furniture; ``marked`` ones are in an element that holds the article."""
     lines: list[Line] = []
@@ -74,7 +96,7 @@ def page_lines(html: str) -> list[Line]:
         if "a" in near and "h1" not in near:
             linked += len(text)
 
-    for tag in MARKUP.finditer(html):
+    for tag in _markup(html):
         put(html[at:tag.start()])
         at = tag.end()
         name = (tag[3] or "").lower()
@@ -97,9 +119,8 @@ def page_lines(html: str) -> list[Line]:
             if place is not None and stack[place][0] == name:
                 del stack[place:]
         off, marked = stack[-1][1:] if stack else (False, False)
-        named = " ".join(NAMES.findall(tag[4])) if tag[4] else ""
         off = (off or (name in FURNITURE and not (name == "header" and marked)) or bool(HIDDEN.search(tag[4]))
-               or (name not in ("html", "body", "article", "main") and bool(FURNITURE_NAME.search(named))))
+               or (name not in ("html", "body", "article", "main") and _is_furniture(tag[4])))
         stack.append((name, off, marked or name == "article" or "articlebody" in tag[4].lower()))
     put(html[at:])
     flush()
@@ -128,7 +149,8 @@ def article_lines(lines: list[Line]) -> list[Line]:
 def extract_text(pages: DataFrame, keep: list[str], html_col: str = "html") -> DataFrame:
     """``row`` (struct of the ``keep`` columns) and ``found``: the main ``text`` of every page and its ``n_chars``.
 
-    Null and empty pages, and pages of nothing but furniture, have an empty text.
+    Null and empty pages, and pages of nothing but furniture, have an empty text.  Every row is read on its own, so
+    repeated rows give repeated results, and an empty table gives an empty one.
     """
     def extract(html: str) -> tuple[str, int]:
         text = main_text(html)

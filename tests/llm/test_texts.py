@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 import re
 
 import pytest
@@ -156,3 +157,40 @@ def test_main_text_keeps_short_lines_and_links():
     assert html_text.main_text(f"<p>{long}</p>{links}<p>{long}</p>{links}").split("\n") == [
         long, *(f"Place {i}" for i in range(4)), long]
     assert html_text.main_text(f"{links}<h1>Title</h1><p>Short.</p>") == "Title\nShort."
+
+
+@pytest.mark.parametrize("name", ["content-sidebar-wrap", "has-sidebar", "header-fixed", "no-ads layout"])
+def test_wrapped_articles_are_kept(name):
+    page = f'<div class="{name}"><article><div class="article-header"><h1>Title</h1></div><p>Text.</p></article></div>'
+    assert html_text.main_text(page) == "Title\nText."
+
+
+def test_furniture_is_named_as_a_whole():
+    text = "Long text. " * 12
+    for name in ("ad", "sidebar", "left-sidebar", "box comments", "comment-list", "cookie-banner", "site-footer"):
+        assert html_text.main_text(f"<p>{text}</p><div class='{name}'>{text}</div>") == text.strip()
+
+
+def test_quotes_in_tags():
+    assert html_text.main_text("<p title=it's>One</p><p>Two's</p>") == "One\nTwo's"
+    assert html_text.main_text("<p title='a > b' x=\"c>\">One</p>") == "One"
+    assert html_text.main_text('<p>One</p><p title="never closed>Two</p><p>Three</p>') == "One\nTwo\nThree"
+
+
+@pytest.mark.parametrize("part, end", [("<a ", ""), ("<a ", '=">"'), ("<p x=\"", ">"), ("<!-- ", ""), ("<script>", ""), ("</a ", "")])
+def test_time_grows_with_the_page(part, end):
+    start = time.monotonic()
+    html_text.main_text(part * (1_000_000 // len(part)) + end)
+    assert time.monotonic() - start < 20
+
+
+def test_text_of_a_table_of_odd_pages(spark):
+    pages = [(1, "u", None), (2, None, ""), (2, None, ""), (3, "u", "<nav>Menu</nav>"), (4, "u", "<p>" + "word " * 200_000),
+             (None, "u", "plain &amp; simple")]
+    df = spark.createDataFrame([(*p, "x", 1) for p in pages], "page_id long, url string, html string, text string, row int")
+    found = html_text.extract_text(df, ["page_id", "url", "text"])
+    rows = sorted(((r.row.page_id, r.row.text, r.found.text, r.found.n_chars) for r in found.collect()), key=repr)
+    long = ("word " * 200_000).strip()
+    assert rows == sorted([(1, "x", "", 0), (2, "x", "", 0), (2, "x", "", 0), (3, "x", "", 0), (4, "x", long, len(long)),
+                           (None, "x", "plain & simple", 14)], key=repr)
+    assert html_text.extract_text(df.limit(0), ["page_id"]).collect() == []
