@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalog_enrich.llm import decontamination, exact_dedup, jobs, quality, sentence_pieces, simhash
-from catalog_enrich.session import new_run_dir
+from catalog_enrich.session import new_run_dir, shared_dir
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -30,10 +30,16 @@ def drop_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=2)
-    dropped = groups.filter("id != component_id").select(F.col("id").alias("doc_id"))
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document, the first in the table, of each group of near duplicates.
+
+    Rows are told apart by a number of their own, so an id that several documents share costs none of them.
+    """
+    shared_dir(spark)
+    # Written before use: the numbers would change if they were given out again.
+    rows = docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")).checkpoint()
+    groups = simhash.near_duplicates(rows.select("number", "row.text"), "number", shingle_words=3, max_bits=2)
+    dropped = groups.filter("id != component_id").select(F.col("id").alias("number"))
+    return rows.join(dropped, "number", "left_anti").select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
