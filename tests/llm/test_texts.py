@@ -194,3 +194,50 @@ def test_text_of_a_table_of_odd_pages(spark):
     assert rows == sorted([(1, "x", "", 0), (2, "x", "", 0), (2, "x", "", 0), (3, "x", "", 0), (4, "x", long, len(long)),
                            (None, "x", "plain & simple", 14)], key=repr)
     assert html_text.extract_text(df.limit(0), ["page_id"]).collect() == []
+
+
+MIT_TEXT = """MIT License
+
+Copyright (c) 2020 A. Writer
+
+Permission is hereby granted, free of charge, to any person obtaining a copy of this software, to deal in it. The above
+copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND."""
+
+
+@pytest.mark.parametrize("text, licences", [
+    ("// SPDX-License-Identifier: MIT\nint x;", ["MIT"]),
+    ("SPDX-License-Identifier: (MIT OR Apache-2.0) AND GPL-2.0-only WITH Classpath-exception-2.0", ["MIT", "Apache-2.0", "GPL-2"]),
+    ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy", ["MPL-2.0"]),
+    ("Licensed under the Apache-2.0 license", ["Apache-2.0"]),
+    ("BSD 3-Clause License", ["BSD-3-Clause"]),
+    ("GPLv3", ["GPL-3"]),
+    ("License: MIT License", ["MIT"]),
+    ("Apache License\n   Version 2.0, January 2004", ["Apache-2.0"]),
+    ("GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007", ["GPL-3"]),
+    ("Boost Software License - Version 1.0 - August 17th, 2003", ["BSL-1.0"]),
+    ("Eclipse Public License - v 2.0", ["EPL-2.0"]),
+    ("Licensed under the MIT license or the Apache License, Version 2.0.", ["MIT", "Apache-2.0"]),
+    (MIT_TEXT, ["MIT"]),
+    ("We compared the Apache License, Version 2.0 with the MIT License last year.", []),
+    ("Sie kam mit 3 Hunden. The apache 2 helicopter.", []),
+])
+def test_more_notices(text, licences):
+    assert license_scan.MENTION.search(text) or not licences
+    assert license_scan.match_rules(license_scan.sentence_ids(text))[0] == licences
+
+
+def test_long_list_of_bsd_holders():
+    text = """Redistribution and use in source and binary forms, with or without modification, are permitted.
+    Redistributions of source code must retain the above copyright notice. Redistributions in binary form must reproduce
+    the above copyright notice. Neither the name of %s may be used to endorse or promote products derived from this software.
+    THIS SOFTWARE IS PROVIDED BY %s "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES are disclaimed.""" % (("A Holder and " * 90,) * 2)
+    assert license_scan.match_rules(license_scan.sentence_ids(text)) == (["BSD-3-Clause"], 0)
+
+
+def test_licences_of_a_table_of_odd_texts(texts):
+    docs = texts.union(texts.selectExpr("doc_id", "'Released under the MIT License. ' || repeat('Long text. ', 50000) AS text", "found", "score").limit(2))
+    found = [(r.found.licenses, r.found.n_unmatched) for r in license_scan.scan_licenses(docs, docs.columns).collect()]
+    assert sorted(found) == [([], 0)] * texts.count() + [(["MIT"], 0)] * 2
+    assert license_scan.scan_licenses(docs.limit(0), ["doc_id"]).collect() == []
