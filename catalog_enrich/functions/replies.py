@@ -3,8 +3,8 @@
 Replies come back as a bare JSON object, an object wrapped in prose, a fenced
 block, ``{}``, empty text, prose only or broken JSON.  Parsing is done with
 JVM-side JSON functions: a candidate counts as strict JSON when wrapping it in
-``[...]`` yields a valid one-element array, which rejects trailing text, single
-quotes and duplicate keys.
+``[...]`` yields a valid one-element array, which rejects trailing text and single
+quotes.  Of a repeated key the last value counts.
 """
 
 from __future__ import annotations
@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 #: Reply keys, in the order prompts ask for them.
 REPLY_FIELDS = ["species", "primal", "subprimal", "grade", "size", "size_uom", "brand"]
 TEXT_FIELDS = ["species", "primal", "subprimal", "grade", "size_uom", "brand"]
-_RAW_SCHEMA = "struct<" + ",".join(f"{f}:string" for f in REPLY_FIELDS) + ">"
+#: Variants tell texts from numbers, which a text field must not take.
+_FIELD_TYPES = "struct<size:string," + ",".join(f"{f}:variant" for f in TEXT_FIELDS) + ">"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NUMBER = r"^\s*[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?\s*\z"
 _FENCE = r"(?sU)```(?:json)?\s*(.*?)\s*```"
 
@@ -24,11 +26,10 @@ USABLE_STATUSES = ("ok", "empty")
 
 
 def _is_strict_json(text: Column) -> Column:
-    wrapped = F.concat(F.lit("["), text, F.lit("]"))
-    # As a member of an object the text cannot close the array and open another one.
-    member = F.concat(F.lit('{"v":'), text, F.lit("}"))
-    return F.coalesce(F.try_parse_json(wrapped).isNotNull() & (F.json_array_length(wrapped) == 1)
-                      & F.try_parse_json(member).isNotNull(), F.lit(False))
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", _STRICT)
+    # Only a text with a bracket can close the array and go on; as a member of an object it then fails.
+    member = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "map<string,string>", _STRICT)
+    return F.coalesce((F.size(wrapped) == 1) & (~F.contains(text, F.lit("]")) | member.isNotNull()), F.lit(False))
 
 
 def _brace_span(text: Column) -> Column:
@@ -65,21 +66,20 @@ def with_parsed_reply(df: DataFrame, response: str = "response") -> DataFrame:
               .when(keys.isNull(), F.lit("not_object"))
               .when(F.size(keys) == 0, F.lit("empty"))
               .otherwise(F.lit("ok")))
-    df = df.withColumns({"status": status, "_variant": F.try_parse_json(F.col("_json")),
-                         "_fields": F.from_json(F.col("_json"), _RAW_SCHEMA)})
+    df = df.withColumns({"status": status, "_fields": F.from_json(F.col("_json"), _FIELD_TYPES)})
     ok = F.col("status") == F.lit("ok")
     usable = F.col("status").isin(*USABLE_STATUSES)
     cols = {}
     for f in TEXT_FIELDS:
-        kind = F.schema_of_variant(F.try_variant_get("_variant", f"$.{f}", "variant"))
-        raw = F.when(kind == "STRING", F.col("_fields")[f])
+        value = F.col("_fields")[f]
+        raw = F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
         cols[f] = F.when(ok, F.nullif(raw, F.lit("null")))
         cols["raw_" + f] = F.when(usable, raw)
     size = F.when(F.col("_fields")["size"].rlike(_NUMBER), F.col("_fields")["size"].try_cast("double"))
     cols["size"] = F.when(ok, size)
     cols["raw_size"] = F.when(usable, size)
     cols["key_list"] = F.when(usable, keys)
-    return df.withColumns(cols).drop("_span", "_json", "_variant", "_fields")
+    return df.withColumns(cols).drop("_span", "_json", "_fields")
 
 
 def parse_responses(model_replies: DataFrame) -> DataFrame:

@@ -26,17 +26,24 @@ REPLIES = [
     (10, '{"a":1} x {"a":2}'),
     (11, "[1, 2]"),
     (12, '{"grade": "null", "size": true}'),
+    (13, 'So: {"grade": "choice", "brand": 7, "size": 1, "grade": "prime", "size": "2.5"}'),
+    (14, '{"species": {"a": 1, "a": 2}, "grade": "select", "brand": ["]"]}'),
+    (15, "1],[2"),
+    (16, '{"size": NaN}'),
 ]
 
 
 def test_parse_statuses(spark):
     df = spark.createDataFrame(REPLIES, "reply_id bigint, response string")
     got = {r["reply_id"]: r for r in rows(parse_responses(df))}
-    assert [got[i]["status"] for i in range(1, 13)] == [
+    assert [got[i]["status"] for i in range(1, 17)] == [
         "ok", "ok", "ok", "empty", "failed", "empty_text", "no_json", "invalid_json",
-        "invalid_json", "invalid_json", "not_object", "ok"]
+        "invalid_json", "invalid_json", "not_object", "ok",
+        "ok", "ok", "no_json", "invalid_json"]
     assert got[2]["size"] == 15.0 and got[3]["size"] is None and got[12]["grade"] is None
     assert got[12]["size"] is None
+    assert (got[13]["grade"], got[13]["brand"], got[13]["size"]) == ("prime", None, 2.5)
+    assert (got[14]["species"], got[14]["grade"], got[14]["brand"]) == (None, "select", None)
 
 
 def test_parse_matches_plain_python(spark, sf001):
