@@ -27,7 +27,7 @@ LINES_DDL = "file_id bigint, line_no bigint, line_bytes binary"
 SHEETS_DDL = "file_id bigint, sheet_name string, sheet_ord int, row_index int, cells array<string>"
 
 
-def _list_folder(spark: SparkSession, folder: str) -> list[tuple[str, str, int, int]]:
+def list_folder(spark: SparkSession, folder: str) -> list[tuple[str, str, int, int]]:
     """(path, name, size, mtime ms) of the regular files directly in ``folder``."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(folder)
@@ -40,7 +40,7 @@ def _list_folder(spark: SparkSession, folder: str) -> list[tuple[str, str, int,
     return sorted(out)
 
 
-def _file_id(path_col):
+def file_id_of(path_col):
     return F.abs(F.xxhash64(path_col))
 
 
@@ -151,7 +151,7 @@ def read_landing_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, Da
 
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-    listing = _list_folder(spark, folder)
+    listing = list_folder(spark, folder)
     files = spark.createDataFrame(
         listing, "path string, file_name string, size_bytes bigint, mtime long")
     ext = F.when(F.instr("file_name", ".") > 0,
@@ -162,15 +162,15 @@ def read_landing_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, Da
     hashes = content.select("path", F.md5("content").alias("md5"))
     empty_md5 = F.md5(F.lit(b"").cast("binary"))
     feed_files = files.join(hashes, "path", "left").select(
-        _file_id(F.col("path")).alias("file_id"), "path", "file_name", ext.alias("extension"),
+        file_id_of(F.col("path")).alias("file_id"), "path", "file_name", ext.alias("extension"),
         "size_bytes", F.timestamp_millis("mtime").alias("modified_at"),
         F.coalesce(F.col("md5"), empty_md5).alias("md5"))
     # Each parse reads only its own files (the glob filter is applied while listing).
     text = (spark.read.format("binaryFile")
             .option("pathGlobFilter", "*.{" + ",".join(TEXT_EXTENSIONS) + "}").load(folder)
-            .select(_file_id(F.col("path")).alias("file_id"), "content"))
+            .select(file_id_of(F.col("path")).alias("file_id"), "content"))
     feed_lines = text.mapInPandas(split_lines, LINES_DDL)
     books = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder)
-             .select(_file_id(F.col("path")).alias("file_id"), "content"))
+             .select(file_id_of(F.col("path")).alias("file_id"), "content"))
     sheet_rows = books.mapInPandas(parse_workbooks, SHEETS_DDL)
     return feed_files, feed_lines, sheet_rows

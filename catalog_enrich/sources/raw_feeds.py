@@ -99,19 +99,15 @@ def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield frame(rows)
 
 
-def ingest_raw_feeds(raw_feeds: DataFrame, out_dir: str) -> IngestResult:
-    """Stage the records of whole files: ``file_id, file_name, extension, content``.
+def stage_records(files: DataFrame, records: DataFrame, out_dir: str) -> IngestResult:
+    """Bind, clean and write the ``records`` (columns of :data:`RECORDS_DDL`) of ``files``.
 
     Writes ``staged`` rows with all pass-through columns, ``rejects`` (files without
     rows: unsupported, unreadable or empty) and the ``quarantine`` of records longer
     than their header below ``out_dir``.
     """
-    session = raw_feeds.sparkSession
+    session = records.sparkSession
     known = F.col("extension").isin(*TEXT_SEPARATORS)
-    raw_feeds.filter(known).select("file_id", "file_name", "extension", "content").mapInPandas(
-        _parse, RECORDS_DDL).write.parquet(f"{out_dir}/records")
-    records = session.read.schema(RECORDS_DDL).parquet(f"{out_dir}/records")
-
     headers = with_layout(records.filter("record = 0").select("file_id", F.col("fields").alias("header")))
     rows = records.filter("row_number is not null").join(headers, "file_id")
     staged = categorize(bind_columns(rows).select(
@@ -124,7 +120,15 @@ def ingest_raw_feeds(raw_feeds: DataFrame, out_dir: str) -> IngestResult:
     seen = records.groupBy("file_id").agg(F.count("row_number").alias("rows"),
                                           F.bool_or(F.col("record").isNull()).alias("unreadable"))
     reason = F.when(~known | known.isNull(), "unsupported").when(F.col("unreadable"), "unreadable").otherwise("empty")
-    (raw_feeds.select("file_id", "file_name", "extension").join(seen, "file_id", "left")
+    (files.select("file_id", "file_name", "extension").join(seen, "file_id", "left")
      .filter("coalesce(rows, 0) = 0").select("file_id", "file_name", reason.alias("reason"))
      .write.parquet(f"{out_dir}/rejects"))
     return IngestResult(*(session.read.parquet(f"{out_dir}/{name}") for name in ("staged", "rejects", "quarantine")))
+
+
+def ingest_raw_feeds(raw_feeds: DataFrame, out_dir: str) -> IngestResult:
+    """Stage the records of whole files: ``file_id, file_name, extension, content``."""
+    known = F.col("extension").isin(*TEXT_SEPARATORS)
+    raw_feeds.filter(known).select("file_id", "file_name", "extension", "content").mapInPandas(
+        _parse, RECORDS_DDL).write.parquet(f"{out_dir}/records")
+    return stage_records(raw_feeds, raw_feeds.sparkSession.read.schema(RECORDS_DDL).parquet(f"{out_dir}/records"), out_dir)
