@@ -7,8 +7,9 @@ of row indexes, so results of any size stay distributed.
 from __future__ import annotations
 
 from collections.abc import Callable
+from math import isnan
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, FloatType, IntegerType, LongType, StringType
 
@@ -169,23 +170,57 @@ def schema_check(df: DataFrame, expected: list[tuple[str, str]] = EXPECTED_TYPES
     return rows.select("column_name", "expected", finding.alias("finding"), "offending")
 
 
-def data_quality_report(df: DataFrame) -> DataFrame:
-    """Schema, outlier, rare-value and rule findings in one long table."""
-    schema = schema_check(df).select(
-        F.lit("schema").alias("check"), F.col("column_name").alias("subject"),
-        F.lit(None).cast("string").alias("source_filename"),
-        F.lit(None).cast("bigint").alias("row_number"),
-        F.col("finding").alias("detail"))
-    outliers = zscore_outliers(df, ["on_hand", "unit_cost"]).select(
-        F.lit("outlier").alias("check"), F.col("column_name").alias("subject"), *LINEAGE,
-        F.col("value").cast("string").alias("detail"))
-    rare = rare_values(df, ["category_description", "location"]).select(
-        F.lit("rare").alias("check"), F.col("column_name").alias("subject"), *LINEAGE,
-        F.col("value").alias("detail"))
-    rules = rule_violations(df, with_values=True).select(
-        F.lit("rule").alias("check"), F.col("rule").alias("subject"), *LINEAGE,
-        F.col("value").alias("detail"))
-    return schema.unionByName(outliers).unionByName(rare).unionByName(rules)
+def _profile(df: DataFrame, numbers: list[str], texts: list[str], share: float) -> list[Row]:
+    """Facts about whole columns from one read: ``check, subject, value, n, mean, sd``.
+
+    Per numeric column its mean and deviation, per text column the values in at
+    least ``share`` of its rows (so at most ``1 / share`` of them), and per
+    expected column how many values do not fit.
+    """
+    def entry(check: str, subject: str, value: Column | None = None, number: Column | None = None) -> Column:
+        return F.struct(F.lit(check).alias("check"), F.lit(subject).alias("subject"),
+                        (F.lit(None) if value is None else value).cast("string").alias("value"),
+                        (F.lit(None) if number is None else number).cast("double").alias("number"))
+
+    types = {f.name: f.dataType for f in df.schema.fields}
+    entries = [F.when(~F.isnan(F.col(c).cast("double")), entry("outlier", c, number=F.col(c))) for c in numbers]
+    entries += [F.when(F.col(c).isNotNull(), entry("rare", c, F.col(c))) for c in texts]
+    entries += [F.when(F.col(c).isNotNull() & _offending(F.col(c), types[c], kind), entry("schema", c))
+                for c, kind in EXPECTED_TYPES if c in types]
+    counts = (df.select(F.explode(F.array_compact(F.array(*entries))).alias("e")).select("e.*")
+              .groupBy("check", "subject", "value")
+              .agg(F.count("*").alias("n"), F.avg("number").alias("mean"), F.stddev_samp("number").alias("sd")))
+    totals = counts.groupBy("check", "subject").agg(F.sum("n").alias("total"))
+    return counts.join(F.broadcast(totals), ["check", "subject"]).filter(
+        (F.col("check") != "rare") | (F.col("n") >= F.lit(share) * F.col("total"))).collect()
+
+
+def data_quality_report(df: DataFrame, threshold: float = 3.0, share: float = 0.01) -> DataFrame:
+    """Schema, outlier, rare-value and rule findings in one long table: ``check, subject, ..., detail``.
+
+    The findings are those of :func:`schema_check`, :func:`zscore_outliers`,
+    :func:`rare_values` and :func:`rule_violations`, from two reads of the table:
+    one for facts about whole columns, one without a shuffle for the rows.
+    """
+    numbers, texts = ["on_hand", "unit_cost"], ["category_description", "location"]
+    facts = _profile(df, numbers, texts, share)
+    spread = {r.subject: r for r in facts if r.check == "outlier" and r.sd and not isnan(r.sd)}
+    frequent = {c: [r.value for r in facts if r.check == "rare" and r.subject == c] for c in texts}
+    offending = {r.subject: r.n for r in facts if r.check == "schema"}
+
+    def finding(check: str, subject: str, column: str) -> Column:
+        return F.struct(F.lit(check).alias("check"), F.lit(subject).alias("subject"), F.col(column).cast("string").alias("detail"))
+
+    found = [F.when(~F.isnan(c) & (F.abs((F.col(c) - F.lit(r.mean)) / F.lit(r.sd)) > threshold), finding("outlier", c, c))
+             for c, r in spread.items()]
+    found += [F.when(F.col(c).isNotNull() & ~F.col(c).isin(values), finding("rare", c, c)) for c, values in frequent.items()]
+    found += [F.when(~F.coalesce(passes(df), F.lit(False)), finding("rule", name, RULE_COLUMNS[name]))
+              for name, passes in default_rules().items()]
+    rows = df.select(*LINEAGE, F.explode(F.array_compact(F.array(*found))).alias("f")).select(
+        "f.check", "f.subject", *LINEAGE, "f.detail")
+    schema = [("schema", c, None, None, "missing" if c not in df.columns else "mismatch" if offending.get(c) else "ok")
+              for c, _ in EXPECTED_TYPES]
+    return rows.unionByName(df.sparkSession.createDataFrame(schema, rows.schema))
 
 
 # Reference SQL (DuckDB dialect, tables as views under their names) stating
