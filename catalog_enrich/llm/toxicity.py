@@ -94,28 +94,31 @@ def _blocs(rest: np.ndarray, agreement: float) -> np.ndarray:
         bloc = lower
 
 
-def label_posteriors(votes: np.ndarray, start: np.ndarray, rounds: int = 10, agreement: float = 0.3) -> np.ndarray:
+def label_posteriors(votes: np.ndarray, start: np.ndarray, rounds: int = 10, agreement: float = 0.3,
+                     trust: float = 0.95) -> np.ndarray:
     """Posterior probability of class 1 for each row of a 0/1 vote matrix.
 
-    Expectation-maximisation over the unknown labels, from the given ones.  Every
-    voter has a rate of firing in each class; one that does not fire abstains, and
-    the silence of all is a vote of its own.  The given label votes too, for either
-    class, so that silence alone does not overrule it.  Voters that go on agreeing
-    within a class are correlated and form a bloc, which has one vote: its strongest.
+    Expectation-maximisation over the unknown labels.  The given ones start it and are
+    then right with probability ``trust`` only: a weak voter does not overrule them, a
+    voter that is right elsewhere does.  Every voter has a rate of firing in each class,
+    and one that does not fire abstains; a row on which all abstain tells the model
+    nothing and keeps its given label.  Voters that go on agreeing within a class are
+    correlated and form a bloc, which has one vote: its strongest.
     """
-    votes = np.column_stack([votes, votes.sum(axis=1) == 0, start == 1, start == 0]).astype(float)
+    votes = votes.astype(float)
+    heard = votes.any(axis=1)
     posterior = start.astype(float)
+    before = np.where(start == 1, 1, -1) * np.log(trust / (1 - trust))
     for _ in range(rounds):
-        prior = np.clip(posterior.mean(), 0.001, 0.999)
         fires = (posterior @ votes + 0.1) / (posterior.sum() + 1)
         quiet = ((1 - posterior) @ votes + 0.1) / ((1 - posterior).sum() + 1)
         bloc = _blocs(votes - np.outer(posterior, fires) - np.outer(1 - posterior, quiet), agreement)
         said = votes * np.log(fires / quiet)
-        odds = np.full(len(votes), np.log(prior / (1 - prior)))
+        odds = before.copy()
         for members in (np.flatnonzero(bloc == b) for b in np.unique(bloc)):
             part = said[:, members]
             odds += np.maximum(part.max(axis=1), 0) + np.minimum(part.min(axis=1), 0)
-        posterior = sigmoid(odds)
+        posterior = np.where(heard, sigmoid(odds), start)
     return posterior
 
 

@@ -41,6 +41,16 @@ def test_small_groups_of_toxic_texts():
     assert (toxicity.label_posteriors(votes, labels)[:1005] > 0.5).all()
 
 
+def test_voters_overrule_a_wrong_label_and_silence_does_not():
+    # Made-up votes: two terms mark toxic texts, a third one says little; one clean label is wrong.
+    votes = np.array([[1, 0, 0]] * 200 + [[0, 1, 0]] * 200 + [[0, 0, 1]] * 60 + [[0, 0, 0]] * 2000 + [[1, 1, 0]], dtype=float)
+    labels = np.array([1] * 400 + [1, 0] * 30 + [0] * 1999 + [1, 0])
+    posterior = toxicity.label_posteriors(votes, labels)
+    assert posterior[-1] > 0.9
+    assert np.array_equal(posterior[:-1] > 0.5, labels[:-1] == 1)
+    assert np.array_equal(posterior[460:-1], labels[460:-1])
+
+
 def test_odd_rows_and_no_labels(spark, texts):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     for fit, score in ((quality.fit_quality, quality.score_quality), (toxicity.fit_toxicity, toxicity.score_toxicity)):
