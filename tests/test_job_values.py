@@ -94,16 +94,12 @@ def test_agreement_of_replies_and_rules(spark, odd):
         if status != "ok":
             continue
         known = cuts.get(brute.route(context, primals), [])
-        names = {}
-        for name, _, synonyms in known:
-            for term in [name, *synonyms]:
-                names.setdefault(term.lower(), name.lower())
         size, unit = brute.size(text)
         for attribute, a, b in (
                 ("subprimal", said["subprimal"], brute.subprimal(text, known)), ("grade", said["grade"], brute.grade(text)),
                 ("size", said["size"], size), ("size_uom", said["size_uom"], unit)):
             if a is not None and b is not None:
-                to_name = {"subprimal": names, "grade": grades}.get(attribute, {})
+                to_name = grades if attribute == "grade" else {}  # Only a cut's own name is canonical.
                 a, b = (v if isinstance(v, float) else to_name.get(v.lower(), v.lower()) for v in (a, b))
                 compared[context, attribute] += 1
                 agree[context, attribute] += a == b
