@@ -40,7 +40,8 @@ def start_call_health_stream(replies: DataFrame, out_dir: str, checkpoint_dir: s
                              available_now: bool = True) -> StreamingQuery:
     """Keep the health table below ``out_dir`` current from a stream of reply log rows."""
     def run(result: DataFrame, batch: int) -> None:
-        publish(result.coalesce(1), out_dir, "batch", batch)
+        # A shuffle, not a coalesce: that would take the state of all partitions into one task.
+        publish(result.repartition(1), out_dir, "batch", batch)
 
     writer = (model_call_health(replies).writeStream.outputMode("complete").foreachBatch(run)
               .option("checkpointLocation", checkpoint_dir).queryName("model-call-health"))
