@@ -60,10 +60,11 @@ def rare_values(df: DataFrame, columns: list[str] | None = None, share: float =
     long = _unpivot(df, columns, "string").where(F.col("value").isNotNull())
     counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     totals = counts.groupBy("column_name").agg(F.sum("n").alias("total"))
-    rare = (counts.join(F.broadcast(totals), "column_name")
-            .filter(F.col("n") < F.lit(share) * F.col("total"))
-            .select("column_name", "value"))
-    return long.join(rare, ["column_name", "value"], "left_semi").select(
+    # At most 1 / share values of a column are frequent, so these can go to all tasks whatever the table's size.
+    frequent = (counts.join(F.broadcast(totals), "column_name")
+                .filter(F.col("n") >= F.lit(share) * F.col("total"))
+                .select("column_name", "value"))
+    return long.join(F.broadcast(frequent), ["column_name", "value"], "left_anti").select(
         *LINEAGE, "column_name", "value")
 
 
