@@ -2,9 +2,9 @@
 
 Each inventory row is joined to the reply chosen for its request (one row per
 ``(context, description)``, built by a partially aggregated ``max_by``), then
-everything else is a projection.  The join is the only shuffle; when the reply
-side is small AQE turns it into a broadcast, and when one description is very
-frequent AQE's skew-join handling splits that partition.
+everything else is a projection.  When the reply side is small AQE turns the join
+into a broadcast.  The rows of a very frequent description are joined in pieces,
+so that no task gets them all.
 """
 
 from __future__ import annotations
@@ -23,6 +23,9 @@ HYBRID_MODEL = "compact-chat-1"
 DYNAMIC_MODEL = "large-chat-2"
 NO_JSON = "No JSON found in response"
 
+#: Rows of one description that are joined to their reply in one piece.
+PIECE_ROWS = 250_000
+
 HYBRID_COLUMNS = ["source_filename", "row_number", "subprimal", "grade", "size", "size_uom",
                   "brand", "bone_in", "confidence", "needs_review"]
 
@@ -36,19 +39,31 @@ BACKFILL_GRADES: list[tuple[str, str]] = [
 
 
 def _attach_replies(rows: DataFrame, replies: DataFrame, model: str,
-                    contexts: list[str] | None) -> DataFrame:
+                    contexts: list[str] | None, piece_rows: int = PIECE_ROWS) -> DataFrame:
+    """Join every row to its request's reply; frequent descriptions in pieces, each with a copy of the reply."""
+    frequent = F.broadcast(
+        rows.groupBy(F.col("product_description").alias("_frequent"))
+        .agg(F.ceil(F.count(F.lit(1)) / F.lit(piece_rows)).cast("int").alias("_pieces")).filter("_pieces > 1"))
+    piece = F.pmod(F.xxhash64("source_filename", "row_number"), F.col("_pieces")).cast("int")
+    rows = (rows.join(frequent, F.col("product_description").eqNullSafe(F.col("_frequent")), "left")
+            .withColumn("_piece", F.when(F.col("_pieces").isNotNull(), piece).otherwise(F.lit(0)))
+            .drop("_frequent", "_pieces"))
     chosen = latest_replies(replies, model, contexts).withColumnRenamed("context", "_r_context") \
         .withColumnRenamed("description", "_r_description")
-    cond = ((rows["context"] == chosen["_r_context"])
-            & (rows["product_description"] == chosen["_r_description"]))
-    return rows.join(chosen, cond, "left").drop("_r_context", "_r_description")
+    chosen = (chosen.join(frequent, F.col("_r_description") == F.col("_frequent"), "left")
+              .withColumn("_r_piece", F.explode(F.sequence(F.lit(0), F.coalesce("_pieces", F.lit(1)) - 1)))
+              .drop("_frequent", "_pieces"))
+    cond = ((F.col("context") == F.col("_r_context")) & (F.col("product_description") == F.col("_r_description"))
+            & (F.col("_piece") == F.col("_r_piece")))
+    return rows.join(chosen, cond, "left").drop("_r_context", "_r_description", "_piece", "_r_piece")
 
 
 def hybrid_scored(rows: DataFrame, replies: DataFrame, vocab, model: str = HYBRID_MODEL,
                   contexts: list[str] | None = None) -> DataFrame:
     """Score every row from its cached reply or, failing that, the text rules.
 
-    ``rows`` needs ``product_description`` and a ``context`` column (the
+    ``rows`` needs its lineage (``source_filename``, ``row_number``),
+    ``product_description`` and a ``context`` column (the
     category the run was made for); the primal used for cuts is the context's
     route.  Adds the attribute columns, ``confidence``, ``needs_review``,
     ``failure`` and the score flags.  Exactly one row out per row in.
@@ -144,8 +159,8 @@ def backfill_columns(desc: Column, raw_grade: Column, grade: Column, raw_size: C
 def dynamic_envelopes(rows: DataFrame, replies: DataFrame, model: str = DYNAMIC_MODEL) -> DataFrame:
     """Attach the reply for ``(primal, description)``, parse and backfill it, add success and error.
 
-    ``rows`` needs ``product_description`` and ``primal``; the primal is the
-    request context.
+    ``rows`` needs its lineage (``source_filename``, ``row_number``),
+    ``product_description`` and ``primal``; the primal is the request context.
     """
     rows = rows.withColumn("context", F.col("primal"))
     df = _attach_replies(rows, replies, model, None).withColumnRenamed("error", "_reply_error")
@@ -173,7 +188,7 @@ def extract_dynamic(inventory: DataFrame, replies: DataFrame, vocab,
                     model: str = DYNAMIC_MODEL) -> DataFrame:
     """Mixed-category rows routed to a primal, with parsed and backfilled reply envelopes."""
     rows = inventory.where(F.col("product_description").isNotNull()).select(
-        "product_description", "category_description",
+        "source_filename", "row_number", "product_description", "category_description",
         F.coalesce(vocab.route_expr(F.col("category_description")),
                    vocab.infer_primal_expr(F.col("product_description"))).alias("primal"))
     env = dynamic_envelopes(rows, replies, model)
