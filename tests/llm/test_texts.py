@@ -33,6 +33,18 @@ def test_encoding_equals_library(piece_model):
         assert codec.decode(codec.encode(text)) == text.replace("▁", " ")
 
 
+def test_new_words_use_what_earlier_words_showed(piece_model, monkeypatch):
+    codec = sentence_pieces.Codec(sentence_pieces.read_model(piece_model))
+    ends = ["ing", "tion", "ness", "able", "er", "ly"]
+    words = [a + b + c + d for a in ends for b in ends for c in ends for d in ends]
+    expected = [codec.encode(word) for word in words]
+    steps = sum(len(place) for place in [codec.start, *codec.places.values()])
+    assert steps < sum(map(len, words)) / 5
+    monkeypatch.setattr(sentence_pieces, "MEMO_PLACES", 10)
+    codec.memo.clear()
+    assert [codec.encode(word) for word in words] == expected
+
+
 def test_best_scores_of_a_unigram_model():
     scores = {"▁": -3.0, "a": -2.0, "b": -2.5, "ab": -3.1, "ba": -4.0, "▁a": -4.2, "bab": -5.0}
     model = sentence_pieces.Model([("<unk>", 0.0), *scores.items()], frozenset(range(1, 8)), {}, 0, False, True, False)
