@@ -2,16 +2,18 @@
 
 The stream carries file manifest rows (one per arriving file, in any order,
 late files included).  Each micro-batch ingests exactly the files it names and
-writes their staged rows, rejects and quarantined lines partitioned by
-``file_id`` with dynamic partition overwrite.  Progress is checkpointed, and a
-micro-batch replayed after a restart rewrites the same ``file_id`` partitions,
-so every file lands exactly once; a re-upload under a new name has a new
-``file_id`` and is a new file.
+writes their staged rows, rejects and quarantined lines, all with the ``file_id``,
+into one folder per batch, so the number of folders and files follows the batches
+and not the supplier files.  A folder is named by the files it was made for: a
+micro-batch replayed after a restart replaces its own folder, and files that another
+batch has ingested are left out, so every file lands exactly once.  A re-upload
+under a new name has a new ``file_id`` and is a new file.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from catalog_enrich.sources import feeds
@@ -19,16 +21,39 @@ from catalog_enrich.sources import feeds
 
 def ingest_batch(files: DataFrame, feed_lines: DataFrame, sheet_rows: DataFrame, out_dir: str) -> None:
     """Ingest the files of one batch into ``out_dir`` (``staged``, ``rejects``, ``quarantine``)."""
-    files = files.dropDuplicates(["file_id"])
-    outputs = {
-        "staged": feeds.staged_rows(files, feed_lines, sheet_rows),
-        "rejects": feeds.ingest_rejects(files, feed_lines, sheet_rows),
-        "quarantine": feeds.scan_bad_lines(files, feed_lines),
-    }
-    for name, df in outputs.items():
-        (df.hint("rebalance", "file_id").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("file_id").parquet(f"{out_dir}/{name}"))
+    files = files.dropDuplicates(["file_id"]).persist()
+    parsed = None
+    try:
+        seen = files.agg(F.count("file_id").alias("n"), F.bit_xor(F.xxhash64("file_id")).alias("hash")).first()
+        if not seen.n:
+            return
+        name = f"files-{seen.n}-{seen.hash & (1 << 64) - 1:016x}"
+        new = files
+        if (earlier := _ingested(files.sparkSession, out_dir)) is not None:
+            new = files.join(earlier.where(F.col("batch") != name), "file_id", "left_anti")
+        ids = F.broadcast(new.select("file_id"))  # one number per file of this batch
+        lines, sheets = (rows.join(ids, "file_id", "left_semi") for rows in (feed_lines, sheet_rows))
+        parsed = feeds.parsed_lines(new, lines).persist()
+        outputs = {
+            "staged": feeds.staged_rows(new, lines, sheets, parsed),
+            "rejects": feeds.ingest_rejects(new, lines, sheets, parsed),
+            "quarantine": feeds.scan_bad_lines(new, lines, parsed),
+            "ingested": new.select("file_id"),
+        }
+        for kind, df in outputs.items():
+            df.hint("rebalance").write.mode("overwrite").parquet(f"{out_dir}/{kind}/batch={name}")
+    finally:
+        files.unpersist()
+        if parsed is not None:
+            parsed.unpersist()
+
+
+def _ingested(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """``file_id`` and ``batch`` of all files ingested so far, or None before the first batch."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{out_dir}/ingested")
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return None
+    return spark.read.schema("file_id long, batch string").parquet(f"{out_dir}/ingested")
 
 
 def start_ingest_stream(file_events: DataFrame, feed_lines: DataFrame, sheet_rows: DataFrame,

@@ -107,3 +107,20 @@ def test_folder_stream_ingests_each_file_once(spark):
     batch = ingest_directory(files, lines, sheets, f"{run}/batch").staged
     assert streamed == sorted(tuple(r[c] for c in cols) for r in rows(batch))
     assert len(streamed) == 4
+
+
+def test_stream_output_follows_the_batches_not_the_files(spark):
+    from catalog_enrich.streaming.ingest_stream import ingest_batch, read_staged
+
+    files = spark.createDataFrame([(i, f"/in/{i}.csv", f"{i}.csv", "csv") for i in range(40)],
+                                  "file_id long, path string, file_name string, extension string")
+    lines = spark.createDataFrame([(i, n, text) for i in range(40) for n, text in ((1, b"SKU,Description"), (2, b"7,Ribeye"))],
+                                  "file_id long, line_no int, line_bytes binary")
+    sheets = spark.createDataFrame([], "file_id long, sheet_ord int, sheet_name string, row_index int, cells array<string>")
+    out = tempfile.mkdtemp(prefix="stream-batches-")
+    # The second batch is repeated, as after a restart, and names ten files of the first once more.
+    for low, high in ((0, 30), (20, 40), (20, 40)):
+        ingest_batch(files.where(f"file_id >= {low} and file_id < {high}"), lines, sheets, out)
+    staged = read_staged(spark, out)
+    assert sorted(r.source_filename for r in staged.collect()) == sorted(f"{i}.csv" for i in range(40))
+    assert len([name for name in os.listdir(f"{out}/staged") if "=" in name]) == 2
