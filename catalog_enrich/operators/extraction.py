@@ -2,9 +2,9 @@
 
 Each inventory row is joined to the reply chosen for its request (one row per
 ``(context, description)``, built by a partially aggregated ``max_by``), then
-everything else is a projection.  When the reply side is small AQE turns the join
-into a broadcast.  The rows of a very frequent description are joined in pieces,
-so that no task gets them all.
+everything else is a projection.  The join looks replies up in a hash table, so the
+memory of a task follows its replies and not its rows.  The rows of a very frequent
+description are joined in pieces, so that no task gets them all.
 """
 
 from __future__ import annotations
@@ -55,7 +55,8 @@ def _attach_replies(rows: DataFrame, replies: DataFrame, model: str,
               .drop("_frequent", "_pieces"))
     cond = ((F.col("context") == F.col("_r_context")) & (F.col("product_description") == F.col("_r_description"))
             & (F.col("_piece") == F.col("_r_piece")))
-    return rows.join(chosen, cond, "left").drop("_r_context", "_r_description", "_piece", "_r_piece")
+    # The rows pass by a table of the replies, of which there are far fewer, so no task sorts its rows.
+    return rows.join(chosen.hint("shuffle_hash"), cond, "left").drop("_r_context", "_r_description", "_piece", "_r_piece")
 
 
 def hybrid_scored(rows: DataFrame, replies: DataFrame, vocab, model: str = HYBRID_MODEL,

@@ -24,3 +24,17 @@ def test_rows_of_a_frequent_description_are_joined_in_pieces(spark):
     assert "_piece" in _plan(found) and not {"_piece", "_r_piece", "_pieces"} & set(found.columns)
     got = sorted((r.row_number, r.product_description, r.brand) for r in found.collect())
     assert got == [(i, text, text if text != "Ribeye" else None) for i, text in enumerate(texts)]
+
+
+def test_rows_are_not_sorted_to_find_their_replies(spark, sf001):
+    from catalog_enrich.plans import jobs
+
+    small = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for job in (jobs.extract_dynamic, jobs.extract_hybrid):
+            plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+            assert "ShuffledHashJoin" in plan
+            assert "SortMergeJoin" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", small)
