@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from catalog_enrich.operators import extraction
@@ -38,3 +40,16 @@ def test_rows_are_not_sorted_to_find_their_replies(spark, sf001):
             assert "SortMergeJoin" not in plan
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", small)
+
+
+def test_low_confidence_samples_do_not_sort_the_run_rows_by_description(spark, sf001):
+    from catalog_enrich.plans import jobs
+
+    small = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(jobs.low_confidence_samples(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", small)
+    assert "ShuffledHashJoin" in plan
+    assert not re.search(r"Sort \[context#\d+ ASC NULLS FIRST, product_description#", plan)
