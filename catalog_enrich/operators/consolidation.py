@@ -52,29 +52,34 @@ def _word_sets(texts: Column) -> Column:
 
 
 def similar_word_sets(left: DataFrame, right: DataFrame, percent: int = 60) -> DataFrame:
-    """Pairs ``a``, ``b`` of the word sets in ``words`` that share at least ``percent`` of their words.
+    """Pairs ``a``, ``b`` of the sorted word sets in ``words`` that share at least ``percent`` of their words.
 
     Two such sets must share one of their rarest words: of n words, the first
     n - ceil(n * percent / 100) + 1 from the rarest on.  So only sets that meet there are
-    compared, and frequent words bring nothing together.
+    compared, and frequent words bring nothing together.  Where two sets meet tells how many words
+    they can share at most, from there on, which rules out most pairs before their words are compared.
     """
     sides = left.select("words", F.lit("a").alias("side")).union(right.select("words", F.lit("b").alias("side")))
     words = sides.filter(F.size("words") > 0).distinct().select("side", "words", F.explode("words").alias("word"))
     rarity = words.groupBy("word").agg(F.count(F.lit(1)).alias("sets"))
-    needed = F.ceil(F.size("words") * percent / 100).cast("int")
+    needed = F.ceil(F.size("by_rarity") * percent / 100).cast("int")
     rarest = (words.join(rarity, "word").groupBy("side", "words")
-              .agg(F.array_sort(F.collect_list(F.struct("sets", "word"))).alias("by_rarity"))
-              .select("side", "words", F.explode(F.slice("by_rarity", F.lit(1), F.size("words") - needed + 1)).alias("key"))
-              .select("side", "words", "key.word"))
-    a = rarest.filter("side = 'a'").select("word", F.col("words").alias("a"))
-    b = rarest.filter("side = 'b'").select("word", F.col("words").alias("b"))
+              .agg(F.array_sort(F.collect_list(F.struct("sets", "word")))["word"].alias("by_rarity"))
+              .select("side", "by_rarity", F.posexplode(F.slice("by_rarity", F.lit(1), F.size("by_rarity") - needed + 1))
+                      .alias("before", "word")))
+    a = rarest.filter("side = 'a'").select("word", F.col("by_rarity").alias("a"), F.col("before").alias("before_a"))
+    b = rarest.filter("side = 'b'").select("word", F.col("by_rarity").alias("b"), F.col("before").alias("before_b"))
     n_a, n_b = F.size("a"), F.size("b")
-    fits = (100 * n_a >= percent * n_b) & (100 * n_b >= percent * n_a)
-    shared = F.size(F.array_intersect("a", "b"))
-    return (a.join(b, "word").filter(fits).select("a", "b", shared.alias("shared")).distinct()
-            .withColumn("either", n_a + n_b - F.col("shared"))
-            .filter(100 * F.col("shared") >= percent * F.col("either"))
-            .select("a", "b", (F.col("shared") / F.col("either")).alias("similarity")))
+    common = F.array_intersect("a", "b")
+
+    def enough(shared: Column) -> Column:
+        return (100 + percent) * shared >= percent * (n_a + n_b)
+
+    # Sets that meet at several words are a pair only at the rarest of them, the first one in common.
+    return (a.join(b, "word").filter(enough(F.least(n_a - F.col("before_a"), n_b - F.col("before_b"))))
+            .filter(enough(F.size(common))).filter(F.get(common, F.lit(0)) == F.col("word"))
+            .select(F.sort_array("a").alias("a"), F.sort_array("b").alias("b"),
+                    (F.size(common) / (n_a + n_b - F.size(common))).alias("similarity")))
 
 
 def match_export_to_inventory(export: DataFrame, inventory: DataFrame, percent: int = 60) -> DataFrame:
@@ -92,7 +97,9 @@ def match_export_to_inventory(export: DataFrame, inventory: DataFrame, percent:
                 .agg(F.count(F.lit(1)).alias("supplier_rows"), F.count_distinct("product_code").alias("supplier_codes"))
                 .withColumn("words", _word_sets(F.col("supplier_description"))))
     closest = F.rank().over(Window.partitionBy("a").orderBy(F.desc("similarity")))
-    pairs = similar_word_sets(master, supplier, percent).withColumn("place", closest).filter("place = 1")
+    # Outer white space holds no words, so the texts to compare need not be trimmed.
+    texts = inventory.select("product_description").distinct().select(_word_sets(F.col("product_description")).alias("words"))
+    pairs = similar_word_sets(master, texts, percent).withColumn("place", closest).filter("place = 1")
     matches = pairs.join(supplier, pairs["b"] == supplier["words"]).drop("words", "b", "place")
     none = F.lit(0).cast("long")
     return master.join(matches, master["words"] == matches["a"], "left").select(

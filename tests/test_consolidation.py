@@ -55,6 +55,22 @@ def test_match_export_to_inventory(spark, odd):
     assert len(got) == len(want)
 
 
+def test_similar_word_sets_are_paired_once_without_sorting_out_repeats(spark):
+    from itertools import combinations
+
+    from catalog_enrich.operators.consolidation import similar_word_sets
+
+    # Made up for the test: all sets of up to four of six words, some given twice, and no set at all.
+    sets = [sorted(s) for n in range(5) for s in combinations(["beef", "chuck", "roll", "choice", "rib", "lamb"], n)]
+    frame = spark.createDataFrame([(s,) for s in [*sets, *sets[:9], None]], "words array<string>")
+    for percent in (50, 60, 100):
+        pairs = similar_word_sets(frame, frame, percent)
+        want = sorted((a, b, len({*a} & {*b}) / len({*a, *b})) for a in sets for b in sets
+                      if 100 * len({*a} & {*b}) >= percent * len({*a, *b}) > 0)
+        assert sorted(map(tuple, pairs.collect())) == want
+        assert "keys=[a#" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_predicted_categories(spark, odd):
     rows = jobs.predict_missing_categories(spark, odd).collect()
     held_out = [r for r in rows if r.held_out]
