review_reasons: score every row once

Symptom: Listing the reasons for 3.2 million rows took 216 CPU seconds, almost all of them in one stage of text rules.
Evidence: Spark moved the filter on the status below the scoring it depends on, so the plan held the search for cuts 15 times in a filter and once more after it. The canonical cut and grade were also looked up again for every score that needs them.
Fix: The status is looked at where the reasons are listed, not in a filter, and the canonical cut and grade are columns that the scores read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2628 -> 518 s, shuffle 0.76 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.29 GB, longest task 282 -> 27 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 10848 -> 2209 s, shuffle 4.94 -> 4.87 GB, spill 0.00 -> 0.00 GB, read 2.24 -> 1.71 GB, longest task 178 -> 26 s, peak JVM execution memory of a task 71 -> 71 MB; with hot keys, at 1 GB of input CPU 2356 -> 887 s, shuffle 0.80 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.29 GB, longest task 263 -> 50 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -108,10 +108,12 @@ def hybrid_scored(rows: DataFrame, replies: DataFrame, vocab, model: str = HYBRI
         "_uom": F.when(fail, None).when(fr, F.col("size_uom")).otherwise(rule_uom),
         "_brand": F.when(fail, None).when(fr, F.col("brand")).otherwise(brand_rule_expr(desc)),
     })
-    scored = score_columns(vocab, primal_arg if isinstance(primal_arg, str) else F.col("_primal"),
-                           F.col("_sub").cast("string"),
-                           F.col("_grade").cast("string"), F.col("_size").cast("double"),
-                           F.col("_uom").cast("string"))
+    scored_primal = primal_arg if isinstance(primal_arg, str) else F.col("_primal")
+    sub, grade = F.col("_sub").cast("string"), F.col("_grade").cast("string")
+    df = df.withColumns({"_canonical_cut": vocab.canonical_cut_expr(sub, scored_primal),
+                         "_canonical_grade": vocab.canonical_grade_expr(grade)})
+    scored = score_columns(vocab, scored_primal, sub, grade, F.col("_size").cast("double"), F.col("_uom").cast("string"),
+                           (F.col("_canonical_cut"), F.col("_canonical_grade")))
     out = {
         "subprimal": F.when(~fail, scored["subprimal"]),
         "grade": F.when(~fail, scored["grade"]),
@@ -127,7 +129,8 @@ def hybrid_scored(rows: DataFrame, replies: DataFrame, vocab, model: str = HYBRI
         "unit_invalid": F.when(~fail, scored["unit_invalid"]).otherwise(F.lit(False)),
     }
     return df.drop("subprimal", "grade", "size", "size_uom", "brand", "species", "reply_primal") \
-        .withColumns(out).drop("_sub", "_grade", "_size", "_uom", "_brand", "_from_reply", "_primal")
+        .withColumns(out).drop("_sub", "_grade", "_size", "_uom", "_brand", "_from_reply", "_primal",
+                               "_canonical_cut", "_canonical_grade")
 
 
 def extract_hybrid(inventory: DataFrame, replies: DataFrame, vocab, context: str = "Beef Chuck",

@@ -124,8 +124,12 @@ def low_confidence_samples(run_rows: DataFrame, n: int = 3, width: int = 60) ->
                     "source_filename", "row_number", snippet.alias("snippet")))
 
 
-def review_reasons(flagged_rows: DataFrame) -> DataFrame:
-    """Every check a flagged row failed, one row per reason."""
+def review_reasons(rows: DataFrame) -> DataFrame:
+    """Every check a flagged row failed, one row per reason; other rows give none.
+
+    The ``status`` is looked at where the reasons are listed.  Spark moves a filter on it below
+    the columns it is computed from, and so would score every row once more to evaluate it.
+    """
     fail = F.col("failure")
     reasons = F.array(
         F.when(fail, F.lit("failure")),
@@ -134,8 +138,8 @@ def review_reasons(flagged_rows: DataFrame) -> DataFrame:
         F.when(~fail & F.col("unit_invalid"), F.lit("bad_unit")),
         F.when(~fail & (F.col("points") < 60), F.lit("low_score")),
         F.when(F.col("confidence") < LOW_CONFIDENCE, F.lit("low_confidence")))
-    return flagged_rows.select("source_filename", "row_number",
-                               F.explode(F.array_compact(reasons)).alias("reason"))
+    of_flagged = F.when(F.col("status") == "flagged", F.array_compact(reasons))
+    return rows.select("source_filename", "row_number", F.explode(of_flagged).alias("reason"))
 
 
 def size_text(size) -> F.Column:

@@ -20,16 +20,18 @@ def _present(text: Column) -> Column:
     return text.isNotNull() & (text != F.lit(""))
 
 
-def score_columns(vocab, primal: Column | str, subprimal: Column, grade: Column,
-                  size: Column, size_uom: Column) -> dict[str, Column]:
+def score_columns(vocab, primal: Column | str, subprimal: Column, grade: Column, size: Column, size_uom: Column,
+                  canonical: tuple[Column, Column] | None = None) -> dict[str, Column]:
     """Column expressions for a scored record.
 
+    Most of them need the ``canonical`` cut and grade, which are looked up in the vocabulary.  A caller
+    that has both as columns hands them over, so that a row looks them up only once.
+
     Returns ``subprimal`` and ``grade`` (canonical when valid, else as given),
     ``points``, ``confidence``, ``needs_review`` and the per-check flags
     ``cut_invalid``, ``grade_invalid``, ``unit_invalid``.
     """
-    cut_canon = vocab.canonical_cut_expr(subprimal, primal)
-    grade_canon = vocab.canonical_grade_expr(grade)
+    cut_canon, grade_canon = canonical or (vocab.canonical_cut_expr(subprimal, primal), vocab.canonical_grade_expr(grade))
     cut_present, grade_present, unit_present = _present(subprimal), _present(grade), _present(size_uom)
     size_present = size.isNotNull() & (size != F.lit(0.0))
     cut_valid = cut_present & cut_canon.isNotNull()

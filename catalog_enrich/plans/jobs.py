@@ -313,8 +313,7 @@ def review_reasons(spark: SparkSession, base_dir: str) -> DataFrame:
         _inv(spark, base_dir).select("source_filename", "row_number", "product_description",
                                      F.lit(DEFAULT_CATEGORY).alias("context")),
         _replies(spark, base_dir), _vocab(spark, base_dir), contexts=[DEFAULT_CATEGORY])
-    flagged = cleaning.quality_split(rows).where(F.col("status") == "flagged")
-    return reports.review_reasons(flagged)
+    return reports.review_reasons(cleaning.quality_split(rows))
 
 
 def chuck_cut_grade_summary(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -143,3 +143,19 @@ def test_log_lists_every_written_file(spark, odd):
     assert [f.split("/scored/")[-1].split("/review/")[-1] for f in log["output_files"]] == sorted(
         [f.split("/scored/")[-1].split("/review/")[-1] for f in files], key=[
             f.split("/scored/")[-1].split("/review/")[-1] for f in log["output_files"]].index)
+
+
+def test_reasons_score_every_row_once(spark, odd):
+    from catalog_enrich.operators.cleaning import quality_split
+
+    # Made up for the test: a clean row, one without a description, a low score and an unknown unit.
+    scored = spark.createDataFrame(
+        [("a.csv", 1, False, False, False, False, 95, 0.95, False), ("a.csv", 2, True, False, False, False, 0, 0.0, True),
+         (None, None, False, False, False, False, 55, 0.55, True), ("a.csv", 2, False, False, False, True, 85, 0.85, True)],
+        "source_filename string, row_number long, failure boolean, cut_invalid boolean, grade_invalid boolean, "
+        "unit_invalid boolean, points int, confidence double, needs_review boolean")
+    got = Counter(tuple(r) for r in reports.review_reasons(quality_split(scored)).collect())
+    assert got == Counter([("a.csv", 2, "failure"), ("a.csv", 2, "low_confidence"), (None, None, "low_score"),
+                           ("a.csv", 2, "bad_unit")])
+    plan = jobs.review_reasons(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all(") == 1  # the search for cuts in a description
