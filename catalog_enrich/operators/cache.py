@@ -9,7 +9,7 @@ often does not pile up in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -21,18 +21,21 @@ CACHE_COLUMNS = REQUEST_KEY + ["reply_id", "response", "requested_at"]
 MAX_ATTEMPTS = 3
 
 
-def newest_replies(replies: DataFrame) -> DataFrame:
-    """The newest row per request key."""
-    best = F.max_by(F.struct("reply_id", "response", "requested_at"),
-                    F.struct("requested_at", "reply_id"))
-    return (replies.groupBy(*REQUEST_KEY).agg(best.alias("r"))
-            .select(*REQUEST_KEY, "r.reply_id", "r.response", "r.requested_at"))
+def newest_replies(replies: DataFrame, counts: Column | None = None) -> DataFrame:
+    """The newest row per request key, among the rows for which ``counts`` holds if it is given.
+
+    The condition is looked at inside the aggregate: a filter on parsed replies would parse them several times.
+    """
+    age = F.struct("requested_at", "reply_id")
+    best = F.max_by(F.struct("reply_id", "response", "requested_at"), age if counts is None else F.when(counts, age))
+    newest = replies.groupBy(*REQUEST_KEY).agg(best.alias("r")).filter(F.col("r").isNotNull())
+    return newest.select(*REQUEST_KEY, "r.reply_id", "r.response", "r.requested_at")
 
 
 def cache_merge(model_replies: DataFrame) -> DataFrame:
     """Newest usable reply per request key (latest ``requested_at``, then highest ``reply_id``)."""
     parsed = with_parsed_reply(model_replies.select(*CACHE_COLUMNS))
-    return newest_replies(parsed.filter(is_usable(F.col("status"), F.col("response"))))
+    return newest_replies(parsed, is_usable(F.col("status"), F.col("response")))
 
 
 def retry_until_parsed(model_replies: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:

@@ -50,7 +50,8 @@ def _attach_replies(rows: DataFrame, replies: DataFrame, model: str,
             .drop("_frequent", "_pieces"))
     chosen = latest_replies(replies, model, contexts).withColumnRenamed("context", "_r_context") \
         .withColumnRenamed("description", "_r_description")
-    chosen = (chosen.join(frequent, F.col("_r_description") == F.col("_frequent"), "left")
+    # Compared as for the rows, so that Spark counts the frequent descriptions once for both.
+    chosen = (chosen.join(frequent, F.col("_r_description").eqNullSafe(F.col("_frequent")), "left")
               .withColumn("_r_piece", F.explode(F.sequence(F.lit(0), F.coalesce("_pieces", F.lit(1)) - 1)))
               .drop("_frequent", "_pieces"))
     cond = ((F.col("context") == F.col("_r_context")) & (F.col("product_description") == F.col("_r_description"))

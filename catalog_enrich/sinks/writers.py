@@ -9,6 +9,7 @@ writer returns what it wrote as a DataFrame read back from storage.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -72,14 +73,17 @@ def write_review_csv(run_rows: DataFrame, path: str, categories: list[str] | Non
     Returns ``category_slug, status, rows`` read back from the written files.
     """
     out = run_rows.select(slug(F.col("category")).alias("category_slug"), "status", *OUTPUT_COLUMNS)
+    # The sets are noted on the way to the files: asking for them would read all rows again.
+    sets = Observation()
+    noted = out.observe(sets, F.to_json(F.collect_set(F.array("category_slug", "status"))).alias("sets"))
     # Rebalance (AQE) groups rows by output folder into partitions of the
     # advisory size and splits a category holding a large share of the rows
     # over several tasks, so files are neither tiny nor huge.
-    (out.hint("rebalance", "category_slug", "status").write.mode("overwrite")
+    (noted.hint("rebalance", "category_slug", "status").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").options(**CSV_OPTIONS)
      .partitionBy("category_slug", "status").csv(path))
     spark = run_rows.sparkSession
-    written = {tuple(r) for r in out.select("category_slug", "status").distinct().collect()}
+    written = set(map(tuple, json.loads(observed_counts(sets, []).get("sets", "[]"))))
     for name in {*map(slug_text, categories or []), *(s for s, _ in written)}:
         for status in ("clean", "flagged"):
             if (name, status) not in written:

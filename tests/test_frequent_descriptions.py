@@ -53,3 +53,18 @@ def test_low_confidence_samples_do_not_sort_the_run_rows_by_description(spark, s
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", small)
     assert "ShuffledHashJoin" in plan
     assert not re.search(r"Sort \[context#\d+ ASC NULLS FIRST, product_description#", plan)
+
+
+def test_frequent_descriptions_are_counted_once_for_rows_and_replies(spark):
+    # Made up for the test: a frequent and a rare description, rows without one, and replies to both.
+    texts = ["Chuck Roll"] * 30 + [None] * 30 + ["Flat Iron"]
+    rows = spark.createDataFrame([("a.csv", i, text, "Beef Chuck") for i, text in enumerate(texts)],
+                                 "source_filename string, row_number long, product_description string, context string")
+    replies = spark.createDataFrame(
+        [(i, "Beef Chuck", text, "m", '{"brand": "b"}') for i, text in enumerate(["Chuck Roll", "Flat Iron", None])],
+        "reply_id long, context string, description string, model string, response string").withColumns(
+        {"requested_at": F.lit("2026-01-01").cast("timestamp"), "error": F.lit(None).cast("string")})
+    found = extraction._attach_replies(rows, replies, "m", None, piece_rows=10)
+    found = found.select("row_number", "brand")
+    assert sorted(map(tuple, found.collect())) == [(i, text and "b") for i, text in enumerate(texts)]
+    assert re.search(r"ReusedExchange .*_frequent", _plan(found))

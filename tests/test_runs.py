@@ -159,3 +159,19 @@ def test_reasons_score_every_row_once(spark, odd):
                            ("a.csv", 2, "bad_unit")])
     plan = jobs.review_reasons(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("regexp_extract_all(") == 1  # the search for cuts in a description
+
+
+def test_usable_replies_are_found_without_a_filter_that_parses(spark):
+    from catalog_enrich.operators.cache import cache_merge
+
+    # Replies made up for the test: an older usable one, a newer broken one, and a request with none usable.
+    replies = spark.createDataFrame(
+        [(1, "c", "x", '{"grade": "Choice"}', "2026-01-01"), (2, "c", "x", "{broken", "2026-01-02"),
+         (3, "c", "y", None, "2026-01-01"), (4, None, None, "{}", "2026-01-01"), (4, None, None, "{}", "2026-01-01")],
+        "reply_id long, context string, description string, response string, day string").selectExpr(
+        "*", "'m' AS model", "'v1' AS prompt_version", "cast(day AS timestamp) AS requested_at")
+    merged = cache_merge(replies)
+    assert {(r.context, r.description, r.reply_id) for r in merged.collect()} == {("c", "x", 1), (None, None, 4)}
+    assert merged.count() == 2
+    plan = merged._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "from_json" in line]
